@@ -54,15 +54,65 @@ def weight(label: Column, product: str, policy: str, config: FunnelConfig = DEFA
     return expr.otherwise(split)
 
 
+def sql_str(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _w_sql(x: Decimal | int) -> str:
+    return f"CAST({Decimal(x)} AS DECIMAL(5,4))"
+
+
+def weight_sql(label: str, product: str, policy: str, config: FunnelConfig = DEFAULT_CONFIG) -> str:
+    """``weight`` as a SQL expression over the SQL expression ``label``."""
+    if policy not in POLICIES:
+        raise ValueError(f"unknown policy {policy!r}")
+    split = _w_sql(config.split[config.products.index(product)])
+    none = "CAST(NULL AS DECIMAL(5,4))"
+    if policy == "contains_strict":
+        branches = [
+            f"WHEN contains(lower({label}), {sql_str(p.lower())}) THEN {_w_sql(1 if p == product else 0)}"
+            for p in config.contains_order
+        ]
+        branches.append(f"WHEN {label} = {sql_str(config.unspecified)} THEN {split}")
+        return "CASE " + " ".join(branches) + f" ELSE {none} END"
+    branches = [f"WHEN {label} = {sql_str(p)} THEN {_w_sql(1 if p == product else 0)}" for p in config.products]
+    if policy == "exact_strict":
+        branches.append(f"WHEN {label} = {sql_str(config.unspecified)} THEN {split}")
+        return "CASE " + " ".join(branches) + f" ELSE {none} END"
+    return "CASE " + " ".join(branches) + f" ELSE {split} END"
+
+
+def credit_sql(label: str, amount: str, policy: str, config: FunnelConfig = DEFAULT_CONFIG) -> str:
+    """SQL for an array of (product, value) structs, one per product.
+
+    ``label`` and ``amount`` are SQL expressions (usually column names).
+    Built as one expression so the whole fan-out is a single parse.
+    """
+    parts = [
+        f"named_struct('product', {sql_str(p)}, 'value', "
+        f"CAST(({amount}) * {weight_sql(label, p, policy, config)} AS DECIMAL(24,6)))"
+        for p in config.products
+    ]
+    return "array(" + ", ".join(parts) + ")"
+
+
 def credit_struct(
-    label: Column, amount: Column, policy: str, config: FunnelConfig = DEFAULT_CONFIG
+    label: str | Column, amount: str | Column, policy: str, config: FunnelConfig = DEFAULT_CONFIG
 ) -> Column:
-    """Array of (product, value) structs, one per product, for ``F.inline``."""
+    """Array of (product, value) structs, one per product, for ``F.inline``.
+
+    Pass column names (or SQL expressions) for the fast path.
+    """
+    if isinstance(label, str) and isinstance(amount, str):
+        return F.expr(credit_sql(label, amount, policy, config))
+    label_c = F.col(label) if isinstance(label, str) else label
+    amount_c = F.col(amount) if isinstance(amount, str) else amount
     return F.array(
         *[
             F.struct(
                 F.lit(p).alias("product"),
-                (amount * weight(label, p, policy, config)).cast(VALUE).alias("value"),
+                (amount_c * weight(label_c, p, policy, config)).cast(VALUE).alias("value"),
             )
             for p in config.products
         ]

@@ -90,3 +90,28 @@ def calendar_row(date_col: str | Column) -> dict[str, Column]:
         "day_of_month": day_of_month(d).cast("int"),
         "day_of_quarter": day_of_quarter(d).cast("int"),
     }
+
+
+def event_calendar_sql(date_expr: str) -> dict[str, str]:
+    """``event_calendar`` as SQL expressions over the SQL expression ``date_expr``."""
+    d = date_expr
+    return {
+        "event_date": d,
+        "event_week": f"trunc({d}, 'week')",
+        "event_month": f"trunc({d}, 'month')",
+        "event_quarter": f"trunc({d}, 'quarter')",
+        "day_of_week": f"CAST(weekday({d}) + 1 AS INT)",
+        "day_of_month": f"CAST(dayofmonth({d}) AS INT)",
+        "day_of_quarter": f"CAST(datediff({d}, trunc({d}, 'quarter')) + 1 AS INT)",
+    }
+
+
+def cohort_calendar_sql(date_expr: str) -> dict[str, str]:
+    """``cohort_calendar`` as SQL expressions."""
+    d = date_expr
+    return {
+        "cohort_date": d,
+        "cohort_week": f"trunc({d}, 'week')",
+        "cohort_month": f"trunc({d}, 'month')",
+        "cohort_quarter": f"trunc({d}, 'quarter')",
+    }

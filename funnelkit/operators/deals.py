@@ -25,18 +25,18 @@ def current_deals(deals: DataFrame, with_history: bool = False) -> DataFrame:
     ``first_seen`` (least modified_at).
     """
     rest = [c for c in deals.columns if c not in ("deal_id", "modified_at")]
-    aggs = [F.max(F.struct("modified_at", *rest)).alias("latest")]
+    aggs = [F.expr(f"max(struct(modified_at, {', '.join(rest)}))").alias("latest")]
     if with_history:
         aggs += [
             F.count_distinct("modified_at").alias("versions"),
             F.min("modified_at").alias("first_seen"),
         ]
     out = deals.groupBy("deal_id").agg(*aggs)
-    cols = [F.col("deal_id")] + [F.col(f"latest.{c}").alias(c) for c in ["modified_at", *rest]]
+    cols = ["deal_id"] + [f"latest.{c} AS {c}" for c in ["modified_at", *rest]]
     if with_history:
-        cols += [F.col("versions"), F.col("first_seen")]
-    ordered = [c for c in deals.columns] + (["versions", "first_seen"] if with_history else [])
-    return out.select(*cols).select(*ordered)
+        cols += ["versions", "first_seen"]
+    ordered = list(deals.columns) + (["versions", "first_seen"] if with_history else [])
+    return out.selectExpr(*cols).select(*ordered)
 
 
 def contract_value_expr(config: FunnelConfig = DEFAULT_CONFIG, product_col: str = "product") -> Column:

@@ -14,15 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.config import DEFAULT_CONFIG, FunnelConfig
-from funnelkit.functions.allocation import credit_struct
-from funnelkit.functions.calendar import cohort_calendar, event_calendar, utc_date
+from funnelkit.functions.allocation import credit_sql, sql_str
+from funnelkit.functions.calendar import cohort_calendar_sql, event_calendar_sql, utc_date
 from funnelkit.functions.text import flag_equals, strip_word
 from funnelkit.operators.deals import contract_value_expr, current_deals
 from funnelkit.operators.geography import city_regions, locations, market_city_expr
 from funnelkit.operators.joins import small_side
 from funnelkit.operators.meetings import classify_meetings
 from funnelkit.operators.visitors import first_visits
-from funnelkit.schemas import FACT_COLUMNS, VALUE
+from funnelkit.schemas import FACT_COLUMNS
 from funnelkit.sources.tables import FunnelInputs
 
 
@@ -30,30 +30,33 @@ def _filled(c: str, config: FunnelConfig) -> Column:
     return F.coalesce(F.col(c), F.lit(config.unspecified))
 
 
-def _finish(
+def fact_rows(
     pre: DataFrame,
     measure: str | Column,
-    credits: Column,
+    credits: Column | str,
     config: FunnelConfig,
 ) -> DataFrame:
     """Turns pre-fact rows into fact rows.
 
     ``pre`` has event_date, cohort_date, is_paid, unit, city, region and
-    product_stated; ``credits`` is an array of (product, value) structs.
+    product_stated; ``credits`` is an array of (product, value) structs
+    (a Column, or SQL text). The projection is one ``selectExpr``: the
+    calendar columns, the fill of missing dimensions and the product
+    fan-out (``inline``) compile into the same stage.
     """
-    cal = {**event_calendar(F.col("event_date")), **cohort_calendar(F.col("cohort_date"))}
-    measure_c = F.lit(measure) if isinstance(measure, str) else measure
-    rows = pre.select(
-        *[v.alias(k) for k, v in cal.items()],
-        F.col("is_paid").cast("int").alias("is_paid"),
-        _filled("unit", config).alias("unit"),
-        _filled("city", config).alias("city"),
-        _filled("region", config).alias("region"),
-        _filled("product_stated", config).alias("product_stated"),
-        measure_c.alias("measure"),
-        F.inline(credits),
-    )
-    return rows.select(*FACT_COLUMNS)
+    unspecified = sql_str(config.unspecified)
+    measure_sql = sql_str(measure) if isinstance(measure, str) else "measure"
+    if not isinstance(measure, str):
+        pre = pre.withColumn("measure", measure)
+    if not isinstance(credits, str):
+        pre = pre.withColumn("credits", credits)
+        credits = "credits"
+    cal = {**event_calendar_sql("event_date"), **cohort_calendar_sql("cohort_date")}
+    exprs = [f"{v} AS {k}" for k, v in cal.items()]
+    exprs += ["CAST(is_paid AS INT) AS is_paid"]
+    exprs += [f"coalesce({c}, {unspecified}) AS {c}" for c in ("unit", "city", "region", "product_stated")]
+    exprs += [f"{measure_sql} AS measure", f"inline({credits})"]
+    return pre.selectExpr(*exprs).select(*FACT_COLUMNS)
 
 
 def _crm_label(config: FunnelConfig) -> Column:
@@ -77,13 +80,11 @@ def spend_facts(spend: DataFrame, geo: DataFrame, config: FunnelConfig = DEFAULT
         .join(regions, "city", "left")
     )
     amounts = {"Team": "team", "Share": "share", "Meet": "meet"}
-    credits = F.array(
-        *[
-            F.struct(F.lit(p).alias("product"), F.col(amounts[p]).cast(VALUE).alias("value"))
-            for p in config.products
-        ]
-    )
-    return _finish(pre, "marketing_spend", credits, config)
+    credits = "array(" + ", ".join(
+        f"named_struct('product', {sql_str(p)}, 'value', CAST({amounts[p]} AS DECIMAL(24,6)))"
+        for p in config.products
+    ) + ")"
+    return fact_rows(pre, "marketing_spend", credits, config)
 
 
 def traffic_groups(web_visits: DataFrame, geo: DataFrame) -> DataFrame:
@@ -121,8 +122,8 @@ def traffic_facts(web_visits: DataFrame, geo: DataFrame, config: FunnelConfig =
         _filled("product", config).alias("product_stated"),
         "visits",
     )
-    credits = credit_struct(F.col("product_stated"), F.col("visits"), "exact_strict", config)
-    return _finish(pre, "web_traffic", credits, config)
+    credits = credit_sql("product_stated", "visits", "exact_strict", config)
+    return fact_rows(pre, "web_traffic", credits, config)
 
 
 def _located(df: DataFrame, geo: DataFrame) -> DataFrame:
@@ -145,8 +146,8 @@ def lead_facts(contacts: DataFrame, geo: DataFrame, config: FunnelConfig = DEFAU
         _crm_label(config).alias("label"),
     )
     pre = _located(base, geo).withColumn("product_stated", F.col("label"))
-    credits = credit_struct(F.col("label"), F.lit(1), "exact_fallback", config)
-    return _finish(pre, "leads", credits, config)
+    credits = credit_sql("label", "1", "exact_fallback", config)
+    return fact_rows(pre, "leads", credits, config)
 
 
 def _deal_pre(deals: DataFrame, event_col: str, config: FunnelConfig) -> DataFrame:
@@ -164,36 +165,47 @@ def _deal_pre(deals: DataFrame, event_col: str, config: FunnelConfig) -> DataFra
     ).withColumn("product_stated", F.col("label"))
 
 
-def marketing_deals(deals: DataFrame, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Current versions of marketing deals."""
-    return current_deals(deals).where(F.col("acquisition_channel") == config.marketing_channel)
+def marketing_deals(current: DataFrame, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Marketing deals among current deal versions."""
+    return current.where(F.col("acquisition_channel") == config.marketing_channel)
 
 
-def won_deals(deals: DataFrame, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    return marketing_deals(deals, config).where(F.col("pipeline_stage") == config.won_stage)
+def won_deals(current: DataFrame, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    return marketing_deals(current, config).where(F.col("pipeline_stage") == config.won_stage)
 
 
-def opportunity_facts(deals: DataFrame, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Opportunities: one credit per current marketing deal at any stage, dated by creation."""
-    pre = _deal_pre(marketing_deals(deals, config), "create_date", config)
-    credits = credit_struct(F.col("label"), F.lit(1), "exact_fallback", config)
-    return _finish(pre, "opptys", credits, config)
+def opportunity_facts(
+    deals: DataFrame, config: FunnelConfig = DEFAULT_CONFIG, current: DataFrame | None = None
+) -> DataFrame:
+    """Opportunities: one credit per current marketing deal at any stage, dated by creation.
+
+    ``current`` may pass the current deal versions when they are already
+    computed (the fact build shares one aggregation between three row sets).
+    """
+    current = current_deals(deals) if current is None else current
+    pre = _deal_pre(marketing_deals(current, config), "create_date", config)
+    credits = credit_sql("label", "1", "exact_fallback", config)
+    return fact_rows(pre, "opptys", credits, config)
 
 
-def won_facts(deals: DataFrame, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+def won_facts(deals: DataFrame, config: FunnelConfig = DEFAULT_CONFIG, current: DataFrame | None = None) -> DataFrame:
     """Wins: one credit per current marketing deal at Closed Won, dated by close date."""
-    pre = _deal_pre(won_deals(deals, config), "close_date", config)
-    credits = credit_struct(F.col("label"), F.lit(1), "exact_fallback", config)
-    return _finish(pre, "won", credits, config)
+    current = current_deals(deals) if current is None else current
+    pre = _deal_pre(won_deals(current, config), "close_date", config)
+    credits = credit_sql("label", "1", "exact_fallback", config)
+    return fact_rows(pre, "won", credits, config)
 
 
-def revenue_facts(deals: DataFrame, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+def revenue_facts(
+    deals: DataFrame, config: FunnelConfig = DEFAULT_CONFIG, current: DataFrame | None = None
+) -> DataFrame:
     """Deal revenue: contract value of won marketing deals, credited by product words."""
-    pre = _deal_pre(won_deals(deals, config), "close_date", config).withColumn(
+    current = current_deals(deals) if current is None else current
+    pre = _deal_pre(won_deals(current, config), "close_date", config).withColumn(
         "contract_value", contract_value_expr(config, product_col="raw_product")
     )
-    credits = credit_struct(F.col("label"), F.col("contract_value"), "contains_strict", config)
-    return _finish(pre, "deal_revenue", credits, config)
+    credits = credit_sql("label", "contract_value", "contains_strict", config)
+    return fact_rows(pre, "deal_revenue", credits, config)
 
 
 def tour_events(
@@ -236,19 +248,20 @@ def tour_facts(
         _crm_label(config).alias("label"),
     )
     pre = _located(base, geo).withColumn("product_stated", F.col("label"))
-    credits = credit_struct(F.col("label"), F.lit(1), "exact_fallback", config)
-    return _finish(pre, F.col("measure"), credits, config)
+    credits = credit_sql("label", "1", "exact_fallback", config)
+    return fact_rows(pre, F.col("measure"), credits, config)
 
 
 def funnel_facts(inputs: FunnelInputs, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """The whole fact: union by name of the seven row sets, over all input with no date limit."""
+    current = current_deals(inputs.deals)
     parts = [
         spend_facts(inputs.spend, inputs.geo, config),
         traffic_facts(inputs.web_visits, inputs.geo, config),
         lead_facts(inputs.contacts, inputs.geo, config),
-        opportunity_facts(inputs.deals, config),
+        opportunity_facts(inputs.deals, config, current),
         tour_facts(inputs.meetings, inputs.engagement_contacts, inputs.contacts, inputs.engagements, inputs.geo, config),
-        won_facts(inputs.deals, config),
-        revenue_facts(inputs.deals, config),
+        won_facts(inputs.deals, config, current),
+        revenue_facts(inputs.deals, config, current),
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.config import DEFAULT_CONFIG, FunnelConfig
-from funnelkit.functions.allocation import credit_struct
+from funnelkit.functions.allocation import credit_sql
 from funnelkit.functions.calendar import utc_date
 from funnelkit.functions.text import contains_any, contains_ci, first_match
-from funnelkit.operators.facts import _finish
+from funnelkit.operators.facts import fact_rows
 from funnelkit.operators.geography import city_regions
 from funnelkit.operators.joins import small_side
 
@@ -105,5 +105,5 @@ def campaign_traffic_facts(
         )
         .join(regions, "city", "left")
     )
-    credits = credit_struct(F.col("product_stated"), F.col("visits"), "exact_strict", config)
-    return _finish(pre, "web_traffic", credits, config)
+    credits = credit_sql("product_stated", "visits", "exact_strict", config)
+    return fact_rows(pre, "web_traffic", credits, config)

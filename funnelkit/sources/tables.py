@@ -43,13 +43,29 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+_FILE_SCHEMAS: dict[tuple[int, str], T.StructType] = {}
+
+
+def file_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Schema stored in the Parquet footers at ``path``, read once per session and path."""
+    key = (id(spark), path)
+    if key not in _FILE_SCHEMAS:
+        _FILE_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _FILE_SCHEMAS[key]
+
+
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
-    """Reads input ``name`` under ``root`` and returns its declared columns."""
+    """Reads input ``name`` under ``root`` with its declared schema.
+
+    With ``validate`` the stored schema is compared with the declared one
+    first; the read itself then uses the declared schema, so Spark does
+    not infer it again and returns the columns in declared order.
+    """
     declared = INPUT_SCHEMAS[name]
-    df = spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
     if validate:
-        check_schema(name, df.schema, declared)
-    return df.select(*[F.col(f.name) for f in declared.fields])
+        check_schema(name, file_schema(spark, path), declared)
+    return spark.read.schema(declared).parquet(path)
 
 
 def null_violations(df: DataFrame, name: str) -> DataFrame:
