@@ -65,6 +65,7 @@ def lead_won_propensity(
     holdout_fraction: float = 0.2,
     seed: int = 7,
     max_iter: int = 50,
+    reg_params: tuple[float, ...] = (0.01, 0.1, 1.0),
 ) -> DataFrame:
     """Fits a logistic regression on contacts created before ``mature_before`` and scores every contact.
 
@@ -72,6 +73,9 @@ def lead_won_propensity(
     known; a seeded hash of the contact id holds out ``holdout_fraction``
     of them to measure accuracy. Returns contact_id, create_date, label,
     split ('train', 'holdout' or 'recent') and propensity in [0, 1].
+    The L2 strength is chosen from ``reg_params`` by log loss on a
+    validation slice of the training contacts, so features without signal
+    shrink towards the base rate instead of fitting noise.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -91,9 +95,11 @@ def lead_won_propensity(
         StringIndexer(inputCols=list(PROPENSITY_CATEGORICAL), outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=encoded + list(PROPENSITY_NUMERIC), outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01),
     ]
-    model = Pipeline(stages=stages).fit(data.where(F.col("split") == "train"))
+    train = data.where(F.col("split") == "train")
+    reg = _choose_reg(train, stages, reg_params, max_iter, seed)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg)
+    model = Pipeline(stages=[*stages, lr]).fit(train)
     scored = model.transform(data)
     return scored.select(
         "contact_id",
@@ -104,6 +110,31 @@ def lead_won_propensity(
     )
 
 
+def _log_loss(scored: DataFrame) -> float:
+    from pyspark.ml.functions import vector_to_array
+
+    p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-9)), F.lit(1 - 1e-9))
+    loss = -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
+    return scored.agg(F.avg(loss)).first()[0]
+
+
+def _choose_reg(train: DataFrame, stages: list, reg_params, max_iter: int, seed: int) -> float:
+    """The regParam with the lowest log loss on a seeded validation slice of ``train``."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+
+    if len(reg_params) == 1:
+        return reg_params[0]
+    slot = F.pmod(F.xxhash64(F.col("contact_id"), F.lit(seed + 1)), F.lit(4))
+    fit_part, check_part = train.where(slot != 0), train.where(slot == 0)
+    losses = {}
+    for reg in reg_params:
+        lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg)
+        model = Pipeline(stages=[*stages, lr]).fit(fit_part)
+        losses[reg] = _log_loss(model.transform(check_part))
+    return min(losses, key=losses.get)
+
+
 FORECAST_SCHEMA = T.StructType(
     [
         T.StructField("city", T.StringType()),
