@@ -32,7 +32,7 @@ def _filled(c: str, config: FunnelConfig) -> Column:
 
 def fact_rows(
     pre: DataFrame,
-    measure: str | Column,
+    measure: str,
     credits: Column | str,
     config: FunnelConfig,
 ) -> DataFrame:
@@ -45,9 +45,6 @@ def fact_rows(
     fan-out (``inline``) compile into the same stage.
     """
     unspecified = sql_str(config.unspecified)
-    measure_sql = sql_str(measure) if isinstance(measure, str) else "measure"
-    if not isinstance(measure, str):
-        pre = pre.withColumn("measure", measure)
     if not isinstance(credits, str):
         pre = pre.withColumn("credits", credits)
         credits = "credits"
@@ -55,7 +52,7 @@ def fact_rows(
     exprs = [f"{v} AS {k}" for k, v in cal.items()]
     exprs += ["CAST(is_paid AS INT) AS is_paid"]
     exprs += [f"coalesce({c}, {unspecified}) AS {c}" for c in ("unit", "city", "region", "product_stated")]
-    exprs += [f"{measure_sql} AS measure", f"inline({credits})"]
+    exprs += [f"{sql_str(measure)} AS measure", f"inline({credits})"]
     return pre.selectExpr(*exprs).select(*FACT_COLUMNS)
 
 
@@ -99,19 +96,27 @@ def traffic_groups(web_visits: DataFrame, geo: DataFrame) -> DataFrame:
        row per distinct day and dimension, not one per hit;
     4. count rows per group, which counts distinct visitors, a null id as one.
     """
+    visits = web_visits.select(*VISIT_KEY)
+    return traffic_groups_from(visits, first_visits(web_visits), geo)
+
+
+# Columns that identify a visitor-day row for distinct counting.
+VISIT_KEY = ("visitor_id", "visit_date", "unit", "city", "product", "is_paid")
+
+
+def traffic_groups_from(visits: DataFrame, cohorts: DataFrame, geo: DataFrame) -> DataFrame:
+    """Traffic groups from visitor-day rows (``VISIT_KEY`` columns) and (visitor_id, cohort_date)."""
     regions = small_side(city_regions(geo).select("city", "region"))
-    visits = web_visits.select("visitor_id", "visit_date", "unit", "city", "product", "is_paid")
     located = visits.join(regions, "city").distinct()
-    cohorts = first_visits(web_visits).withColumnRenamed("visitor_id", "cohort_visitor")
+    cohorts = cohorts.withColumnRenamed("visitor_id", "cohort_visitor")
     joined = located.join(cohorts, located.visitor_id.eqNullSafe(cohorts.cohort_visitor))
     return joined.groupBy(
         "visit_date", "unit", "city", "region", "product", "is_paid", "cohort_date"
     ).agg(F.count(F.lit(1)).alias("visits"))
 
 
-def traffic_facts(web_visits: DataFrame, geo: DataFrame, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Web traffic: distinct visitors per group, credited by the strict exact policy."""
-    groups = traffic_groups(web_visits, geo)
+def traffic_facts_from_groups(groups: DataFrame, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Fact rows of traffic groups, credited by the strict exact policy."""
     pre = groups.select(
         F.col("visit_date").alias("event_date"),
         "cohort_date",
@@ -122,8 +127,12 @@ def traffic_facts(web_visits: DataFrame, geo: DataFrame, config: FunnelConfig =
         _filled("product", config).alias("product_stated"),
         "visits",
     )
-    credits = credit_sql("product_stated", "visits", "exact_strict", config)
-    return fact_rows(pre, "web_traffic", credits, config)
+    return fact_rows(pre, "web_traffic", credit_sql("product_stated", "visits", "exact_strict", config), config)
+
+
+def traffic_facts(web_visits: DataFrame, geo: DataFrame, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Web traffic: distinct visitors per group, credited by the strict exact policy."""
+    return traffic_facts_from_groups(traffic_groups(web_visits, geo), config)
 
 
 def _located(df: DataFrame, geo: DataFrame) -> DataFrame:
@@ -208,25 +217,30 @@ def revenue_facts(
     return fact_rows(pre, "deal_revenue", credits, config)
 
 
-def tour_events(
+def tours(
     meetings: DataFrame,
     engagement_contacts: DataFrame,
     contacts: DataFrame,
     engagements: DataFrame,
     config: FunnelConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Tours of marketing contacts as two events each: created, and scheduled to start."""
+    """Tours of marketing contacts: latest start per (contact, engagement creation time)."""
     columns = ("acquisition_channel", "digital_channel", "product", "location_id", "create_date")
-    tours = classify_meetings(
+    return classify_meetings(
         meetings, engagement_contacts, marketing_contacts(contacts, config), engagements, columns, config
     ).where(F.col("meeting_type") == "Tour")
-    events = F.array(
-        F.struct(F.lit("tour_scheduled").alias("measure"), F.col("tour_time").alias("at")),
-        F.struct(F.lit("tour_created").alias("measure"), F.col("created_at").alias("at")),
-    )
-    return tours.select(
-        "contact_id", "digital_channel", "product", "location_id", "create_date", F.inline(events)
+
+
+def _tour_rows(booked: DataFrame, geo: DataFrame, measure: str, at: str, config: FunnelConfig) -> DataFrame:
+    base = booked.select(
+        "location_id",
+        utc_date(at).alias("event_date"),
+        F.col("create_date").alias("cohort_date"),
+        flag_equals("digital_channel", config.paid_channel).alias("is_paid"),
+        _crm_label(config).alias("label"),
     )
+    pre = _located(base, geo).withColumn("product_stated", F.col("label"))
+    return fact_rows(pre, measure, credit_sql("label", "1", "exact_fallback", config), config)
 
 
 def tour_facts(
@@ -237,19 +251,16 @@ def tour_facts(
     geo: DataFrame,
     config: FunnelConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Tours: per tour of a marketing contact, a created and a scheduled event, credited per product."""
-    events = tour_events(meetings, engagement_contacts, contacts, engagements, config)
-    base = events.select(
-        "location_id",
-        "measure",
-        utc_date("at").alias("event_date"),
-        F.col("create_date").alias("cohort_date"),
-        flag_equals("digital_channel", config.paid_channel).alias("is_paid"),
-        _crm_label(config).alias("label"),
-    )
-    pre = _located(base, geo).withColumn("product_stated", F.col("label"))
-    credits = credit_sql("label", "1", "exact_fallback", config)
-    return fact_rows(pre, F.col("measure"), credits, config)
+    """Tours: per tour of a marketing contact, a created and a scheduled event, credited per product.
+
+    The two events are two union branches over the same tour aggregation
+    (Spark reuses its shuffle), each with a literal measure, so a report
+    filtering on other measures prunes both branches at planning time.
+    """
+    booked = tours(meetings, engagement_contacts, contacts, engagements, config)
+    scheduled = _tour_rows(booked, geo, "tour_scheduled", "tour_time", config)
+    created = _tour_rows(booked, geo, "tour_created", "created_at", config)
+    return scheduled.unionByName(created)
 
 
 def funnel_facts(inputs: FunnelInputs, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -6,17 +6,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelkit.plans import dashboard, facts, jobs, models, sales, sessions
+from funnelkit.plans import dashboard, facts, incremental, jobs, models, sales, sessions
 from funnelkit.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def _jobs() -> dict[str, Job]:
-    modules = [facts, jobs, dashboard, sales, sessions, models, streams]
+    modules = [facts, jobs, incremental, dashboard, sales, sessions, models, streams]
     skip = {"inputs", "funnel_fact", "format_trend", "snapshot_base", "build_and_publish", "measure_summary",
             "refresh_snapshot", "batch_id_for", "ingest_web_visits", "clean_visits", "upsert_deals",
-            "upsert_contacts"}
+            "upsert_contacts", "refresh_fact", "published_fact"}
     found: dict[str, Job] = {}
     for module in modules:
         for name, fn in vars(module).items():
