@@ -26,3 +26,26 @@ def percent(c: Column, digits: int = 1) -> Column:
     scaled = F.bround(c.cast("double") * F.lit(100.0), digits)
     shown = F.format_number(scaled, digits)
     return F.coalesce(F.concat(shown, F.lit("%")), F.lit(""))
+
+
+FORMATS = {"dollars": dollars, "thousands": thousands, "percent": percent}
+
+
+def format_report(df, formats: dict[str, str], dates: tuple[str, ...] = ()):
+    """A report table with the named columns rendered as display text.
+
+    ``formats`` maps a column to 'dollars', 'thousands' or 'percent';
+    ``dates`` are rendered as YYYY-MM-DD. Other columns pass unchanged.
+    """
+    unknown = {f for f in formats.values() if f not in FORMATS}
+    if unknown:
+        raise ValueError(f"unknown formats {sorted(unknown)}")
+    cols = []
+    for c in df.columns:
+        if c in formats:
+            cols.append(FORMATS[formats[c]](F.col(c)).alias(c))
+        elif c in dates:
+            cols.append(F.date_format(c, "yyyy-MM-dd").alias(c))
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols)

@@ -32,3 +32,13 @@ def scope_contacts(
     outreach = F.coalesce(contains_ci("acquisition_source", exclude_source), F.lit(False))
     kept = contacts.where(F.col("product").isin(*products) & ~outreach)
     return kept.join(sites, "location_id", "left_semi")
+
+
+def scope_deals(
+    deals: DataFrame,
+    cities: Sequence[str] = CORE_CITIES,
+    exclude_source: str = "outreach",
+) -> DataFrame:
+    """Deals at a site in ``cities`` that did not come from outreach (a null source is kept)."""
+    outreach = F.coalesce(contains_ci("acquisition_source", exclude_source), F.lit(False))
+    return deals.where(F.col("city").isin(*cities) & ~outreach)

@@ -29,7 +29,9 @@ def session_locations(sessions: DataFrame, hits: DataFrame, pages=CITY_PAGES) ->
 
     Hits are reduced to one row of city flags per visit (a partial
     aggregation), then left-joined to sessions; hits of unknown visits
-    vanish in that join and repeated hits change no flag.
+    vanish in that join and repeated hits change no flag. A visit id is
+    unique in sessions, so counting session rows counts distinct visits
+    without a distinct aggregation.
     """
     flags = hits.groupBy("visit_id").agg(
         *[F.max(contains_any("page_path", words).cast("int")).alias(f"{city}_seen") for city, words in pages]
@@ -37,11 +39,8 @@ def session_locations(sessions: DataFrame, hits: DataFrame, pages=CITY_PAGES) ->
     visits = sessions.select("visit_id", utc_date("visit_start_time").alias("visit_date"), *GROUP[1:])
     joined = visits.join(flags, "visit_id", "left")
     return joined.groupBy(*GROUP).agg(
-        F.count_distinct("visit_id").alias("visits"),
-        *[
-            F.count_distinct(F.when(F.col(f"{city}_seen") == 1, F.col("visit_id"))).alias(f"{city}_visits")
-            for city, _ in pages
-        ],
+        F.count(F.lit(1)).alias("visits"),
+        *[F.count_if(F.col(f"{city}_seen") == 1).alias(f"{city}_visits") for city, _ in pages],
     )
 
 

@@ -8,10 +8,9 @@ web visits.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from funnelkit.config import MEASURES, TREND_CONVERSIONS
-from funnelkit.functions.formats import dollars, percent, thousands
+from funnelkit.functions.formats import format_report
 from funnelkit.operators import analysis, reports
 from funnelkit.plans import presets
 from funnelkit.plans.facts import funnel_fact
@@ -66,10 +65,9 @@ def filter_domains(spark: SparkSession, root: str) -> DataFrame:
 def format_trend(trend: DataFrame, period: str = "month") -> DataFrame:
     """The trend table as display text: dollars, thousands separators and percentages."""
     money = {"marketing_spend", "deal_revenue"}
-    cols = [F.date_format(period, "yyyy-MM-dd").alias(period)]
-    cols += [(dollars(F.col(m)) if m in money else thousands(F.col(m))).alias(m) for m in MEASURES]
-    cols += [percent(F.col(name)).alias(name) for name, _, _ in TREND_CONVERSIONS]
-    return trend.select(*cols)
+    formats = {m: "dollars" if m in money else "thousands" for m in MEASURES}
+    formats.update({name: "percent" for name, _, _ in TREND_CONVERSIONS})
+    return format_report(trend, formats, dates=(period,))
 
 
 def trend_csv_export(spark: SparkSession, root: str) -> DataFrame:

@@ -114,3 +114,8 @@ def scoped_lead_facts(spark: SparkSession, root: str) -> DataFrame:
     contacts = read_table(spark, root, "contacts")
     geo = read_table(spark, root, "geo")
     return fact_ops.lead_facts(scope_contacts(contacts, geo), geo)
+
+
+def visitor_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly first-visit cohorts and the share of their visitors active in each later week."""
+    return visitors.visitor_retention(read_table(spark, root, "web_visits"), "week")

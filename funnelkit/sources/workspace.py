@@ -33,9 +33,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+# Version of the layout of job outputs and stream state; a change of layout
+# or of what a job stores starts from fresh folders instead of old state.
+LAYOUT_VERSION = "v1"
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
-    """``<checkpoint dir>/funnelkit/<parts...>``."""
-    return "/".join([checkpoint_root(spark), "funnelkit", *parts])
+    """``<checkpoint dir>/funnelkit/<layout version>/<parts...>``."""
+    return "/".join([checkpoint_root(spark), "funnelkit", LAYOUT_VERSION, *parts])
 
 
 def new_run_id() -> str:

@@ -128,3 +128,31 @@ def test_percent_rounds_ties_to_even(spark):
     df = spark.createDataFrame([(Decimal("667"), Decimal("2000")), (Decimal("1"), Decimal("0"))], "n decimal(24,6), m decimal(24,6)")
     got = [r[0] for r in df.select(percent_1dp(F.col("n"), F.col("m"))).collect()]
     assert got == [33.4, None]
+
+
+def test_format_report_renders_named_columns(spark):
+    df = spark.createDataFrame([(d("2024-05-01"), 1500, 12345, 0.5, "x")], "month date, spend long, n long, r double, other string")
+    row = formats.format_report(df, {"spend": "dollars", "n": "thousands", "r": "percent"}, dates=("month",)).first()
+    assert tuple(row) == ("2024-05-01", "$1,500", "12,345", "50.0%", "x")
+    with pytest.raises(ValueError):
+        formats.format_report(df, {"n": "roman"})
+
+
+def test_scoping_keeps_core_sites_and_known_products(spark):
+    from funnelkit.operators.scoping import scope_contacts, scope_deals
+
+    geo = frame(spark, "geo", [dict(location_id="L1", city="Dallas"), dict(location_id="L2", city="Paris")])
+    # Made-up contacts: one per reason to keep or drop.
+    rows = [
+        dict(contact_id=1, location_id="L1", product="Acme Team", acquisition_source=None),
+        dict(contact_id=2, location_id="L1", product="Acme Team", acquisition_source="Cold OUTREACH"),
+        dict(contact_id=3, location_id="L2", product="Acme Team"),
+        dict(contact_id=4, location_id="L1", product="Team"),
+        dict(contact_id=5, location_id=None, product="Not Specified"),
+        dict(contact_id=6, location_id="L1", product="Not Specified", acquisition_source="web"),
+    ]
+    kept = {r.contact_id for r in scope_contacts(frame(spark, "contacts", rows), geo).collect()}
+    assert kept == {1, 6}
+    deals = frame(spark, "deals", [dict(deal_id=1, city="London"), dict(deal_id=2, city="Paris"),
+                                   dict(deal_id=3, city="Irvine", acquisition_source="outreach list")])
+    assert {r.deal_id for r in scope_deals(deals).collect()} == {1}
