@@ -118,6 +118,10 @@ class ReportParams:
     attribution: 'blended' filters the credited product, 'explicit' the
         product the source row named.
     tours: which tour measure the funnel shows, 'scheduled' or 'created'.
+    strict_nulls: a sum that meets a null value is null (instead of
+        skipping it), so totals built on unattributable rows show as missing.
+
+    A to-date cut without ``as_of`` cuts at today's date in UTC.
     """
 
     start: dt.date
@@ -130,6 +134,7 @@ class ReportParams:
     as_of: dt.date | None = None
     attribution: str = "blended"
     tours: str = "scheduled"
+    strict_nulls: bool = False
 
     def __post_init__(self) -> None:
         if self.axis not in ("event", "cohort"):
@@ -140,8 +145,10 @@ class ReportParams:
             raise ValueError("attribution must be 'blended' or 'explicit'")
         if self.tours not in ("scheduled", "created"):
             raise ValueError("tours must be 'scheduled' or 'created'")
-        if self.to_date and self.as_of is None:
-            raise ValueError("a to-date cut needs as_of")
 
     def with_(self, **changes) -> "ReportParams":
         return replace(self, **changes)
+
+    def cut_date(self) -> dt.date:
+        """The date a to-date cut compares with: as_of, or today in UTC."""
+        return self.as_of or dt.datetime.now(dt.timezone.utc).date()

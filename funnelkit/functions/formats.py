@@ -49,3 +49,16 @@ def format_report(df, formats: dict[str, str], dates: tuple[str, ...] = ()):
         else:
             cols.append(F.col(c))
     return df.select(*cols)
+
+
+def snake_case(name: str) -> str:
+    """'Lead to Won %' -> 'lead_to_won'; letters and digits kept, runs of anything else become '_'."""
+    import re
+
+    spaced = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name.strip())
+    return re.sub(r"[^0-9a-zA-Z]+", "_", spaced).strip("_").lower()
+
+
+def snake_case_columns(df):
+    """The same rows with snake_case column names (for exported report headers)."""
+    return df.toDF(*[snake_case(c) for c in df.columns])

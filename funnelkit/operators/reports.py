@@ -50,9 +50,8 @@ def period_to_date(facts: DataFrame, params: ReportParams, axis: str | None = No
     if not params.to_date:
         return facts
     axis = axis or params.axis
-    cut = {"week": params.as_of.isoweekday(), "month": params.as_of.day, "quarter": _day_of_quarter(params.as_of)}[
-        params.grain
-    ]
+    as_of = params.cut_date()
+    cut = {"week": as_of.isoweekday(), "month": as_of.day, "quarter": _day_of_quarter(as_of)}[params.grain]
     if axis == "event":
         ordinal = F.col({"week": "day_of_week", "month": "day_of_month", "quarter": "day_of_quarter"}[params.grain])
     else:
@@ -67,9 +66,22 @@ def _day_of_quarter(d) -> int:
     return (d - start).days + 1
 
 
-def measure_sum(measure: str, value: str = "value") -> Column:
-    """Sum of non-null values of one measure (null when there are none)."""
-    return F.sum(F.when(F.col("measure") == measure, F.col(value)))
+def measure_sum(measure: str, value: str = "value", strict_nulls: bool = False) -> Column:
+    """Sum of non-null values of one measure (null when there are none).
+
+    With ``strict_nulls`` one null value of the measure makes the sum null.
+    """
+    picked = F.when(F.col("measure") == measure, F.col(value))
+    total = F.sum(picked)
+    if not strict_nulls:
+        return total
+    return F.when(F.count_if(F.col("measure") == measure) == F.count(picked), total)
+
+
+def total_of(value: str = "value", strict_nulls: bool = False) -> Column:
+    """Sum of a column, optionally null as soon as one value is null."""
+    total = F.sum(value)
+    return F.when(F.count(F.lit(1)) == F.count(value), total) if strict_nulls else total
 
 
 def measure_rows(measure: str) -> Column:
@@ -91,7 +103,7 @@ def funnel_stages(facts: DataFrame, params: ReportParams) -> DataFrame:
     """Total per stage, conversion from the nearest earlier stage present, and log bar width."""
     stages = funnel_stage_list(params)
     picked = select_facts(facts, params).where(F.col("measure").isin(stages))
-    totals = picked.groupBy("measure").agg(F.sum("value").cast("double").alias("total"))
+    totals = picked.groupBy("measure").agg(total_of("value", params.strict_nulls).cast("double").alias("total"))
     # At most six aggregated rows reach this window.
     order = Window.orderBy("stage_order")
     ordered = totals.select(
@@ -107,11 +119,13 @@ def funnel_stages(facts: DataFrame, params: ReportParams) -> DataFrame:
     )
 
 
-def measure_totals(facts: DataFrame, group_by: list[str | Column], truncate: bool = False) -> DataFrame:
+def measure_totals(
+    facts: DataFrame, group_by: list[str | Column], truncate: bool = False, strict_nulls: bool = False
+) -> DataFrame:
     """One row per group with one column per measure: its sum of non-null values, 0 when none."""
     cols = []
     for m in MEASURES:
-        total = measure_sum(m)
+        total = measure_sum(m, strict_nulls=strict_nulls)
         if truncate:
             total = trunc_long(total)
         cols.append(F.coalesce(total, F.lit(0)).alias(m))
@@ -122,7 +136,8 @@ def trend_table(facts: DataFrame, params: ReportParams) -> DataFrame:
     """Per period of the grain: truncated totals of the eight measures and three conversions."""
     period = axis_column(params, params.grain)
     picked = period_to_date(select_facts(facts, params), params)
-    totals = measure_totals(picked, [F.col(period).alias(params.grain)], truncate=True)
+    totals = measure_totals(picked, [F.col(period).alias(params.grain)], truncate=True,
+                            strict_nulls=params.strict_nulls)
     conversions = [ratio(F.col(n), F.col(d)).alias(name) for name, n, d in TREND_CONVERSIONS]
     return totals.select(params.grain, *MEASURES, *conversions)
 

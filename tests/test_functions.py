@@ -156,3 +156,24 @@ def test_scoping_keeps_core_sites_and_known_products(spark):
     deals = frame(spark, "deals", [dict(deal_id=1, city="London"), dict(deal_id=2, city="Paris"),
                                    dict(deal_id=3, city="Irvine", acquisition_source="outreach list")])
     assert {r.deal_id for r in scope_deals(deals).collect()} == {1}
+
+
+def test_snake_case_names(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "`Lead to Won %` int, `webTraffic` int, `Month` int")
+    assert formats.snake_case_columns(df).columns == ["lead_to_won", "web_traffic", "month"]
+
+
+def test_strict_nulls_make_totals_missing(spark):
+    from funnelkit.config import ReportParams
+
+    fact = spark.createDataFrame(
+        [(d("2024-01-02"), d("2024-01-01"), "web_traffic", Decimal("2")), (d("2024-01-03"), d("2024-01-01"), "web_traffic", None),
+         (d("2024-01-02"), d("2024-01-01"), "leads", Decimal("1"))],
+        "event_date date, event_month date, measure string, value decimal(24,6)")
+    params = ReportParams(start=d("2024-01-01"), end=d("2024-01-31"))
+    lenient = {r.stage: r.total for r in reports.funnel_stages(fact, params).collect()}
+    strict = {r.stage: r.total for r in reports.funnel_stages(fact, params.with_(strict_nulls=True)).collect()}
+    assert lenient == {"web_traffic": 2.0, "leads": 1.0}
+    assert strict == {"web_traffic": None, "leads": 1.0}
+    trend = reports.trend_table(fact, params.with_(strict_nulls=True)).first()
+    assert (trend.web_traffic, trend.leads) == (0, 1)
