@@ -17,6 +17,7 @@ from funnelkit.functions.calendar import period_start
 from funnelkit.functions.ratios import ratio
 from funnelkit.functions.text import selection
 from funnelkit.operators.joins import small_side
+from funnelkit.operators.quantiles import exact_quantiles
 
 CONVERTING_REVIEWS = ("Contacted, Tour Booked", "Contacted, Closed Won")
 
@@ -117,19 +118,15 @@ def sales_response_distribution(
     """Box statistics per review outcome: exact quartiles, 1.5 IQR whiskers and outlier count.
 
     Values are first reduced to (review, value, count) - a partial
-    aggregation - and the exact quartiles (linear interpolation at
-    p(n-1)) are taken over those weighted distinct values, so a large
-    outcome group costs its number of distinct values, not its rows. The
-    per-outcome statistics then join back to the same reduced values for
-    the whiskers.
+    aggregation. Exact quartiles (linear interpolation at p(n-1)) come
+    from ``exact_quantiles``, which ranks values across range slices, so
+    an outcome holding most rows is spread over many tasks. The per-outcome
+    statistics then join back to the reduced values for the whiskers.
     """
     values = _response_values(summary, start, end, products, cities, value_col)
     counted = values.groupBy("review", "v").agg(F.count(F.lit(1)).alias("c"))
-    stats = counted.groupBy("review").agg(
-        F.sum("c").cast("long").alias("n"),
-        F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("c")).alias("q"),
-    ).select(
-        "review", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
+    stats = exact_quantiles(counted, "review", "v", "c", (0.25, 0.5, 0.75)).select(
+        "review", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     )
     fences = stats.select(
         "review",
@@ -138,7 +135,8 @@ def sales_response_distribution(
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi"),
     )
     fences = fences.withColumnRenamed("review", "f_review")
-    fenced = counted.join(small_side(fences), counted.review.eqNullSafe(F.col("f_review")))
+    # One row per outcome; AQE broadcasts it when its runtime size is small.
+    fenced = counted.join(fences, counted.review.eqNullSafe(F.col("f_review")))
     inside = F.col("v").between(F.col("lo"), F.col("hi"))
     return fenced.groupBy("f_review", "n", "q1", "median", "q3").agg(
         F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
