@@ -123,3 +123,42 @@ def kpi_trend(facts: DataFrame, params: ReportParams) -> DataFrame:
     picked = select_facts(facts, params, "event")
     inputs = kpi_inputs(picked, [F.col(period).alias(params.grain)])
     return kpis_from_inputs(inputs, [params.grain])
+
+
+def tour_outcomes_monthly(
+    tours: DataFrame, current_deals: DataFrame, geo: DataFrame, won_stage: str = "Closed Won",
+    unspecified: str = "Not Specified",
+) -> DataFrame:
+    """Tours per month of their start and site city, and how many were followed by a deal or a win.
+
+    ``tours`` has contact_id, location_id and tour_time (tours without a
+    start are left out). A tour is followed by a deal when any current deal
+    of the contact was created on or after the tour's UTC date, and by a win
+    when a Closed Won deal of the contact closed on or after it. Deals are
+    first reduced to one row per contact (latest creation, latest winning
+    close), so the join never multiplies tours.
+    """
+    from funnelkit.functions.calendar import utc_date
+
+    per_contact = current_deals.groupBy("contact_id").agg(
+        F.max("create_date").alias("last_deal"),
+        F.max(F.when(F.col("pipeline_stage") == won_stage, F.col("close_date"))).alias("last_win"),
+    )
+    sites = geo.select("location_id", F.col("city").alias("site_city"))
+    dated = tours.where(F.col("tour_time").isNotNull()).select(
+        "contact_id", "location_id", utc_date("tour_time").alias("tour_date")
+    )
+    joined = dated.join(per_contact, "contact_id", "left").join(sites, "location_id", "left")
+    out = joined.groupBy(
+        F.trunc("tour_date", "month").alias("month"),
+        F.coalesce(F.col("site_city"), F.lit(unspecified)).alias("city"),
+    ).agg(
+        F.count(F.lit(1)).alias("tours"),
+        F.count_if(F.col("last_deal") >= F.col("tour_date")).alias("tours_with_deal"),
+        F.count_if(F.col("last_win") >= F.col("tour_date")).alias("tours_won"),
+    )
+    return out.select(
+        "month", "city", "tours", "tours_with_deal", "tours_won",
+        ratio(F.col("tours_with_deal"), F.col("tours")).alias("deal_rate"),
+        ratio(F.col("tours_won"), F.col("tours")).alias("win_rate"),
+    )

@@ -72,11 +72,12 @@ def spend_facts(spend: DataFrame, geo: DataFrame, config: FunnelConfig = DEFAULT
             F.lit(config.unspecified).alias("unit"),
             market_city_expr("market", config).alias("city"),
             F.col("product").alias("product_stated"),
-            "team", "share", "meet",
+            *[p.lower() for p in config.products],
         )
         .join(regions, "city", "left")
     )
-    amounts = {"Team": "team", "Share": "share", "Meet": "meet"}
+    # Spend carries one amount column per product, named in lower case.
+    amounts = {p: p.lower() for p in config.products}
     credits = "array(" + ", ".join(
         f"named_struct('product', {sql_str(p)}, 'value', CAST({amounts[p]} AS DECIMAL(24,6)))"
         for p in config.products
@@ -84,6 +85,10 @@ def spend_facts(spend: DataFrame, geo: DataFrame, config: FunnelConfig = DEFAULT
     return fact_rows(pre, "marketing_spend", credits, config)
 
 
+# Columns that identify a visitor-day row for distinct counting.
+VISIT_KEY = ("visitor_id", "visit_date", "unit", "city", "product", "is_paid")
+
+
 def traffic_groups(web_visits: DataFrame, geo: DataFrame) -> DataFrame:
     """Distinct visitors per visit day, unit, city, region, stated product, paid flag and cohort.
 
@@ -100,10 +105,6 @@ def traffic_groups(web_visits: DataFrame, geo: DataFrame) -> DataFrame:
     return traffic_groups_from(visits, first_visits(web_visits), geo)
 
 
-# Columns that identify a visitor-day row for distinct counting.
-VISIT_KEY = ("visitor_id", "visit_date", "unit", "city", "product", "is_paid")
-
-
 def traffic_groups_from(visits: DataFrame, cohorts: DataFrame, geo: DataFrame) -> DataFrame:
     """Traffic groups from visitor-day rows (``VISIT_KEY`` columns) and (visitor_id, cohort_date)."""
     regions = small_side(city_regions(geo).select("city", "region"))

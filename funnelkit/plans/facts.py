@@ -119,3 +119,12 @@ def scoped_lead_facts(spark: SparkSession, root: str) -> DataFrame:
 def visitor_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Weekly first-visit cohorts and the share of their visitors active in each later week."""
     return visitors.visitor_retention(read_table(spark, root, "web_visits"), "week")
+
+
+def tour_outcomes_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Marketing tours per start month and site city, with the share followed by a deal and by a win."""
+    from funnelkit.operators.analysis import tour_outcomes_monthly as outcomes
+
+    i = inputs(spark, root)
+    booked = fact_ops.tours(i.meetings, i.engagement_contacts, i.contacts, i.engagements)
+    return outcomes(booked, deal_ops.current_deals(i.deals), i.geo)

@@ -69,6 +69,7 @@ def test_ingest_rejects_bad_files_and_reruns_add_nothing(spark, scratch_dir):
 
 def test_ingest_quarantines_with_reasons(spark, scratch_dir):
     target, landing = tempfile.mkdtemp(dir=scratch_dir), tempfile.mkdtemp(dir=scratch_dir)
+    # Made-up visit rows: a repeated valid row, a row loaded before its visit, a bad paid flag, a null visitor.
     rows = [
         dict(visitor_id="a", visit_date=d("2024-01-02"), is_paid=1, loaded_at=ts("2024-01-03T00:00:00")),
         dict(visitor_id="a", visit_date=d("2024-01-02"), is_paid=1, loaded_at=ts("2024-01-03T00:00:00")),
