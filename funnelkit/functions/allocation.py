@@ -138,7 +138,3 @@ def allocate_products(
         *[F.col(c) for c in cols],
         F.inline(credit_struct(label_c, amount_c, policy, config)),
     )
-
-
-def weight_table_columns(config: FunnelConfig = DEFAULT_CONFIG) -> list[str]:
-    return list(config.products)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelkit.config import DEFAULT_CONFIG, FunnelConfig
-from funnelkit.functions.calendar import period_start
 from funnelkit.functions.text import strip_word
 from funnelkit.operators.deals import current_deals
 from funnelkit.operators.facts import lead_facts, spend_facts
@@ -211,7 +210,3 @@ def backtest_weeks(history: DataFrame, holdout: int) -> tuple[DataFrame, DataFra
     w = Window.partitionBy("city").orderBy(F.col("week").desc())
     ranked = history.withColumn("back", F.row_number().over(w))
     return ranked.where(F.col("back") > holdout).drop("back"), ranked.where(F.col("back") <= holdout).drop("back")
-
-
-def week_of(c):
-    return period_start(c, "week")

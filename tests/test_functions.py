@@ -177,3 +177,17 @@ def test_strict_nulls_make_totals_missing(spark):
     assert strict == {"web_traffic": None, "leads": 1.0}
     trend = reports.trend_table(fact, params.with_(strict_nulls=True)).first()
     assert (trend.web_traffic, trend.leads) == (0, 1)
+
+
+def test_allocate_products_fans_out_and_conserves(spark):
+    from funnelkit.functions.allocation import allocate_products
+
+    df = spark.createDataFrame([("Team", Decimal("10.00")), ("Not Specified", Decimal("10.00")), ("other", Decimal("5.00"))],
+                               "label string, amount decimal(18,2)")
+    out = allocate_products(df, "label", "amount", "exact_fallback", keep=["label"]).collect()
+    per_label = {}
+    for r in out:
+        per_label.setdefault(r.label, {})[r.product] = r.value
+    assert per_label["Team"] == {"Team": Decimal("10.000000"), "Share": Decimal("0E-6"), "Meet": Decimal("0E-6")}
+    assert sum(per_label["Not Specified"].values()) == Decimal("10")
+    assert per_label["other"]["Meet"] == Decimal("1.000000")
