@@ -6,7 +6,8 @@ before and restates just what they change:
 
 - web traffic is restated for the visit months that gained rows, plus
   every month holding rows of a visitor whose first visit moved earlier
-  (the visitor's cohort changed); other months are carried over;
+  (the visitor's cohort changed); the fact's traffic is published as one
+  folder per month, and unchanged months are carried over by reference;
 - deal-derived rows (opportunities, wins, revenue) are rebuilt from the
   merged deal state, so a superseded version leaves no rows and a deal
   reaching Closed Won gains its rows;
@@ -124,17 +125,18 @@ def refresh_fact(
         stored_months = spark.read.parquet(keys_path).select("visit_month").distinct().collect()
         restate = sorted(set(restate) | {r.visit_month for r in stored_months})
 
-    # Traffic: restated months from all stored keys, other months carried from the previous snapshot.
-    old_traffic = _table(spark, previous, "traffic")
-    parts = []
+    # Traffic: restated months from all stored keys; other months are carried by reference.
+    old_months = previous.slices.get("traffic", ()) if previous is not None else ()
+    restated_set = {m.isoformat() for m in restate}
+    carried = [f for f in old_months if snapshots.slice_value(f) not in restated_set]
     if restate:
         stored = spark.read.parquet(keys_path).where(F.col("visit_month").isin(restate))
         groups = fact_ops.traffic_groups_from(stored.select(*fact_ops.VISIT_KEY), cohorts, geo)
-        parts.append(fact_ops.traffic_facts_from_groups(groups, config))
-    if old_traffic is not None:
-        carried = old_traffic.where(~F.col("event_month").isin(restate)) if restate else old_traffic
-        parts.append(carried.select(*FACT_COLUMNS))
-    traffic = reduce(DataFrame.unionByName, parts) if parts else None
+        traffic = fact_ops.traffic_facts_from_groups(groups, config)
+    elif previous is None:
+        traffic = spark.createDataFrame([], FACT_SCHEMA)
+    else:
+        traffic = None
 
     # Deals and contacts: merged state, newest version winning.
     deal_state = _table(spark, previous, "deal_state")
@@ -165,14 +167,12 @@ def refresh_fact(
         "cohorts": (cohorts, ()),
         "processed": (processed.unionByName(done), ()),
     }
-    if traffic is None:
-        traffic = spark.createDataFrame([], FACT_SCHEMA)
-    tables["traffic"] = (traffic, ("event_month",))
     if deal_state is not None:
         tables["deal_state"] = (deal_state, ())
     if contact_state is not None:
         tables["contact_state"] = (contact_state, ())
-    return snapshots.publish(spark, base, tables, now or dt.datetime.now(dt.timezone.utc))
+    sliced = {"traffic": (traffic, "event_month", carried)}
+    return snapshots.publish(spark, base, tables, now or dt.datetime.now(dt.timezone.utc), sliced=sliced)
 
 
 def _fingerprint(geo: DataFrame) -> int:

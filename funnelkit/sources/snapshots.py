@@ -6,12 +6,18 @@ resolve the newest manifest row, so they see a whole set or the previous
 one, never a partial, mixed or doubled set. A publish that stops before its
 manifest row leaves an unreferenced run folder and no visible change; a
 rerun writes a fresh run id.
+
+A table may also be published as *slices*: one folder per value of a slice
+column (a month, say). A later publish can rewrite some slices and carry
+the others over by reference, so refreshing one month of a large table
+neither copies nor rewrites the rest.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +30,8 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType(), False),
         T.StructField("published_us", T.LongType(), False),
         T.StructField("tables", T.ArrayType(T.StringType()), False),
+        T.StructField("slices", T.MapType(T.StringType(), T.ArrayType(T.StringType())), True),
+        T.StructField("schemas", T.MapType(T.StringType(), T.StringType()), True),
     ]
 )
 
@@ -34,6 +42,8 @@ class Published:
     published_at: dt.datetime
     tables: tuple[str, ...]
     base: str
+    slices: dict = field(default_factory=dict, compare=False)
+    schemas: dict = field(default_factory=dict, compare=False)
 
     def path(self, table: str) -> str:
         if table not in self.tables:
@@ -69,7 +79,14 @@ def current(spark: SparkSession, base: str) -> Published | None:
     if not newest:
         return None
     row = newest[0]
-    return Published(row.run_id, from_micros(row.published_us), tuple(row.tables), base.rstrip("/"))
+    slices = {k: tuple(v) for k, v in (row.slices or {}).items()}
+    return Published(row.run_id, from_micros(row.published_us), tuple(row.tables), base.rstrip("/"),
+                     slices, dict(row.schemas or {}))
+
+
+def slice_value(path: str) -> str:
+    """The slice value a slice folder holds (the text after its last '=')."""
+    return path.rstrip("/").rsplit("=", 1)[1]
 
 
 def publish(
@@ -78,8 +95,15 @@ def publish(
     tables: dict[str, tuple[DataFrame, tuple[str, ...]]],
     published_at: dt.datetime,
     sort_within: dict[str, tuple[str, ...]] | None = None,
+    sliced: dict[str, tuple[DataFrame | None, str, list[str]]] | None = None,
 ) -> Published:
-    """Writes ``tables`` ({name: (frame, partition columns)}) and then records them as current."""
+    """Writes ``tables`` ({name: (frame, partition columns)}) and then records them as current.
+
+    ``sliced`` maps a table to (new rows or None, slice column, carried
+    slice folders). New rows are written as one folder per slice value -
+    the files keep every column - and the table becomes those folders plus
+    the carried ones. Slice columns should be dates or numbers.
+    """
     base = base.rstrip("/")
     run_id = new_run_id()
     for name, (df, partition_by) in tables.items():
@@ -93,12 +117,36 @@ def publish(
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{base}/runs/{run_id}/{name}")
+    slices: dict[str, list[str]] = {}
+    schemas: dict[str, str] = {}
+    for name, (df, column, carried) in (sliced or {}).items():
+        folders = list(carried)
+        if df is not None:
+            schemas[name] = df.schema.json()
+            target = f"{base}/runs/{run_id}/{name}"
+            key = f"{column}_slice"
+            df.withColumn(key, F.col(column)).write.mode("errorifexists").partitionBy(key).parquet(target)
+            written = spark.read.parquet(target).select(key).distinct().collect()  # one row per slice value
+            folders += [f"{target}/{key}={r[0]}" for r in written]
+        slices[name] = sorted(folders)
+    previous = current(spark, base) if sliced and any(df is None for df, _, _ in sliced.values()) else None
+    for name, (df, _, _) in (sliced or {}).items():
+        if df is None and previous is not None and name in previous.schemas:
+            schemas[name] = previous.schemas[name]
+    names = sorted([*tables, *slices])
     entry = spark.createDataFrame(
-        [(run_id, to_micros(published_at), sorted(tables))], schema=MANIFEST_SCHEMA
+        [(run_id, to_micros(published_at), names, slices, schemas)], schema=MANIFEST_SCHEMA
     )
     entry.coalesce(1).write.mode("append").parquet(_manifest_path(base))
-    return Published(run_id, published_at, tuple(sorted(tables)), base)
+    return Published(run_id, published_at, tuple(names), base, {k: tuple(v) for k, v in slices.items()}, schemas)
 
 
 def read_published(spark: SparkSession, snapshot: Published, table: str) -> DataFrame:
+    """One table of a published set; a sliced table reads all its current slice folders."""
+    if table in snapshot.slices:
+        schema = T.StructType.fromJson(json.loads(snapshot.schemas[table]))
+        folders = snapshot.slices[table]
+        if not folders:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*folders)
     return spark.read.parquet(snapshot.path(table))

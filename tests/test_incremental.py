@@ -47,3 +47,22 @@ def test_refreshes_track_full_rebuilds(spark, scratch_dir):
     again = refresh_fact(spark, base, {t: paths for t, paths in batches.items()}, loads)
     assert again.run_id == published.run_id
     assert _rows(published_fact(spark, again)) == _rows(funnel_facts(inputs))
+
+
+def test_unchanged_traffic_months_are_carried_by_reference(spark, scratch_dir):
+    inputs = FunnelInputs.load(spark, data_root("sf0.001"))
+    folder, base = tempfile.mkdtemp(dir=scratch_dir), tempfile.mkdtemp(dir=scratch_dir)
+    visits = _split(inputs.web_visits, "loaded_at", 2, folder, "web_visits")
+    deals = _split(inputs.deals, "modified_at", 2, folder, "deals")
+    loads = {t: getattr(inputs, t) for t in WHOLE_LOADS}
+    people = _split(inputs.contacts, "synced_at", 1, folder, "contacts")
+    first = refresh_fact(spark, base, {"web_visits": visits[:1], "deals": deals[:1], "contacts": people}, loads)
+    only_deals = refresh_fact(spark, base, {"web_visits": visits[:1], "deals": deals, "contacts": people}, loads)
+    assert only_deals.run_id != first.run_id
+    assert only_deals.slices["traffic"] == first.slices["traffic"]
+    more_visits = refresh_fact(spark, base, {"web_visits": visits, "deals": deals, "contacts": people}, loads)
+    kept = set(more_visits.slices["traffic"]) & set(first.slices["traffic"])
+    rewritten = set(more_visits.slices["traffic"]) - set(first.slices["traffic"])
+    assert rewritten and all(first.run_id in f for f in kept)
+    everything = inputs.replace(web_visits=spark.read.parquet(*visits), deals=spark.read.parquet(*deals))
+    assert _rows(published_fact(spark, more_visits)) == _rows(funnel_facts(everything))
