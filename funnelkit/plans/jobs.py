@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from funnelkit.operators import geography, quality, upserts
 from funnelkit.operators.facts import funnel_facts
 from funnelkit.schemas import INPUT_SCHEMAS, TOTAL
-from funnelkit.sources import snapshots
+from funnelkit.sources import keyed, snapshots
 from funnelkit.sources.tables import FunnelInputs, SchemaMismatch, check_schema, read_table, table_path
 from funnelkit.sources.workspace import job_dir, key_for, new_run_id
 
@@ -156,25 +156,22 @@ def web_visits_ingest(spark: SparkSession, root: str) -> DataFrame:
     return clean_visits(spark, target)
 
 
-def _apply_batch(spark: SparkSession, base: str, batch: DataFrame, merge) -> DataFrame:
-    """Merges ``batch`` into the state published under ``base`` and publishes the result."""
-    current = snapshots.current(spark, base)
-    state = snapshots.read_published(spark, current, "state") if current else None
-    merged = merge(state, batch)
-    published = snapshots.publish(spark, base, {"state": (merged, ())}, dt.datetime.now(dt.timezone.utc))
-    return snapshots.read_published(spark, published, "state")
+def _apply_batch(spark: SparkSession, base: str, batch: DataFrame, key: str, merge) -> DataFrame:
+    """Merges ``batch`` into the keyed state under ``base``, rewriting only the buckets it touches."""
+    published = keyed.merge_into(spark, base, batch, [key], merge)
+    return keyed.read_keyed(spark, published, batch.schema)
 
 
 def upsert_deals(spark: SparkSession, base: str, batch: DataFrame) -> DataFrame:
     """Applies one batch of deal versions; returns the current-deals table."""
-    state = _apply_batch(spark, base, batch, upserts.merge_deal_state)
+    state = _apply_batch(spark, base, batch, "deal_id", upserts.merge_deal_state)
     return upserts.deal_state_view(state)
 
 
 def upsert_contacts(spark: SparkSession, base: str, batch: DataFrame) -> DataFrame:
     """Applies one CRM contact sync; returns the contacts table."""
     return _apply_batch(
-        spark, base, batch, lambda cur, new: upserts.merge_latest(cur, new, "contact_id", "synced_at")
+        spark, base, batch, "contact_id", lambda cur, new: upserts.merge_latest(cur, new, "contact_id", "synced_at")
     )
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from funnelkit.sources import snapshots
+from funnelkit.sources import keyed, snapshots
 
 
 def _null_safe_key(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -23,23 +22,20 @@ def upsert_absolute(base: str, keys: Sequence[str]):
     """A ``foreachBatch`` function replacing the rows of updated keys with their new values.
 
     The stream's update output carries whole values per key, so applying a
-    batch twice leaves the table as applying it once.
+    batch twice leaves the table as applying it once. Only the hash buckets
+    holding updated keys are rewritten.
     """
 
+    def replace_keys(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+        if current is None:
+            return updates
+        kept = current.join(updates, _null_safe_key(current, updates, keys), "left_anti")
+        return kept.unionByName(updates)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         updates = batch.persist()
         try:
-            if updates.isEmpty():
-                return
-            current = snapshots.current(spark, base)
-            if current is None:
-                merged = updates
-            else:
-                old = snapshots.read_published(spark, current, "result")
-                kept = old.join(updates, _null_safe_key(old, updates, keys), "left_anti")
-                merged = kept.unionByName(updates)
-            snapshots.publish(spark, base, {"result": (merged, ())}, dt.datetime.now(dt.timezone.utc))
+            keyed.merge_into(batch.sparkSession, base, updates, keys, replace_keys)
         finally:
             updates.unpersist()
 
@@ -48,10 +44,7 @@ def upsert_absolute(base: str, keys: Sequence[str]):
 
 def read_result(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
     """The current result table, or an empty one before the first update."""
-    current = snapshots.current(spark, base)
-    if current is None:
-        return spark.createDataFrame([], schema)
-    return snapshots.read_published(spark, current, "result")
+    return keyed.read_keyed(spark, snapshots.current(spark, base), schema)
 
 
 def stream_table(spark: SparkSession, folder: str, schema: T.StructType, name: str | None = None,
