@@ -60,5 +60,5 @@ def deal_states(deals: DataFrame) -> DataFrame:
 
 def deal_state_stream(spark: SparkSession, folder: str, base: str, name: str | None = "deals") -> DataFrame:
     deals = stream_table(spark, folder, INPUT_SCHEMAS["deals"], name)
-    run_available(deal_states(deals), f"{base}/deals", ["deal_id"], f"{base}/checkpoints/deals")
+    run_available(deal_states(deals), f"{base}/deals", ["deal_id"], f"{base}/checkpoints/deals", buckets=64)
     return read_result(spark, f"{base}/deals", DEAL_SCHEMA)

@@ -18,12 +18,13 @@ def _null_safe_key(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return cond
 
 
-def upsert_absolute(base: str, keys: Sequence[str]):
+def upsert_absolute(base: str, keys: Sequence[str], buckets: int = 1):
     """A ``foreachBatch`` function replacing the rows of updated keys with their new values.
 
     The stream's update output carries whole values per key, so applying a
     batch twice leaves the table as applying it once. Only the hash buckets
-    holding updated keys are rewritten.
+    holding updated keys are rewritten; tables keyed by a calendar day stay
+    small and use one bucket, tables keyed by an entity use many.
     """
 
     def replace_keys(current: DataFrame | None, updates: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def upsert_absolute(base: str, keys: Sequence[str]):
     def apply(batch: DataFrame, batch_id: int) -> None:
         updates = batch.persist()
         try:
-            keyed.merge_into(batch.sparkSession, base, updates, keys, replace_keys)
+            keyed.merge_into(batch.sparkSession, base, updates, keys, replace_keys, buckets)
         finally:
             updates.unpersist()
 
@@ -58,11 +59,11 @@ def stream_table(spark: SparkSession, folder: str, schema: T.StructType, name: s
     return reader.parquet(folder)
 
 
-def run_available(df: DataFrame, base: str, keys: Sequence[str], checkpoint: str) -> None:
+def run_available(df: DataFrame, base: str, keys: Sequence[str], checkpoint: str, buckets: int = 1) -> None:
     """Processes everything available now, resuming from ``checkpoint``, and stops."""
     query = (
         df.writeStream.outputMode("update")
-        .foreachBatch(upsert_absolute(base, keys))
+        .foreachBatch(upsert_absolute(base, keys, buckets))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
