@@ -48,3 +48,28 @@ def market_city(spend: DataFrame, config: FunnelConfig = DEFAULT_CONFIG) -> Data
 def locations(geo: DataFrame) -> DataFrame:
     """Site attributes keyed by location_id (unique in the hierarchy)."""
     return geo.select("location_id", "unit", "city", "region")
+
+
+def spend_by_market(spend: DataFrame, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Exact spend per raw market text, with the city its rules place it in.
+
+    Shows which market labels place spend nowhere (city unspecified). The
+    amount of a line is its three product amounts, nulls skipped; a market
+    whose amounts are all null has a null spend.
+    """
+    amounts = [F.col(p.lower()) for p in config.products]
+    line = F.coalesce(amounts[0], F.lit(0))
+    for a in amounts[1:]:
+        line = line + F.coalesce(a, F.lit(0))
+    any_amount = F.greatest(*[a.isNotNull().cast("int") for a in amounts]) == 1
+    out = spend.groupBy("market").agg(
+        F.sum(F.when(any_amount, line)).cast("decimal(38,2)").alias("spend"),
+        F.count(F.lit(1)).alias("spend_rows"),
+        F.min("campaign_date").alias("first_day"),
+        F.max("campaign_date").alias("last_day"),
+    )
+    city = market_city_expr("market", config)
+    return out.select(
+        "market", city.alias("city"), (city == config.unspecified).alias("unplaced"),
+        "spend", "spend_rows", "first_day", "last_day",
+    )

@@ -128,3 +128,8 @@ def tour_outcomes_monthly(spark: SparkSession, root: str) -> DataFrame:
     i = inputs(spark, root)
     booked = fact_ops.tours(i.meetings, i.engagement_contacts, i.contacts, i.engagements)
     return outcomes(booked, deal_ops.current_deals(i.deals), i.geo)
+
+
+def spend_by_market(spark: SparkSession, root: str) -> DataFrame:
+    """Exact spend per raw market text, the city it is placed in, and whether it is placed at all."""
+    return geography.spend_by_market(read_table(spark, root, "spend"))
