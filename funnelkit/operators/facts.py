@@ -35,6 +35,7 @@ def fact_rows(
     measure: str,
     credits: Column | str,
     config: FunnelConfig,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Turns pre-fact rows into fact rows.
 
@@ -42,7 +43,8 @@ def fact_rows(
     product_stated; ``credits`` is an array of (product, value) structs
     (a Column, or SQL text). The projection is one ``selectExpr``: the
     calendar columns, the fill of missing dimensions and the product
-    fan-out (``inline``) compile into the same stage.
+    fan-out (``inline``) compile into the same stage. ``carry`` names
+    source columns kept after the fact columns (a partition key, say).
     """
     unspecified = sql_str(config.unspecified)
     if not isinstance(credits, str):
@@ -52,8 +54,8 @@ def fact_rows(
     exprs = [f"{v} AS {k}" for k, v in cal.items()]
     exprs += ["CAST(is_paid AS INT) AS is_paid"]
     exprs += [f"coalesce({c}, {unspecified}) AS {c}" for c in ("unit", "city", "region", "product_stated")]
-    exprs += [f"{sql_str(measure)} AS measure", f"inline({credits})"]
-    return pre.selectExpr(*exprs).select(*FACT_COLUMNS)
+    exprs += [f"{sql_str(measure)} AS measure", *carry, f"inline({credits})"]
+    return pre.selectExpr(*exprs).select(*FACT_COLUMNS, *carry)
 
 
 def _crm_label(config: FunnelConfig) -> Column:
@@ -146,7 +148,9 @@ def marketing_contacts(contacts: DataFrame, config: FunnelConfig = DEFAULT_CONFI
     return contacts.where(F.col("acquisition_channel") == config.marketing_channel)
 
 
-def lead_facts(contacts: DataFrame, geo: DataFrame, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+def lead_facts(
+    contacts: DataFrame, geo: DataFrame, config: FunnelConfig = DEFAULT_CONFIG, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Leads: one credit per marketing contact, placed by its location."""
     base = marketing_contacts(contacts, config).select(
         "location_id",
@@ -154,13 +158,14 @@ def lead_facts(contacts: DataFrame, geo: DataFrame, config: FunnelConfig = DEFAU
         F.col("create_date").alias("cohort_date"),
         flag_equals("digital_channel", config.paid_channel).alias("is_paid"),
         _crm_label(config).alias("label"),
+        *carry,
     )
     pre = _located(base, geo).withColumn("product_stated", F.col("label"))
     credits = credit_sql("label", "1", "exact_fallback", config)
-    return fact_rows(pre, "leads", credits, config)
+    return fact_rows(pre, "leads", credits, config, carry)
 
 
-def _deal_pre(deals: DataFrame, event_col: str, config: FunnelConfig) -> DataFrame:
+def _deal_pre(deals: DataFrame, event_col: str, config: FunnelConfig, carry: tuple[str, ...] = ()) -> DataFrame:
     return deals.select(
         F.col(event_col).alias("event_date"),
         F.col("contact_create_date").alias("cohort_date"),
@@ -172,6 +177,7 @@ def _deal_pre(deals: DataFrame, event_col: str, config: FunnelConfig) -> DataFra
         F.col("product").alias("raw_product"),
         "monthly_amount",
         "lease_term",
+        *carry,
     ).withColumn("product_stated", F.col("label"))
 
 
@@ -185,7 +191,8 @@ def won_deals(current: DataFrame, config: FunnelConfig = DEFAULT_CONFIG) -> Data
 
 
 def opportunity_facts(
-    deals: DataFrame, config: FunnelConfig = DEFAULT_CONFIG, current: DataFrame | None = None
+    deals: DataFrame, config: FunnelConfig = DEFAULT_CONFIG, current: DataFrame | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Opportunities: one credit per current marketing deal at any stage, dated by creation.
 
@@ -193,29 +200,33 @@ def opportunity_facts(
     computed (the fact build shares one aggregation between three row sets).
     """
     current = current_deals(deals) if current is None else current
-    pre = _deal_pre(marketing_deals(current, config), "create_date", config)
+    pre = _deal_pre(marketing_deals(current, config), "create_date", config, carry)
     credits = credit_sql("label", "1", "exact_fallback", config)
-    return fact_rows(pre, "opptys", credits, config)
+    return fact_rows(pre, "opptys", credits, config, carry)
 
 
-def won_facts(deals: DataFrame, config: FunnelConfig = DEFAULT_CONFIG, current: DataFrame | None = None) -> DataFrame:
+def won_facts(
+    deals: DataFrame, config: FunnelConfig = DEFAULT_CONFIG, current: DataFrame | None = None,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
     """Wins: one credit per current marketing deal at Closed Won, dated by close date."""
     current = current_deals(deals) if current is None else current
-    pre = _deal_pre(won_deals(current, config), "close_date", config)
+    pre = _deal_pre(won_deals(current, config), "close_date", config, carry)
     credits = credit_sql("label", "1", "exact_fallback", config)
-    return fact_rows(pre, "won", credits, config)
+    return fact_rows(pre, "won", credits, config, carry)
 
 
 def revenue_facts(
-    deals: DataFrame, config: FunnelConfig = DEFAULT_CONFIG, current: DataFrame | None = None
+    deals: DataFrame, config: FunnelConfig = DEFAULT_CONFIG, current: DataFrame | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Deal revenue: contract value of won marketing deals, credited by product words."""
     current = current_deals(deals) if current is None else current
-    pre = _deal_pre(won_deals(current, config), "close_date", config).withColumn(
+    pre = _deal_pre(won_deals(current, config), "close_date", config, carry).withColumn(
         "contract_value", contract_value_expr(config, product_col="raw_product")
     )
     credits = credit_sql("label", "contract_value", "contains_strict", config)
-    return fact_rows(pre, "deal_revenue", credits, config)
+    return fact_rows(pre, "deal_revenue", credits, config, carry)
 
 
 def tours(

@@ -8,11 +8,13 @@ before and restates just what they change:
   every month holding rows of a visitor whose first visit moved earlier
   (the visitor's cohort changed); the fact's traffic is published as one
   folder per month, and unchanged months are carried over by reference;
-- deal-derived rows (opportunities, wins, revenue) are rebuilt from the
-  merged deal state, so a superseded version leaves no rows and a deal
-  reaching Closed Won gains its rows;
-- leads and tours are rebuilt from the merged contact state, spend from its
-  whole load.
+- deal and contact state are kept in hash-bucket slices; a batch merges
+  only the buckets holding its keys, and the opportunity, won and revenue
+  rows (or lead rows) of those buckets are restated from the merged state,
+  so a superseded version leaves no rows and a deal reaching Closed Won
+  gains its rows; other buckets' rows are carried by reference;
+- tours are rebuilt from the whole contact state and the meeting loads,
+  spend from its whole load.
 
 State - visitor first dates, deal and contact state, the processed-file
 list - is published in the same snapshot as the fact, so a run that stops
@@ -25,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +41,7 @@ from funnelkit.operators import upserts
 from funnelkit.operators.deals import DEAL_COLUMNS
 from funnelkit.schemas import FACT_COLUMNS, FACT_SCHEMA, INPUT_SCHEMAS
 from funnelkit.sources import snapshots
+from funnelkit.sources.keyed import bucket_of
 from funnelkit.sources.tables import check_schema, file_schema, read_table, table_path
 from funnelkit.sources.workspace import job_dir, key_for
 
@@ -65,9 +69,9 @@ def _table(spark, published, name, schema=None):
 
 def published_fact(spark: SparkSession, published: snapshots.Published) -> DataFrame:
     """The fact of an incremental snapshot: carried and restated traffic plus the other measures."""
-    traffic = snapshots.read_published(spark, published, "traffic").select(*FACT_COLUMNS)
-    other = snapshots.read_published(spark, published, "other").select(*FACT_COLUMNS)
-    return traffic.unionByName(other)
+    parts = [snapshots.read_published(spark, published, t).select(*FACT_COLUMNS)
+             for t in ("traffic", "other", "deal_facts", "lead_facts")]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def refresh_fact(
@@ -138,27 +142,26 @@ def refresh_fact(
     else:
         traffic = None
 
-    # Deals and contacts: merged state, newest version winning.
-    deal_state = _table(spark, previous, "deal_state")
-    if fresh["deals"]:
-        deal_state = upserts.merge_deal_state(deal_state, _read_files(spark, "deals", fresh["deals"]))
-    contact_state = _table(spark, previous, "contact_state")
-    if fresh["contacts"]:
-        contact_state = upserts.merge_latest(
-            contact_state, _read_files(spark, "contacts", fresh["contacts"]), "contact_id", "synced_at"
-        )
-    empty_deals = spark.createDataFrame([], INPUT_SCHEMAS["deals"])
-    empty_contacts = spark.createDataFrame([], INPUT_SCHEMAS["contacts"])
-    current = upserts.deal_state_view(deal_state).select(*DEAL_COLUMNS) if deal_state is not None else empty_deals
-    people = contact_state if contact_state is not None else empty_contacts
-    other = reduce(DataFrame.unionByName, [
-        fact_ops.spend_facts(loads["spend"], geo, config),
-        fact_ops.lead_facts(people, geo, config),
-        fact_ops.opportunity_facts(current, config, current),
-        fact_ops.tour_facts(loads["meetings"], loads["engagement_contacts"], people, loads["engagements"], geo, config),
-        fact_ops.won_facts(current, config, current),
-        fact_ops.revenue_facts(current, config, current),
-    ])
+    # Deals and contacts: state kept in hash-bucket slices. Only the buckets a batch touches are merged
+    # again, and only their deal-derived and lead rows restated; a changed location hierarchy restates
+    # every lead. Tours read the whole contact state (meetings are whole loads).
+    geo_changed = previous is not None and (old_print is None or old_print.first()[0] != fingerprint)
+    deals_in = _read_files(spark, "deals", fresh["deals"]) if fresh["deals"] else None
+    deal_state, deal_facts, _ = _bucketed_update(
+        spark, previous, "deal_state", "deal_facts", "deal_id", deals_in,
+        spark.createDataFrame([], INPUT_SCHEMAS["deals"]), upserts.merge_deal_state,
+        lambda state: _deal_rows(state, config), rebuild_all=False,
+    )
+    contacts_in = _read_files(spark, "contacts", fresh["contacts"]) if fresh["contacts"] else None
+    contact_state, lead_rows, people = _bucketed_update(
+        spark, previous, "contact_state", "lead_facts", "contact_id", contacts_in,
+        spark.createDataFrame([], INPUT_SCHEMAS["contacts"]),
+        lambda cur, new: upserts.merge_latest(cur, new, "contact_id", "synced_at"),
+        lambda state: fact_ops.lead_facts(state, geo, config, carry=("bucket",)), rebuild_all=geo_changed,
+    )
+    other = fact_ops.spend_facts(loads["spend"], geo, config).unionByName(
+        fact_ops.tour_facts(loads["meetings"], loads["engagement_contacts"], people, loads["engagements"], geo, config)
+    )
 
     done = spark.createDataFrame([(t, p) for t in ARRIVING for p in fresh[t]], PROCESSED_SCHEMA)
     tables = {
@@ -167,14 +170,72 @@ def refresh_fact(
         "cohorts": (cohorts, ()),
         "processed": (processed.unionByName(done), ()),
     }
-    if deal_state is not None:
-        tables["deal_state"] = (deal_state, ())
-    if contact_state is not None:
-        tables["contact_state"] = (contact_state, ())
-    sliced = {"traffic": (traffic, "event_month", carried)}
+    sliced = {
+        "traffic": (traffic, "event_month", carried),
+        "deal_state": deal_state,
+        "deal_facts": deal_facts,
+        "contact_state": contact_state,
+        "lead_facts": lead_rows,
+    }
     return snapshots.publish(spark, base, tables, now or dt.datetime.now(dt.timezone.utc), sliced=sliced)
 
 
+BUCKETS = 64
+
+
+def _deal_rows(state: DataFrame, config: FunnelConfig) -> DataFrame:
+    """Opportunity, won and revenue rows of deal state, keeping the state's bucket."""
+    current = upserts.deal_state_view(state).select(*DEAL_COLUMNS, "bucket")
+    carry = ("bucket",)
+    return reduce(DataFrame.unionByName, [
+        fact_ops.opportunity_facts(current, config, current, carry),
+        fact_ops.won_facts(current, config, current, carry),
+        fact_ops.revenue_facts(current, config, current, carry),
+    ])
+
+
+def _read_slices(spark, published, name, folders):
+    schema = T.StructType.fromJson(json.loads(published.schemas[name]))
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _bucketed_update(spark, previous, state_name, facts_name, key, batch, empty, merge, facts_of, rebuild_all):
+    """Merges ``batch`` into the bucketed state and restates the fact rows of the buckets it touches.
+
+    Returns the publish entries of the state and of its fact rows, and the
+    whole current state (carried buckets plus merged ones) without buckets.
+    """
+    bucket = bucket_of([key], BUCKETS)
+    state_folders = list(previous.slices.get(state_name, ())) if previous is not None else []
+    fact_folders = list(previous.slices.get(facts_name, ())) if previous is not None else []
+    known = previous is not None and state_name in previous.schemas
+    if batch is None and not known:
+        batch = empty
+    touched = set()
+    if batch is not None:
+        touched = {str(r[0]) for r in batch.select(bucket.alias("b")).distinct().collect()}  # at most BUCKETS
+    carried_state = [f for f in state_folders if snapshots.slice_value(f) not in touched]
+    merged = None
+    if batch is not None:
+        reread = [f for f in state_folders if snapshots.slice_value(f) in touched]
+        current = _read_slices(spark, previous, state_name, reread).drop("bucket") if reread else None
+        merged = merge(current, batch).withColumn("bucket", bucket)
+    whole = merged
+    if carried_state:
+        kept = _read_slices(spark, previous, state_name, carried_state)
+        whole = kept if whole is None else kept.unionByName(whole)
+    if whole is None:
+        whole = _read_slices(spark, previous, state_name, [])
+    if rebuild_all:
+        facts, carried_facts = facts_of(whole), []
+    elif merged is not None:
+        facts = facts_of(merged)
+        carried_facts = [f for f in fact_folders if snapshots.slice_value(f) not in touched]
+    else:
+        facts, carried_facts = None, fact_folders
+    return (merged, "bucket", carried_state), (facts, "bucket", carried_facts), whole.drop("bucket")
+
+
 def _fingerprint(geo: DataFrame) -> int:
     """Order-independent hash of the location hierarchy's rows."""
     cols = [F.coalesce(F.col(c), F.lit("\u0000")) for c in geo.columns]

@@ -60,6 +60,8 @@ def test_unchanged_traffic_months_are_carried_by_reference(spark, scratch_dir):
     only_deals = refresh_fact(spark, base, {"web_visits": visits[:1], "deals": deals, "contacts": people}, loads)
     assert only_deals.run_id != first.run_id
     assert only_deals.slices["traffic"] == first.slices["traffic"]
+    assert only_deals.slices["lead_facts"] == first.slices["lead_facts"]
+    assert set(only_deals.slices["deal_facts"]) & set(first.slices["deal_facts"])
     more_visits = refresh_fact(spark, base, {"web_visits": visits, "deals": deals, "contacts": people}, loads)
     kept = set(more_visits.slices["traffic"]) & set(first.slices["traffic"])
     rewritten = set(more_visits.slices["traffic"]) - set(first.slices["traffic"])
