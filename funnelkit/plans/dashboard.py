@@ -72,13 +72,13 @@ def format_trend(trend: DataFrame, period: str = "month") -> DataFrame:
 
 def trend_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Writes the formatted monthly trend as one CSV file and returns what was written."""
-    from funnelkit.sources.exports import write_csv
+    from funnelkit.sources.exports import read_csv_text, write_csv
     from funnelkit.sources.workspace import job_dir, key_for
 
     formatted = format_trend(reports.trend_table(funnel_fact(spark, root), presets.DASHBOARD))
     path = job_dir(spark, "exports", key_for(root), "funnel_trend_monthly")
     write_csv(formatted, path, order_by=["month"])
-    return spark.read.option("header", True).schema(formatted.schema).csv(path)
+    return read_csv_text(spark, path, formatted.schema)
 
 
 def funnel_by_city_product(spark: SparkSession, root: str) -> DataFrame:

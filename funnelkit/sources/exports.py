@@ -16,7 +16,11 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> No
     (
         out.write.mode("overwrite")
         .option("header", True)
-        .option("emptyValue", "")
         .option("nullValue", "")
         .csv(path)
     )
+
+
+def read_csv_text(spark, path: str, schema) -> DataFrame:
+    """Reads back a text export: empty strings (written quoted) stay empty strings, bare empty fields are nulls."""
+    return spark.read.option("header", True).option("nullValue", "\u0000").schema(schema).csv(path)

@@ -141,3 +141,20 @@ def test_quality_log_keeps_every_run(spark):
     log = spark.read.parquet(job_dir(spark, "quality_log", key_for(root)))
     assert log.select("run_id").distinct().count() >= 2
     assert log.groupBy("run_id").count().where(F.col("count") != 8).count() == 0
+
+
+def test_csv_export_keeps_empty_ratios_as_empty_text(spark, scratch_dir):
+    from funnelkit.plans.dashboard import format_trend
+    from funnelkit.sources.exports import read_csv_text, write_csv
+
+    trend = spark.createDataFrame(
+        [(d("2024-01-01"), -1500, 0, 3, 1, 0, 0, 0, 2000, None, 0.3333, 0.0)],
+        "month date, marketing_spend long, web_traffic long, leads long, opptys long, tour_created long, "
+        "tour_scheduled long, won long, deal_revenue long, visit_conversion double, "
+        "lead_to_oppty_conversion double, lead_to_won_conversion double")
+    formatted = format_trend(trend)
+    path = tempfile.mkdtemp(dir=scratch_dir) + "/export"
+    write_csv(formatted, path, order_by=["month"])
+    row = read_csv_text(spark, path, formatted.schema).first()
+    assert (row.month, row.marketing_spend, row.deal_revenue) == ("2024-01-01", "-$1,500", "$2,000")
+    assert (row.visit_conversion, row.lead_to_oppty_conversion, row.lead_to_won_conversion) == ("", "33.3%", "0.0%")
