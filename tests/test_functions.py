@@ -191,3 +191,23 @@ def test_allocate_products_fans_out_and_conserves(spark):
     assert per_label["Team"] == {"Team": Decimal("10.000000"), "Share": Decimal("0E-6"), "Meet": Decimal("0E-6")}
     assert sum(per_label["Not Specified"].values()) == Decimal("10")
     assert per_label["other"]["Meet"] == Decimal("1.000000")
+
+
+def test_jdbc_reader_rejects_ambiguous_requests(spark):
+    from funnelkit.sources.tables import read_jdbc
+
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none", table="t", query="select 1")
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none")
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none", table="t", partition_column="id", lower_bound=0)
+
+
+def test_declared_schema_mismatch_is_reported(spark, tmp_path):
+    from funnelkit.sources.tables import SchemaMismatch, read_table
+
+    spark.createDataFrame([(1, "x")], "location_id long, unit string").write.parquet(str(tmp_path / "geo.parquet"))
+    with pytest.raises(SchemaMismatch) as err:
+        read_table(spark, str(tmp_path), "geo")
+    assert "location_id is bigint, expected string" in str(err.value) and "missing column city" in str(err.value)
