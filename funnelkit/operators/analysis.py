@@ -162,3 +162,38 @@ def tour_outcomes_monthly(
         ratio(F.col("tours_with_deal"), F.col("tours")).alias("deal_rate"),
         ratio(F.col("tours_won"), F.col("tours")).alias("win_rate"),
     )
+
+
+def deal_cycle_times(current_deals: DataFrame, config=None) -> DataFrame:
+    """Days from contact creation to close for won marketing deals, per site city and stated product.
+
+    Returns deals, mean_days and the exact median and 90th percentile
+    (linear interpolation), ranked across range slices so a segment holding
+    most deals is still spread over many tasks. Deals missing either date
+    are left out; null city or product read as unspecified.
+    """
+    from funnelkit.config import DEFAULT_CONFIG
+    from funnelkit.functions.text import strip_word
+    from funnelkit.operators.quantiles import exact_quantiles
+
+    config = config or DEFAULT_CONFIG
+    won = current_deals.where(
+        (F.col("acquisition_channel") == config.marketing_channel)
+        & (F.col("pipeline_stage") == config.won_stage)
+        & F.col("close_date").isNotNull()
+        & F.col("contact_create_date").isNotNull()
+    ).select(
+        F.struct(
+            F.coalesce(F.col("city"), F.lit(config.unspecified)).alias("city"),
+            F.coalesce(strip_word("product", config.brand_word), F.lit(config.unspecified)).alias("product"),
+        ).alias("segment"),
+        F.datediff("close_date", "contact_create_date").cast("double").alias("days"),
+    )
+    counted = won.groupBy("segment", "days").agg(F.count(F.lit(1)).alias("c"))
+    quantiles = exact_quantiles(counted, "segment", "days", "c", (0.5, 0.9))
+    means = won.groupBy(F.col("segment").alias("m_segment")).agg(F.avg("days").alias("mean_days"))
+    joined = quantiles.join(means, quantiles.segment == means.m_segment)
+    return joined.select(
+        F.col("segment.city").alias("city"), F.col("segment.product").alias("product"),
+        F.col("n").alias("deals"), "mean_days", F.col("q0").alias("median_days"), F.col("q1").alias("p90_days"),
+    )

@@ -133,3 +133,10 @@ def tour_outcomes_monthly(spark: SparkSession, root: str) -> DataFrame:
 def spend_by_market(spark: SparkSession, root: str) -> DataFrame:
     """Exact spend per raw market text, the city it is placed in, and whether it is placed at all."""
     return geography.spend_by_market(read_table(spark, root, "spend"))
+
+
+def deal_cycle_times(spark: SparkSession, root: str) -> DataFrame:
+    """Days from contact creation to close of won marketing deals, per site city and stated product."""
+    from funnelkit.operators.analysis import deal_cycle_times as cycle_times
+
+    return cycle_times(deal_ops.current_deals(read_table(spark, root, "deals")))
