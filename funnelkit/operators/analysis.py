@@ -197,3 +197,48 @@ def deal_cycle_times(current_deals: DataFrame, config=None) -> DataFrame:
         F.col("segment.city").alias("city"), F.col("segment.product").alias("product"),
         F.col("n").alias("deals"), "mean_days", F.col("q0").alias("median_days"), F.col("q1").alias("p90_days"),
     )
+
+
+def lead_source_funnel(
+    contacts: DataFrame, current_deals: DataFrame, tours: DataFrame, config=None
+) -> DataFrame:
+    """Leads, tours, opportunities, wins and won contract value per first-touch analytics source.
+
+    Leads are marketing contacts; tours are theirs (``tours`` has
+    contact_id); opportunities and wins are current marketing deals, placed
+    by their contact's source (unknown contacts read as unspecified). Each
+    part is reduced per source before one union and one grouping, so no
+    join multiplies rows.
+    """
+    from funnelkit.config import DEFAULT_CONFIG
+    from funnelkit.operators.deals import contract_value_expr
+
+    config = config or DEFAULT_CONFIG
+    source = F.coalesce(F.col("analytics_source"), F.lit(config.unspecified))
+    sources = contacts.select("contact_id", source.alias("source"))
+    zero = F.lit(0).cast("long")
+    none = F.lit(0).cast("decimal(38,2)")
+    leads = contacts.where(F.col("acquisition_channel") == config.marketing_channel).groupBy(
+        source.alias("source")).agg(F.count(F.lit(1)).alias("leads"))
+    deals = current_deals.where(F.col("acquisition_channel") == config.marketing_channel).select(
+        "contact_id", (F.col("pipeline_stage") == config.won_stage).alias("won"),
+        contract_value_expr(config).alias("value"),
+    )
+    placed = deals.join(sources, "contact_id", "left").groupBy(
+        F.coalesce(F.col("source"), F.lit(config.unspecified)).alias("source")
+    ).agg(
+        F.count(F.lit(1)).alias("opptys"),
+        F.count_if(F.col("won")).alias("won"),
+        F.coalesce(F.sum(F.when(F.col("won"), F.col("value"))), none).alias("revenue"),
+    )
+    toured = tours.join(sources, "contact_id").groupBy("source").agg(F.count(F.lit(1)).alias("tours"))
+    parts = [
+        leads.select("source", "leads", zero.alias("tours"), zero.alias("opptys"), zero.alias("won"), none.alias("revenue")),
+        toured.select("source", zero.alias("leads"), "tours", zero.alias("opptys"), zero.alias("won"), none.alias("revenue")),
+        placed.select("source", zero.alias("leads"), zero.alias("tours"), "opptys", "won",
+                      F.col("revenue").cast("decimal(38,2)").alias("revenue")),
+    ]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    out = union.groupBy("source").agg(*[F.sum(c).alias(c) for c in ("leads", "tours", "opptys", "won")],
+                                      F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    return out.withColumn("lead_to_won", F.when(F.col("leads") != 0, ratio(F.col("won"), F.col("leads"))))

@@ -140,3 +140,12 @@ def deal_cycle_times(spark: SparkSession, root: str) -> DataFrame:
     from funnelkit.operators.analysis import deal_cycle_times as cycle_times
 
     return cycle_times(deal_ops.current_deals(read_table(spark, root, "deals")))
+
+
+def lead_source_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Leads, tours, opportunities, wins and won contract value per first-touch analytics source."""
+    from funnelkit.operators.analysis import lead_source_funnel as by_source
+
+    i = inputs(spark, root)
+    booked = fact_ops.tours(i.meetings, i.engagement_contacts, i.contacts, i.engagements)
+    return by_source(i.contacts, deal_ops.current_deals(i.deals), booked)
