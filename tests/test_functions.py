@@ -211,3 +211,23 @@ def test_declared_schema_mismatch_is_reported(spark, tmp_path):
     with pytest.raises(SchemaMismatch) as err:
         read_table(spark, str(tmp_path), "geo")
     assert "location_id is bigint, expected string" in str(err.value) and "missing column city" in str(err.value)
+
+
+def test_sales_enrichment_keeps_every_row_once(spark):
+    from funnelkit.operators.sales import enrich_sales_locations
+
+    geo = frame(spark, "geo", [dict(location_id="L1", unit="Tower", city="Dallas"),
+                               dict(location_id="L2", unit="Plaza", city="Dallas"),
+                               dict(location_id="L3", unit="Mary Axe", city="London")])
+    summary = frame(spark, "sales_summary", [
+        dict(contact_id=1, first_task_date=d("2024-01-01"), city=" dallas"),
+        dict(contact_id=1, first_task_date=d("2024-01-01"), city=" dallas"),
+        dict(contact_id=2, first_task_date=d("2024-01-02"), city="Paris"),
+        dict(contact_id=3, first_task_date=d("2024-01-03"), city=None),
+    ])
+    rows = enrich_sales_locations(summary, geo).collect()
+    assert len(rows) == 4
+    by_city = {(r.contact_id, r.city): (r.site_city, r.site_names, r.sites) for r in rows}
+    assert by_city[(1, " dallas")] == ("Dallas", "Plaza, Tower", 2)
+    assert by_city[(2, "Paris")] == (None, None, None)
+    assert by_city[(3, None)] == (None, None, None)
