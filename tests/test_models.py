@@ -73,3 +73,25 @@ def test_approx_quantiles_are_near_ranked_values(spark):
         for p, q in ((0.25, a.q1), (0.5, a.median), (0.75, a.q3)):
             ranks = [i for i, v in enumerate(values) if v == q]
             assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= slack
+
+
+def test_campaign_traffic_facts_conserve_reallocated_visits(spark):
+    from funnelkit.operators.sessions import TRAFFIC_CONTINENTS
+    from funnelkit.plans import sessions as session_jobs
+
+    root = data_root("odd")
+    realloc = session_jobs.campaign_reallocation(spark, root)
+    kept = realloc.where(F.col("continent").isin(*TRAFFIC_CONTINENTS)
+                         & ~F.coalesce(F.lower("campaign").contains("uk-"), F.lit(False)))
+    facts = session_jobs.campaign_traffic_facts(spark, root)
+    regions = read_table(spark, root, "geo").where(F.col("city").isNotNull() & F.col("country").isNotNull()
+                                                   & F.col("region").isNotNull())
+    per_city = {r.city: r.n for r in regions.select("city", "country", "region").distinct().groupBy("city").count()
+                .withColumnRenamed("count", "n").collect()}
+    city_of = {"dallas": "Dallas", "irvine": "Irvine", "london": "London"}
+    expected = 0
+    for r in kept.collect():
+        expected += r.visits * per_city.get(city_of.get(r.location, "Not Specified"), 1)
+    got = facts.agg(F.sum("value")).first()[0]
+    assert float(got) == float(expected)
+    assert facts.select("measure").distinct().collect()[0].measure == "web_traffic"
