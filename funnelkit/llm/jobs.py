@@ -12,6 +12,7 @@ from funnelkit.llm.mixing import mix
 from funnelkit.llm.near_duplicates import Similarity, near_duplicates
 from funnelkit.llm.nearest import top_k
 from funnelkit.llm.quality import fit_quality, score_quality
+from funnelkit.llm.repeats import remove_repeats
 from funnelkit.llm.secrets import scan_secrets
 from funnelkit.llm.sharding import shard
 from funnelkit.llm.texts import held_out, read
@@ -68,3 +69,12 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word shingles, directly or through others."""
     found = near_duplicates(read(spark, root, "documents"), Similarity(words=4, percent=85))
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occur earlier in the corpus."""
+    found = remove_repeats(read(spark, root, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    found = found.withColumn("n_removed", removed)
+    return found.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -2,10 +2,10 @@
 
 Two documents link if the Jaccard similarity of their shingle sets reaches a threshold. Order all shingles from rare to
 frequent: sets that similar then share one of the first few, their prefix. Documents with equal sets fall together
-first. Documents that share a prefix shingle form a group, whose smallest member stands for it:
+first. Documents that share a prefix shingle form a group, and one chosen by a hash stands for it:
 
-1. Every document is compared with the members that stand for its groups. In a group of near copies, this links most
-   of them at a cost that grows with the group, not with its square.
+1. Every document is compared with the members that stand for its groups. Near copies share many groups, each with
+   another member, so this links most of them at a cost that grows with their number, not with its square.
 2. Groups whose members are all linked are done. In the others, pairs from different linked sets are compared.
 
 Both comparisons first discard pairs by size and by a parity sketch, which never discards a similar pair, and then
@@ -19,17 +19,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.llm.components import connected_components
+from funnelkit.llm.filters import among
 from funnelkit.llm.scratch import Scratch
 from funnelkit.llm.shingles import mixed, shingle_sets
-from funnelkit.llm.texts import by_size, per_text
+from funnelkit.llm.texts import by_size, per_text, unused_name
 
-#: A shingle in this share of the documents or more counts as frequent. There are at most 1000 times as many such
+#: A shingle in this share of the documents or more counts as frequent. There are at most 5000 times as many such
 #: shingles as a document has on average, whatever the size of the corpus.
-FREQUENT = 0.001
+FREQUENT = 0.0002
 GROUP = 1_000_000  # characters hashed at once
 
 
@@ -133,7 +134,8 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, rule: Similari
 
     shingles = per_text(lambda texts: [(s.tobytes(),) for part in by_size(texts, GROUP) for s in shingle_sets(part, rule.words)], "shingles binary")
     needed = likely.select(F.explode(F.array("key_a", "key_b")).alias("key")).distinct()
-    texts = docs.select(F.xxhash64("text").alias("key"), "text").join(needed, "key", "left_semi").dropDuplicates(["key"])
+    texts = docs.select(F.xxhash64("text").alias("key"), "text").where(among(needed)("key"))
+    texts = texts.join(needed, "key", "left_semi").dropDuplicates(["key"])
     sets = scratch.write(f"{name}_sets", texts.select("key", shingles("text")["shingles"].alias("shingles")))
 
     @F.pandas_udf("boolean")
@@ -150,38 +152,68 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, rule: Similari
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """Links documents whose shingle sets are similar: doc_id, text_key, n_shingles, component_id.
+    """Links documents whose shingle sets are similar: doc_id, text_key, n_shingles, group, component_id.
 
-    One row for each row of ``docs``. ``component_id`` is the smallest doc_id reachable by links. A text of fewer words
+    One row for each row of ``docs``. ``group`` is the same for all that links connect (null for a text without words)
+    and ``text_key`` a hash of the text. ``component_id`` is the smallest doc_id reachable by links. A text of fewer words
     than a shingle is one shingle; a text without words (or null) links with nothing. Rows that repeat an id link like
     others; null ids count as larger than all.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     nodes = scratch.write("nodes", _nodes(docs, rule))
-    postings = nodes.where("prefix IS NOT NULL").select(F.explode("prefix").alias("shingle"), "node", F.col("n_shingles").alias("n"))
+    postings = nodes.where("prefix IS NOT NULL").select(F.posexplode("prefix").alias("at", "shingle"), "node", F.col("n_shingles").alias("n"))
     postings = postings.repartition("shingle")  # one shuffle serves the sums and the join
-    groups = postings.groupBy("shingle").agg(F.min(F.struct("n", "node")).alias("first"), F.min("node").alias("lo"), F.max("node").alias("hi"))
-    groups = groups.where("lo <> hi").select("shingle", F.col("first.node").alias("first"), F.col("first.n").alias("first_n"))
-    shared = scratch.write("shared", postings.join(groups, "shingle").distinct())
-
-    fits = lambda small, large: F.col(small) * 100 >= F.col(large) * rule.percent
-    to_first = shared.where(F.col("node") != F.col("first")).where(fits("first_n", "n")).select(F.col("first").alias("a"), F.col("node").alias("b"))
-    links = _similar(to_first.distinct(), nodes, docs, rule, scratch, "first")
-
-    # Whoever is linked to the same document needs no further comparison with each other.
+    member = F.struct(F.xxhash64("shingle", "node").alias("draw"), "node", "n", "at")
+    groups = postings.groupBy("shingle").agg(F.min(member).alias("first"), F.min("node").alias("lo"), F.max("node").alias("hi"))
+    shared = scratch.write("shared", postings.join(groups.where("lo <> hi").drop("lo", "hi"), "shingle").distinct())
+
+    def fits(n_a: str, at_a: str, n_b: str, at_b: str) -> Column:
+        """Sizes are alike enough, and the places leave room for enough common shingles if this is the first one."""
+        n_a, at_a, n_b, at_b = map(F.col, (n_a, at_a, n_b, at_b))
+        room = F.least(n_a - at_a, n_b - at_b) * (100 + rule.percent) >= (n_a + n_b) * rule.percent
+        return room & (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * rule.percent)
+
+    pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+    to_first = shared.where((F.col("node") != F.col("first.node")) & fits("n", "at", "first.n", "first.at"))
+    links = _similar(to_first.select(*pair("node", "first.node")).distinct(), nodes, docs, rule, scratch, "first")
+
+    # Whoever is linked already needs no further comparison with each other. Of any two others in a group, one at least
+    # is not linked to the group's first member; and that one has been compared with all.
     linked = connected_components(links, scratch, "linked")
-    labelled = shared.join(linked, "node", "left").select("shingle", "node", "n", "first", F.coalesce("root", "node").alias("label"))
-    open_ = labelled.groupBy("shingle").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo <> hi").select("shingle")
-    labelled = scratch.write("open", labelled.join(open_, "shingle", "left_semi").where(F.col("node") != F.col("first")))
-    left = labelled.select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("label").alias("label_a"))
-    right = labelled.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("label").alias("label_b"))
-    later = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b")))
-    others = left.join(right, "shingle").where(later & (F.col("label_a") != F.col("label_b")) & fits("n_a", "n_b"))
-    links = links.unionByName(_similar(others.select("a", "b").distinct(), nodes, docs, rule, scratch, "other"))
+    labels = linked.select(F.col("node").alias("first_node"), F.col("root").alias("first_label"))
+    labelled = shared.select("shingle", "node", "n", "at", F.col("first.node").alias("first_node")).join(linked, "node", "left").join(labels, "first_node", "left")
+    labelled = scratch.write("labelled", labelled.select("shingle", "node", "n", "at", F.coalesce("root", "node").alias("label"), "first_node", F.coalesce("first_label", "first_node").alias("first_label")).where("node <> first_node"))
+    left = labelled.where("label <> first_label").select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("label").alias("label_a"))
+    right = labelled.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), F.col("label").alias("label_b"), F.col("first_label").alias("first_b"))
+    once = (F.col("label_b") == F.col("first_b")) | (F.col("a") < F.col("b"))
+    others = left.join(right, "shingle").where((F.col("label_a") != F.col("label_b")) & once & fits("n_a", "at_a", "n_b", "at_b"))
+    links = links.unionByName(_similar(others.select(*pair("a", "b")).distinct(), nodes, docs, rule, scratch, "other"))
     roots = connected_components(links, scratch, "roots")
 
     members = nodes.select("doc_id", "text_key", "node", "n_shingles").join(roots, "node", "left")
     members = members.withColumn("root", F.coalesce("root", "node"))
     least = members.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
     found = members.join(least, "root", "left")
-    return found.select("doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
+    group = F.when(F.col("n_shingles") > 0, F.col("root")).alias("group")
+    return found.select("doc_id", "text_key", "n_shingles", group, F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """Keeps one document of each group of near duplicates, that with the smallest id, with all its columns.
+
+    Texts without words all stay, except that rows with equal id and text count as one document everywhere.
+    """
+    key = lambda text_key: F.xxhash64("doc_id", text_key)
+    # Read twice below, so the links are searched once and stored.
+    found = Scratch(docs.sparkSession, "near-duplicates").write("members", near_duplicates(docs, rule).select("group", "doc_id", "text_key", key(F.col("text_key")).alias("key")))
+    member = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    kept = found.where("group IS NOT NULL").groupBy("group").agg(F.min(member).alias("kept"))
+    dropped = found.join(kept, "group").where(F.col("key") != F.col("kept.key")).select("key").distinct()
+    repeated = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # Rows that surely stay skip the shuffle.
+    name = unused_name(docs, "key")
+    keyed = docs.withColumn(name, key(F.xxhash64("text")))
+    mark = unused_name(keyed, "touched")
+    keyed = keyed.withColumn(mark, among(dropped.unionByName(repeated))(F.col(name)))
+    checked = keyed.where(mark).join(dropped.withColumnRenamed("key", name), name, "left_anti").dropDuplicates([name])
+    return keyed.where(f"NOT {mark}").unionByName(checked).select(*docs.columns)
