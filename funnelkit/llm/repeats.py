@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.llm.filters import among
@@ -34,15 +34,15 @@ def tag_of(text: Column) -> Column:
 
 
 class SuffixIndex:
-    """Suffix arrays of 1, 2, 4, ... batches, the largest first, each sorted in slices by key."""
+    """Suffix arrays of 1, 2, 4, ... units, the largest first, each sorted in slices by key."""
 
     def __init__(self, scratch: Scratch, slices: int):
         self.scratch, self.slices = scratch, slices
         self.levels: list[tuple[int, str, DataFrame]] = []  # batches, name, entries
         self.added = 0
 
-    def add(self, docs: DataFrame) -> DataFrame:
-        """Adds a batch (doc, tag, text) and returns the entries, old and new, whose suffixes it shares.
+    def add(self, docs: DataFrame, size: int = 1) -> DataFrame:
+        """Adds a batch (doc, tag, text) of ``size`` units and returns the entries, old and new, whose suffixes it shares.
 
         Arrays of equal size are merged before the next batch comes.
         """
@@ -61,15 +61,17 @@ class SuffixIndex:
         shared = new.join(twice, "key", "left_semi")
         for _, _, old in self.levels:
             shared = shared.unionByName(new.join(old, "key", "left_semi")).unionByName(old.join(new, "key", "left_semi"))
-        self.levels.append((1, name, new))
+        self.levels.append((size, name, new))
         return self.scratch.write(f"shared_{self.added}", shared)
 
     def _merge(self) -> None:
         """Merges the last two arrays. Of equal entries only the first stays: what matches it matches the others."""
         (size, a, left), (_, b, right) = self.levels[-2:]
-        both = left.unionByName(right).groupBy("key", "seal").agg(F.min(F.struct("doc", "place")).alias("first"))
+        first = lambda array, side: array.groupBy("key", "seal").agg(F.min(F.struct("doc", "place")).alias(side))
+        both = first(left, "a").join(first(right, "b"), ["key", "seal"], "full_outer")
         name = f"{a}_{b}"
-        merged = self.scratch.write_sliced(name, both.select("key", "seal", "first.*"), "key", self.slices)
+        merged = both.select("key", "seal", F.least("a", "b").alias("first")).select("key", "seal", "first.*")
+        merged = self.scratch.write_sliced(name, merged, "key", self.slices, dealt=True)
         self.levels[-2:] = [(2 * size, name, merged)]
         self.scratch.remove(a, b)
 
@@ -84,7 +86,9 @@ def _ranges(shared: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
 
     # Entries with one suffix but other bytes around it may share some of their strings.
     mixed_keys = firsts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    partial = firsts.join(mixed_keys, "key", "left_semi").select("key", "first.*")
+    sides = firsts.join(mixed_keys, "key", "left_semi").select("key", "first.*", F.shiftrightunsigned("seal", 48).alias("left"), F.shiftrightunsigned("seal", 32).bitwiseAND(0xFFFF).alias("right"))
+    alike = lambda side: F.count("*").over(Window.partitionBy("key", side)) > 1
+    partial = sides.withColumn("l", alike("left")).withColumn("r", alike("right")).where("l OR r").select("key", "doc", "place")
     wanted = scratch.write("partial", partial.groupBy("doc", tag).agg(F.collect_list("key").alias("keys"), F.collect_list("place").alias("places")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,7 +105,7 @@ def _ranges(shared: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
     return whole.unionByName(in_order.mapInPandas(repeated_strings, "doc long, tag long, lo long, hi long"))
 
 
-def remove_repeats(docs: DataFrame, batches: int = 4, slices: int | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, batches: int = 3, slices: int | None = None) -> DataFrame:
     """Removes every byte that a string of 100 bytes covers which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or before in the same one. Strings are judged on the given texts,
@@ -113,12 +117,15 @@ def remove_repeats(docs: DataFrame, batches: int = 4, slices: int | None = None)
     scratch = Scratch(spark, "repeats")
     rows = docs.select("doc_id", order_of(F.col("doc_id")).alias("doc"), tag_of(F.col("text")).alias("tag"), F.coalesce("text", F.lit("")).alias("text"))
     index = SuffixIndex(scratch, slices or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    cuts = rows.where(F.col("doc") < _LAST).approxQuantile("doc", [k / batches for k in range(1, batches)], 0.01)
-    edges = sorted({-(1 << 63), *map(int, cuts), _LAST})
+    # Each batch is as large as all before it together, so the index holds two equal arrays whenever it merges.
+    sizes = [1, *(1 << k for k in range(batches - 1))]
+    shares = [sum(sizes[: k + 1]) / sum(sizes) for k in range(batches - 1)]
+    cuts = rows.where(F.col("doc") < _LAST).approxQuantile("doc", shares, 0.01) or [0.0] * len(shares)
+    edges = [-(1 << 63), *map(int, cuts), None]
     shared = None
-    for k, lo in enumerate(edges):
-        inside = F.col("doc") >= lo if k + 1 == len(edges) else (F.col("doc") >= lo) & (F.col("doc") < edges[k + 1])
-        part = index.add(rows.where(inside))
+    for size, lo, hi in zip(sizes, edges, edges[1:]):
+        inside = F.col("doc") >= lo
+        part = index.add(rows.where(inside if hi is None else inside & (F.col("doc") < hi)), size)
         shared = part if shared is None else shared.unionByName(part)
     found = scratch.write("ranges", _ranges(shared.distinct(), rows, scratch))
     by_doc = found.groupBy("doc", "tag").agg(F.collect_list("lo").alias("lo"), F.collect_list("hi").alias("hi"))

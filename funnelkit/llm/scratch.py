@@ -25,11 +25,15 @@ class Scratch:
         self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def write_sliced(self, name: str, df: DataFrame, key: str, slices: int) -> DataFrame:
-        """Stores ``df`` sorted in slices by ``key``; tables of as many slices join on it without a shuffle."""
+    def write_sliced(self, name: str, df: DataFrame, key: str, slices: int, dealt: bool = False) -> DataFrame:
+        """Stores ``df`` sorted in slices by ``key``; tables of as many slices join on it without a shuffle.
+
+        ``dealt`` says that ``df`` comes from such a join, so its rows are in their slices already.
+        """
         path = f"{self.root}/{name}"
         table = f"{self.root.rsplit('/', 1)[1]}_{name}"
-        (df.repartition(slices, key).sortWithinPartitions(key).write.bucketBy(slices, key).sortBy(key)
+        rows = df if dealt else df.repartition(slices, key)
+        (rows.sortWithinPartitions(key).write.bucketBy(slices, key).sortBy(key)
            .option("path", path).saveAsTable(f"`t{table}`"))
         self.written.add(name)
         return self.spark.table(f"`t{table}`")

@@ -16,6 +16,8 @@ from funnelkit.llm.shingles import _INVERSE, mixed, powers
 
 LENGTH = 100  # bytes of a string that counts as repeated
 SEED = 32  # bytes that choose and order suffixes
+RIGHT = (LENGTH + SEED) // 2  # a string around a suffix's start holds this many bytes from there on,
+LEFT = LENGTH - RIGHT  # or this many before it
 SEGMENT = 1 << 20  # bytes worked on at once; longer texts are cut with an overlap
 _TABLE = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -59,7 +61,9 @@ def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
 def entries(doc: np.ndarray, tag: np.ndarray, texts: list[bytes]) -> Iterator[pd.DataFrame]:
     """Suffix array entries, unsorted: key (the suffix's first four bytes, then a hash of the next), seal, doc, place.
 
-    ``seal`` is a hash of all bytes that the entry's strings cover.
+    ``seal`` tells apart entries of one key: 16 bits each for the bytes left and right of the suffix's start, and 32 for
+    all bytes that the entry's strings cover. An equal string in another entry reaches LEFT bytes back or RIGHT bytes
+    on, so entries without an equal side share none.
     """
     for data, owner, offset, ends in segments(texts):
         sums, factors = _sums(data)
@@ -86,10 +90,14 @@ def entries(doc: np.ndarray, tag: np.ndarray, texts: list[bytes]) -> Iterator[pd
         lead = np.zeros(len(suffix), np.uint64)
         for k in range(4):
             lead = lead << np.uint64(8) | data[suffix + k]
+        low, high = begins[piece[first]], ends[piece[first]]
+        left = _hashes(sums, factors, np.maximum(suffix - LEFT, low), suffix + SEED) >> np.uint64(48)
+        right = _hashes(sums, factors, suffix, np.minimum(suffix + RIGHT, high)) >> np.uint64(48)
+        whole = _hashes(sums, factors, start, start + count + LENGTH - 1) >> np.uint64(32)
         own = owner[piece[first]]
         yield pd.DataFrame({
             "key": (lead << np.uint64(32) | smallest[first] >> np.uint64(32)).view(np.int64),
-            "seal": _hashes(sums, factors, start, start + count + LENGTH - 1).view(np.int64),
+            "seal": (left << np.uint64(48) | right << np.uint64(32) | whole).view(np.int64),
             "doc": doc[own],
             "place": packed(start - begins[piece[first]] + offset[piece[first]], tag[own], count),
         })
