@@ -89,7 +89,7 @@ def ngrams(words: Words, order: int) -> np.ndarray:
     value = np.full(len(data), order, np.uint32)
     for k in range(order):
         value *= np.uint32(0x01000193)
-        value[: len(data) - k] ^= data[k:]
+        value[: max(len(data) - k, 0)] ^= data[k:]
     value *= np.uint32(0x9E3779B1)
     return value >> np.uint32(32 - TABLE_BITS)
 

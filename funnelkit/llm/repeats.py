@@ -120,7 +120,7 @@ def remove_repeats(docs: DataFrame, batches: int = 3, slices: int | None = None)
     # Each batch is as large as all before it together, so the index holds two equal arrays whenever it merges.
     sizes = [1, *(1 << k for k in range(batches - 1))]
     shares = [sum(sizes[: k + 1]) / sum(sizes) for k in range(batches - 1)]
-    cuts = rows.where(F.col("doc") < _LAST).approxQuantile("doc", shares, 0.01) or [0.0] * len(shares)
+    cuts = shares and (rows.where(F.col("doc") < _LAST).approxQuantile("doc", shares, 0.01) or [0.0] * len(shares))
     edges = [-(1 << 63), *map(int, cuts), None]
     shared = None
     for size, lo, hi in zip(sizes, edges, edges[1:]):
