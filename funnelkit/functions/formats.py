@@ -23,7 +23,8 @@ def percent(c: Column, digits: int = 1) -> Column:
 
     Null stays an empty string.
     """
-    scaled = F.bround(c.cast("double") * F.lit(100.0), digits)
+    # In decimals, as 100 * 0.2875 is a little less than 28.75 in binary and would no longer be a tie.
+    scaled = F.bround(c.cast("decimal(30,15)") * 100, digits)
     shown = F.format_number(scaled, digits)
     return F.coalesce(F.concat(shown, F.lit("%")), F.lit(""))
 

@@ -106,13 +106,13 @@ def visit_problem() -> Column:
     )
 
 
-def validate_web_visits(web_visits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows with their copy count, quarantined rows with a reason)."""
-    checked = web_visits.select(*WEB_VISIT_COLUMNS, visit_problem().alias("reason"))
+def validate_web_visits(web_visits: DataFrame, *per: str) -> tuple[DataFrame, DataFrame]:
+    """(clean rows with their copy count, quarantined rows with a reason), counted apart by the columns ``per``."""
+    checked = web_visits.select(*per, *WEB_VISIT_COLUMNS, visit_problem().alias("reason"))
     quarantined = checked.where(F.col("reason").isNotNull())
     clean = (
         checked.where(F.col("reason").isNull())
-        .groupBy(*WEB_VISIT_COLUMNS)
+        .groupBy(*per, *WEB_VISIT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     return clean, quarantined

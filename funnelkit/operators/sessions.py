@@ -77,15 +77,12 @@ def campaign_traffic_facts(
 ) -> DataFrame:
     """Web-traffic fact rows from reallocated session counts.
 
-    Keeps sessions from the site continents and drops campaigns aimed at
-    the UK market ('uk-'). The location bucket gives the city, the campaign
+    Keeps sessions from the site continents. The location bucket gives the city, the campaign
     text the product (Team, Share, Meet, else unspecified), the medium the
     paid flag (cpc, ppc or paid). Counts are split over products like web
     traffic; the cohort date is the event date.
     """
-    kept = reallocated.where(
-        F.col("continent").isin(*TRAFFIC_CONTINENTS) & ~F.coalesce(contains_ci("campaign", "uk-"), F.lit(False))
-    )
+    kept = reallocated.where(F.col("continent").isin(*TRAFFIC_CONTINENTS))
     city_names = tuple((city, label) for city, label in config.city_rules)
     regions = small_side(city_regions(geo).select("city", "region"))
     pre = (

@@ -8,7 +8,6 @@ Outputs live under the session's shared checkpoint folder
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,9 @@ from pyspark.sql import functions as F
 
 from funnelkit.operators import geography, quality, upserts
 from funnelkit.operators.facts import funnel_facts
-from funnelkit.schemas import INPUT_SCHEMAS, TOTAL
+from funnelkit.schemas import FACT_COLUMNS, INPUT_SCHEMAS, TOTAL
 from funnelkit.sources import keyed, snapshots
-from funnelkit.sources.tables import FunnelInputs, SchemaMismatch, check_schema, read_table, table_path
+from funnelkit.sources.tables import FunnelInputs, SchemaMismatch, check_schema, read_table, table_files
 from funnelkit.sources.workspace import job_dir, key_for, new_run_id
 
 log = logging.getLogger(__name__)
@@ -57,7 +56,7 @@ def build_and_publish(
 def funnel_fact_build(spark: SparkSession, root: str) -> DataFrame:
     """Full rebuild of the fact from raw inputs; returns the published fact."""
     published = build_and_publish(spark, root, snapshot_base(spark, root))
-    return snapshots.read_published(spark, published, "fact")
+    return snapshots.read_published(spark, published, "fact").select(*FACT_COLUMNS)
 
 
 def measure_summary(fact: DataFrame) -> DataFrame:
@@ -86,19 +85,14 @@ def funnel_snapshot_refresh(spark: SparkSession, root: str, now: dt.datetime | N
     return measure_summary(snapshots.read_published(spark, published, "fact"))
 
 
-def batch_id_for(files: list[str]) -> str:
-    """Deterministic id of a set of input files, so a rerun rewrites the same partitions."""
-    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
-
-
 def ingest_web_visits(spark: SparkSession, files: list[str], target: str) -> dict:
     """Validates and loads web visit files into ``<target>/clean`` and ``<target>/quarantine``.
 
     Files whose schema differs are rejected whole. Passing rows are collapsed
     to distinct rows with a copy count and written partitioned by batch and
-    visit_date with dynamic partition overwrite; the batch id derives from
-    the file names, so a rerun after a stop rewrites its own partitions and
-    adds nothing twice. Files already logged as ingested are skipped.
+    visit_date with dynamic partition overwrite. Each file is a batch of its
+    own, so a rerun after a stop, also with further files, rewrites the same
+    partitions and adds nothing twice. Files already logged as ingested are skipped.
     """
     done = _ingested_files(spark, target)
     fresh = [f for f in files if f not in done]
@@ -111,25 +105,23 @@ def ingest_web_visits(spark: SparkSession, files: list[str], target: str) -> dic
             rejected.append((f, str(exc)))
             log.error("rejected %s: %s", f, exc)
     if accepted:
-        batch = batch_id_for(accepted)
-        raw = spark.read.parquet(*accepted).select(*quality.WEB_VISIT_COLUMNS)
-        clean, quarantined = quality.validate_web_visits(raw)
+        batch = F.substring(F.sha1("_metadata.file_path"), 1, 16).alias("batch")
+        raw = spark.read.schema(INPUT_SCHEMAS["web_visits"]).parquet(*accepted).select(batch, *quality.WEB_VISIT_COLUMNS)
+        clean, quarantined = quality.validate_web_visits(raw, "batch")
         (
-            clean.withColumn("batch", F.lit(batch))
-            .repartitionByRange("visit_date", "visitor_id")
+            clean.repartitionByRange("visit_date", "visitor_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch", "visit_date")
             .parquet(f"{target}/clean")
         )
         (
-            quarantined.withColumn("batch", F.lit(batch))
-            .write.mode("overwrite")
+            quarantined.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
             .parquet(f"{target}/quarantine")
         )
-        spark.createDataFrame([(f, batch) for f in accepted], "file string, batch string").coalesce(1).write.mode(
+        spark.createDataFrame([(f,) for f in accepted], "file string").coalesce(1).write.mode(
             "append"
         ).parquet(f"{target}/ingested")
     return {"accepted": accepted, "rejected": rejected, "skipped": sorted(set(files) - set(fresh))}
@@ -152,14 +144,14 @@ def clean_visits(spark: SparkSession, target: str) -> DataFrame:
 
 def web_visits_ingest(spark: SparkSession, root: str) -> DataFrame:
     target = job_dir(spark, "web_visits_ingest", key_for(root))
-    ingest_web_visits(spark, [table_path(root, "web_visits")], target)
+    ingest_web_visits(spark, table_files(spark, root, "web_visits"), target)
     return clean_visits(spark, target)
 
 
 def _apply_batch(spark: SparkSession, base: str, batch: DataFrame, key: str, merge) -> DataFrame:
     """Merges ``batch`` into the keyed state under ``base``, rewriting only the buckets it touches."""
     published = keyed.merge_into(spark, base, batch, [key], merge)
-    return keyed.read_keyed(spark, published, batch.schema)
+    return keyed.read_keyed(spark, published, merge(None, batch).schema)
 
 
 def upsert_deals(spark: SparkSession, base: str, batch: DataFrame) -> DataFrame:

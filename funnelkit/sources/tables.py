@@ -43,15 +43,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-_FILE_SCHEMAS: dict[tuple[int, str], T.StructType] = {}
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of files rather than as one file."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
+
+
+def table_files(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The files that make up a table now."""
+    path = table_path(root, name)
+    return sorted(spark.read.parquet(path).inputFiles()) if is_folder(spark, path) else [path]
 
 
 def file_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Schema stored in the Parquet footers at ``path``, read once per session and path."""
-    key = (id(spark), path)
-    if key not in _FILE_SCHEMAS:
-        _FILE_SCHEMAS[key] = spark.read.parquet(path).schema
-    return _FILE_SCHEMAS[key]
+    """Schema stored in the Parquet footer at ``path``; read anew each time, as an export may change."""
+    return spark.read.parquet(path).schema
 
 
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:

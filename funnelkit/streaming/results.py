@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from funnelkit.sources import keyed, snapshots
+from funnelkit.sources.tables import is_folder, table_path
 
 
 def _null_safe_key(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -50,9 +51,14 @@ def read_result(spark: SparkSession, base: str, schema: T.StructType) -> DataFra
 
 def stream_table(spark: SparkSession, folder: str, schema: T.StructType, name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streams the Parquet files of ``folder`` (only ``<name>.parquet`` when a name is given)."""
+    """Streams the Parquet files of ``folder``, or those of the table ``name`` in it.
+
+    A table may be a folder of files, to which more are added, or a single file.
+    """
     reader = spark.readStream.schema(schema)
-    if name is not None:
+    if name is not None and is_folder(spark, table_path(folder, name)):
+        folder = table_path(folder, name)
+    elif name is not None:
         reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

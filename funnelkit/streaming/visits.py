@@ -11,9 +11,6 @@ from funnelkit.operators.quality import late_row
 from funnelkit.schemas import INPUT_SCHEMAS
 from funnelkit.streaming.results import read_result, run_available, stream_table
 
-# Visit-days may load this long after the visit and still count.
-VISIT_LATENESS = "60 days"
-
 VISITORS_SCHEMA = T.StructType(
     [T.StructField("visit_date", T.DateType()), T.StructField("city", T.StringType()),
      T.StructField("visitors", T.LongType())]
@@ -28,17 +25,16 @@ LATE_SCHEMA = T.StructType(
 )
 
 
-def visitor_counts(visits: DataFrame, lateness: str = VISIT_LATENESS) -> DataFrame:
+def visitor_counts(visits: DataFrame) -> DataFrame:
     """Streaming distinct visitors per (visit_date, city).
 
-    De-duplication keeps (day, city, visitor) keys in the state store until
-    the visit day falls ``lateness`` behind the newest visit seen; the count
-    that follows is updated in place for every day a new visitor reaches.
+    De-duplication keeps every (day, city, visitor) key in the state store, so
+    a visit counts however late it loads; the count that follows is updated
+    in place for every day a new visitor reaches.
     """
-    keyed = visits.select("visit_date", "city", "visitor_id", F.col("visit_date").cast("timestamp").alias("visit_ts"))
     return (
-        keyed.withWatermark("visit_ts", lateness)
-        .dropDuplicates(["visit_date", "city", "visitor_id", "visit_ts"])
+        visits.select("visit_date", "city", "visitor_id")
+        .dropDuplicates(["visit_date", "city", "visitor_id"])
         .groupBy("visit_date", "city")
         .agg(F.count(F.lit(1)).alias("visitors"))
     )
@@ -49,11 +45,10 @@ def row_counts(visits: DataFrame) -> DataFrame:
     return visits.groupBy("visit_date", "city").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def daily_visitors(spark: SparkSession, folder: str, base: str, name: str | None = "web_visits",
-                   lateness: str = VISIT_LATENESS) -> DataFrame:
+def daily_visitors(spark: SparkSession, folder: str, base: str, name: str | None = "web_visits") -> DataFrame:
     """Runs both streams over what has arrived in ``folder`` and returns visitors and rows per day and city."""
     visits = stream_table(spark, folder, INPUT_SCHEMAS["web_visits"], name)
-    run_available(visitor_counts(visits, lateness), f"{base}/visitors", ["visit_date", "city"], f"{base}/checkpoints/visitors")
+    run_available(visitor_counts(visits), f"{base}/visitors", ["visit_date", "city"], f"{base}/checkpoints/visitors")
     run_available(row_counts(visits), f"{base}/rows", ["visit_date", "city"], f"{base}/checkpoints/rows")
     v = read_result(spark, f"{base}/visitors", VISITORS_SCHEMA)
     r = read_result(spark, f"{base}/rows", ROWS_SCHEMA)
@@ -61,23 +56,21 @@ def daily_visitors(spark: SparkSession, folder: str, base: str, name: str | None
     return r.join(v, key, "left").select(r.visit_date, r.city, F.coalesce(v.visitors, F.lit(0)).alias("visitors"), r.rows)
 
 
-def lateness_counts(visits: DataFrame, delay: str = "2 days") -> DataFrame:
+def lateness_counts(visits: DataFrame) -> DataFrame:
     """Streaming rows, late rows and worst lag per UTC load day.
 
-    Rows arrive in load order, so the load time is the event time: a
-    day's state is dropped once the stream is ``delay`` past it.
+    The state is one row per load day and is kept, so load days may arrive
+    in any order.
     """
     load_date = utc_date("loaded_at")
     lag = F.datediff(load_date, F.col("visit_date"))
     return (
-        visits.withWatermark("loaded_at", delay)
-        .groupBy(F.window("loaded_at", "1 day"))
+        visits.groupBy(load_date.alias("load_date"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.coalesce(late_row(), F.lit(False))).alias("late_rows"),
             F.max(lag).cast("int").alias("max_lag_days"),
         )
-        .select(utc_date(F.col("window.start")).alias("load_date"), "rows", "late_rows", "max_lag_days")
     )
 
 

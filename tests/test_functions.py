@@ -231,3 +231,10 @@ def test_sales_enrichment_keeps_every_row_once(spark):
     assert by_city[(1, " dallas")] == ("Dallas", "Plaza, Tower", 2)
     assert by_city[(2, "Paris")] == (None, None, None)
     assert by_city[(3, None)] == (None, None, None)
+
+
+def test_percent_ties_go_to_the_even_digit(spark):
+    from funnelkit.functions.formats import percent
+
+    ratios = spark.sql("SELECT 23 / 80 AS a, 49 / 80 AS b, CAST(NULL AS double) AS c")
+    assert tuple(ratios.select(percent(F.col("a")), percent(F.col("b")), percent(F.col("c"))).first()) == ("28.8%", "61.2%", "")

@@ -158,3 +158,25 @@ def test_csv_export_keeps_empty_ratios_as_empty_text(spark, scratch_dir):
     row = read_csv_text(spark, path, formatted.schema).first()
     assert (row.month, row.marketing_spend, row.deal_revenue) == ("2024-01-01", "-$1,500", "$2,000")
     assert (row.visit_conversion, row.lead_to_oppty_conversion, row.lead_to_won_conversion) == ("", "33.3%", "0.0%")
+
+
+def test_ingest_picks_up_files_added_to_a_table(spark, scratch_dir):
+    root = tempfile.mkdtemp(dir=scratch_dir)
+    # Made-up visits, one per file.
+    visit = lambda v: [dict(visitor_id=v, visit_date=d("2024-01-02"), is_paid=1, loaded_at=ts("2024-01-03T00:00:00"))]
+    table = table_path(root, "web_visits")
+    write_batch(table, "web_visits", 0, visit("a"))
+    assert {(r.visitor_id, r.copies) for r in jobs.web_visits_ingest(spark, root).collect()} == {("a", 1)}
+    write_batch(table, "web_visits", 1, visit("b"))
+    # A stop before the log was written leaves the rows of the second file without an entry; a third file arrives.
+    target = jobs.job_dir(spark, "web_visits_ingest", jobs.key_for(root))
+    log = spark.read.parquet(f"{target}/ingested").collect()
+    jobs.web_visits_ingest(spark, root)
+    spark.createDataFrame(log).write.mode("overwrite").parquet(f"{target}/ingested")
+    write_batch(table, "web_visits", 2, visit("c"))
+    assert {(r.visitor_id, r.copies) for r in jobs.web_visits_ingest(spark, root).collect()} == {("a", 1), ("b", 1), ("c", 1)}
+
+
+def test_no_deals_give_no_current_deals(spark, scratch_dir):
+    out = jobs.upsert_deals(spark, tempfile.mkdtemp(dir=scratch_dir), frame(spark, "deals", []))
+    assert out.count() == 0 and "versions" in out.columns

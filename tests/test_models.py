@@ -81,8 +81,7 @@ def test_campaign_traffic_facts_conserve_reallocated_visits(spark):
 
     root = data_root("odd")
     realloc = session_jobs.campaign_reallocation(spark, root)
-    kept = realloc.where(F.col("continent").isin(*TRAFFIC_CONTINENTS)
-                         & ~F.coalesce(F.lower("campaign").contains("uk-"), F.lit(False)))
+    kept = realloc.where(F.col("continent").isin(*TRAFFIC_CONTINENTS))
     facts = session_jobs.campaign_traffic_facts(spark, root)
     regions = read_table(spark, root, "geo").where(F.col("city").isNotNull() & F.col("country").isNotNull()
                                                    & F.col("region").isNotNull())

@@ -107,3 +107,20 @@ def test_deal_state_newest_wins_whatever_the_order(spark, scratch_dir):
         outcomes.add((r.pipeline_stage, r.monthly_amount, r.versions))
     assert outcomes == {("Closed Won", money(300), 3)}
     assert os.path.isdir(base)
+
+
+def test_tables_stored_as_folders_give_the_same_results(spark, scratch_dir):
+    rows = _visit_rows()
+    # Made-up stragglers: one visit loads 94 days late, and an old load day arrives after newer ones.
+    rows.append(dict(rows[0], visitor_id="straggler", loaded_at=rows[0]["loaded_at"] + dt.timedelta(days=93)))
+    rows.append(dict(rows[0], visitor_id="straggler"))
+    folder, base = _fresh(scratch_dir), _fresh(scratch_dir)
+    table = os.path.join(folder, "web_visits.parquet")
+    load_days = {r["loaded_at"].astimezone(dt.timezone.utc).date() for r in rows}
+    for i in (0, 1):
+        write_batch(table, "web_visits", i, rows[i::2] if i == 0 else sorted(rows[i::2], key=lambda r: r["visitor_id"] or ""))
+        got = visits.daily_visitors(spark, folder, f"{base}/d")
+        late = visits.late_arrivals(spark, folder, f"{base}/l")
+    assert {(r.visit_date, r.city): (r.visitors, r.rows) for r in got.collect()} == _expected_visitors(rows)
+    assert {r.load_date for r in late.collect()} == load_days
+    assert sum(r.rows for r in late.collect()) == len(rows)
