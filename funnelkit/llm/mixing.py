@@ -114,8 +114,10 @@ def mix(docs: DataFrame, sources: Column, quotas: Mapping[str | None, float] | N
     sized = docs.select(*kept, word_count(F.col("text")).alias("size"), F.array_sort(F.array_distinct(F.transform(sources, lambda s: F.struct(s.isNull().alias("none"), s.alias("name"))))).alias(pattern), order.alias(place))
     sized = sized.withColumn(cell, F.pmod(F.shiftright(place, 20), F.lit(CELLS)))
     slim = sized.where("size > 0").select(pattern, cell, place, "size")
+    # A few thousand rows for each pattern; kept, as counting the words again takes longer than all else.
+    cells = sized.groupBy(pattern, cell).agg(F.sum("size").alias("words")).persist()
     totals = {tuple(s["name"] for s in r[pattern]): r["words"] for r in
-              sized.groupBy(pattern).agg(F.sum("size").alias("words")).collect()}
+              cells.groupBy(pattern).agg(F.sum("words").alias("words")).collect()}
     patterns = sorted(totals, key=lambda p: [(s is None, s or "") for s in p])
     sizes: dict[str | None, int] = {}
     for p in patterns:
@@ -131,7 +133,7 @@ def mix(docs: DataFrame, sources: Column, quotas: Mapping[str | None, float] | N
         [([(s is None, s) for s in p], t // totals[p], t % totals[p], float(sum(sizes[s] for s in p)), float(sum(wanted.get(s, 0) for s in p)))
          for p, t in zip(patterns, taken) if totals[p]] or [([], 0, 0, 0.0, 0.0)],
         f"`{pattern}` {kind}, whole long, part long, source_size double, target double")
-    cuts = _cuts(slim, flows.select(pattern, "part"), pattern, cell, place)
+    cuts = _cuts(slim, cells, flows.select(pattern, "part"), pattern, cell, place)
     # One row for each pattern, as many as the flow above has held on the driver.
     plan = flows.drop("part").join(cuts, pattern, "left")
     plan = plan.select(F.col(pattern).alias("of"), "whole", "source_size", "target", "cut_cell", "cut_place", "cut_left", "cut_size")
@@ -144,9 +146,8 @@ def mix(docs: DataFrame, sources: Column, quotas: Mapping[str | None, float] | N
                         F.coalesce(F.col("size") * F.col("whole") + extra, F.lit(0)).cast("long").alias("taken"))
 
 
-def _cuts(slim: DataFrame, parts: DataFrame, pattern: str, cell: str, place: str) -> DataFrame:
+def _cuts(slim: DataFrame, cells: DataFrame, parts: DataFrame, pattern: str, cell: str, place: str) -> DataFrame:
     """Where in each pattern's order the words of ``part`` end: the cell, the place in it, and the words left for it."""
-    cells = slim.groupBy(pattern, cell).agg(F.sum("size").alias("words"))
     order = Window.partitionBy(pattern).orderBy(cell).rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.withColumn("before", F.coalesce(F.sum("words").over(order), F.lit(0))).join(parts, pattern)
     found = cells.where("before <= part AND part < before + words").select(pattern, cell, (F.col("part") - F.col("before")).alias("part"))
