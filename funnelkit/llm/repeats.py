@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from funnelkit.llm.filters import among
 from funnelkit.llm.scratch import Scratch
-from funnelkit.llm.suffixes import LENGTH, entries, repeated_strings, unpacked
+from funnelkit.llm.suffixes import LENGTH, entries, repeated_strings, split_crowded, unpacked
 
 _LAST = (1 << 63) - 1
+CROWD = 1000  # entries of one key from which on its strings are dealt over several keys
 ENTRY = "key long, seal long, doc long, place long"
 
 
@@ -76,7 +77,7 @@ class SuffixIndex:
         self.scratch.remove(a, b)
 
 
-def _ranges(shared: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
+def _ranges(shared: DataFrame, docs: DataFrame, scratch: Scratch, crowd: int) -> DataFrame:
     """Bytes (doc, tag, lo, hi) covered by strings that start earlier, from all entries with shared suffixes."""
     firsts = scratch.write("firsts", shared.groupBy("key", "seal").agg(F.min(F.struct("doc", "place")).alias("first")))
     later = shared.join(firsts, ["key", "seal"]).where(F.struct("doc", "place") > F.col("first"))
@@ -85,27 +86,32 @@ def _ranges(shared: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
     whole = later.select("doc", tag, lo.alias("lo"), (lo + count + LENGTH - 1).alias("hi"))
 
     # Entries with one suffix but other bytes around it may share some of their strings.
-    mixed_keys = firsts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    sides = firsts.join(mixed_keys, "key", "left_semi").select("key", "first.*", F.shiftrightunsigned("seal", 48).alias("left"), F.shiftrightunsigned("seal", 32).bitwiseAND(0xFFFF).alias("right"))
+    mixed_keys = firsts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    sides = firsts.join(mixed_keys, "key").select("key", (F.col("n") >= crowd).alias("crowded"), "first.*", F.shiftrightunsigned("seal", 48).alias("left"), F.shiftrightunsigned("seal", 32).bitwiseAND(0xFFFF).alias("right"))
     alike = lambda side: F.count("*").over(Window.partitionBy("key", side)) > 1
-    partial = sides.withColumn("l", alike("left")).withColumn("r", alike("right")).where("l OR r").select("key", "doc", "place")
-    wanted = scratch.write("partial", partial.groupBy("doc", tag).agg(F.collect_list("key").alias("keys"), F.collect_list("place").alias("places")))
+    partial = sides.withColumn("l", alike("left")).withColumn("r", alike("right")).where("l OR r").select("doc", tag, F.struct("key", "place", "crowded").alias("entry"))
+    wanted = scratch.write("partial", partial.groupBy("doc", "tag").agg(F.collect_list("entry").alias("e")).select(
+        "doc", "tag", F.col("e.key").alias("keys"), F.col("e.place").alias("places"), F.col("e.crowded").alias("crowded")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, text, keys, places in zip(batch["doc"], batch["text"], batch["keys"], batch["places"]):
+            for doc, text, keys, places, crowded in zip(*(batch[c] for c in ("doc", "text", "keys", "places", "crowded"))):
                 data = text.encode("utf-8", "surrogatepass")
                 start, n = unpacked(np.asarray(places, np.int64))
-                yield pd.DataFrame({"key": keys, "doc": doc, "place": places,
-                                    "bytes": [data[a : a + m + LENGTH - 1] for a, m in zip(start.tolist(), n.tolist())]})
+                found = pd.DataFrame({"key": keys, "doc": doc, "place": places,
+                                      "bytes": [data[a : a + m + LENGTH - 1] for a, m in zip(start.tolist(), n.tolist())]})
+                crowded = np.asarray(crowded, bool)
+                yield found[~crowded]
+                for at in range(0, int(crowded.sum()), 10_000):
+                    yield split_crowded(found[crowded][at : at + 10_000])
 
     near = docs.where(among(wanted.select(F.col("doc").alias("key")))("doc")).dropDuplicates(["doc", "tag"])
-    cuts = near.join(wanted, ["doc", "tag"]).select("doc", "text", "keys", "places").mapInPandas(cut, "key long, doc long, place long, bytes binary")
+    cuts = near.join(wanted, ["doc", "tag"]).select("doc", "text", "keys", "places", "crowded").mapInPandas(cut, "key long, doc long, place long, bytes binary")
     in_order = cuts.repartition("key").sortWithinPartitions("key", "doc", "place")
     return whole.unionByName(in_order.mapInPandas(repeated_strings, "doc long, tag long, lo long, hi long"))
 
 
-def remove_repeats(docs: DataFrame, batches: int = 3, slices: int | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, batches: int = 3, slices: int | None = None, crowd: int = CROWD) -> DataFrame:
     """Removes every byte that a string of 100 bytes covers which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or before in the same one. Strings are judged on the given texts,
@@ -127,7 +133,7 @@ def remove_repeats(docs: DataFrame, batches: int = 3, slices: int | None = None)
         inside = F.col("doc") >= lo
         part = index.add(rows.where(inside if hi is None else inside & (F.col("doc") < hi)), size)
         shared = part if shared is None else shared.unionByName(part)
-    found = scratch.write("ranges", _ranges(shared.distinct(), rows, scratch))
+    found = scratch.write("ranges", _ranges(shared.distinct(), rows, scratch, crowd))
     by_doc = found.groupBy("doc", "tag").agg(F.collect_list("lo").alias("lo"), F.collect_list("hi").alias("hi"))
 
     @F.pandas_udf("kept binary, starts array<long>, ends array<long>")

@@ -18,6 +18,7 @@ LENGTH = 100  # bytes of a string that counts as repeated
 SEED = 32  # bytes that choose and order suffixes
 RIGHT = (LENGTH + SEED) // 2  # a string around a suffix's start holds this many bytes from there on,
 LEFT = LENGTH - RIGHT  # or this many before it
+BLOCK = 8  # neighbouring strings of an entry that stay together when a crowded key is split
 SEGMENT = 1 << 20  # bytes worked on at once; longer texts are cut with an overlap
 _TABLE = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -103,6 +104,40 @@ def entries(doc: np.ndarray, tag: np.ndarray, texts: list[bytes]) -> Iterator[pd
         })
 
 
+def split_crowded(rows: pd.DataFrame) -> pd.DataFrame:
+    """Splits entries (key, doc, place, bytes) of a crowded key into blocks of strings, each with a key of its own.
+
+    The distance from a string's start to its sampled suffix depends on the string alone, so equal strings fall into
+    blocks of the same distances. The bytes that all strings of a block hold make its new key: a passage that very many
+    documents share is dealt over many keys, and the strings of one differ in their last few bytes only.
+    """
+    if not len(rows):
+        return rows
+    key, place = rows["key"].to_numpy(np.int64), rows["place"].to_numpy(np.int64)
+    start, count = unpacked(place)
+    data = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
+    sums, factors = _sums(data)
+    begins = np.cumsum(count + LENGTH - 1) - (count + LENGTH - 1)
+    seeds = begins[:, None] + np.arange(LENGTH - SEED + 1)
+    sampled = _hashes(sums, factors, seeds, seeds + SEED) >> np.uint64(32) == (key.view(np.uint64) & np.uint64(0xFFFFFFFF))[:, None]
+    suffix = sampled.argmax(axis=1)
+    row = np.repeat(np.arange(len(rows)), count)
+    shift = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    block = (suffix[row] - shift) // BLOCK
+    first = np.flatnonzero(np.append(True, (np.diff(row) > 0) | (np.diff(block) != 0)))
+    row, shift, block, held = row[first], shift[first], block[first], np.diff(np.append(first, len(row)))
+    nearest, farthest = block * BLOCK, np.minimum(block * BLOCK + BLOCK - 1, LENGTH - SEED)
+    at = begins[row] + suffix[row]
+    core = _hashes(sums, factors, at - nearest, at + LENGTH - farthest)
+    whole, lo = data.tobytes(), begins[row] + shift
+    return pd.DataFrame({
+        "key": mixed(core + block.astype(np.uint64)).view(np.int64),
+        "doc": rows["doc"].to_numpy(np.int64)[row],
+        "place": packed(start[row] + shift, place[row] >> 12, held),
+        "bytes": [whole[a : a + n + LENGTH - 1] for a, n in zip(lo.tolist(), held.tolist())],
+    })
+
+
 def repeated_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Ranges (doc, tag, lo, hi) of the bytes covered by strings that an earlier entry of the same key holds.
 
