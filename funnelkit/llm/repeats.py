@@ -68,10 +68,10 @@ class SuffixIndex:
     def _merge(self) -> None:
         """Merges the last two arrays. Of equal entries only the first stays: what matches it matches the others."""
         (size, a, left), (_, b, right) = self.levels[-2:]
-        first = lambda array, side: array.groupBy("key", "seal").agg(F.min(F.struct("doc", "place")).alias(side))
-        both = first(left, "a").join(first(right, "b"), ["key", "seal"], "full_outer")
         name = f"{a}_{b}"
-        merged = both.select("key", "seal", F.least("a", "b").alias("first")).select("key", "seal", "first.*")
+        # Dealt by key before the grouping, which then keeps every row in its slice: one file for each slice.
+        both = left.unionByName(right).repartition(self.slices, "key")
+        merged = both.groupBy("key", "seal").agg(F.min(F.struct("doc", "place")).alias("first")).select("key", "seal", "first.*")
         merged = self.scratch.write_sliced(name, merged, "key", self.slices, dealt=True)
         self.levels[-2:] = [(2 * size, name, merged)]
         self.scratch.remove(a, b)

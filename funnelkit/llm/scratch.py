@@ -28,7 +28,7 @@ class Scratch:
     def write_sliced(self, name: str, df: DataFrame, key: str, slices: int, dealt: bool = False) -> DataFrame:
         """Stores ``df`` sorted in slices by ``key``; tables of as many slices join on it without a shuffle.
 
-        ``dealt`` says that ``df`` comes from such a join, so its rows are in their slices already.
+        ``dealt`` says that ``df`` is partitioned into as many slices by ``key`` alone already.
         """
         path = f"{self.root}/{name}"
         table = f"{self.root.rsplit('/', 1)[1]}_{name}"
