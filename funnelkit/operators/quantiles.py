@@ -1,11 +1,11 @@
 """Exact quantiles per group without holding a group in one task.
 
-Values are first reduced to (group, value, count). The reduced rows are
-range-partitioned on (group, value), so a group with many distinct values
-spans many partitions; each slice computes running counts locally, slice
-totals give each slice its offset within the group, and every target rank
-is then found by a join against the small table of wanted ranks. Memory per
-task is bounded by a range slice, never by a group.
+Values are first reduced to (group, value, count). Each value then falls into
+a slice that depends on the value alone, so every part of the plan agrees on
+it, also when a part is computed again. Running counts within a slice and the
+totals of the slices below give each value its ranks, and every target rank is
+found by a join against the small table of wanted ranks. A group with many
+distinct values spans many slices; sorting within one may spill.
 """
 
 from __future__ import annotations
@@ -16,6 +16,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Slices per factor of e between values: values of one slice differ by about 0.1%.
+SLICES = 1000
+
+
+def value_slice(value: Column, slices: int) -> Column:
+    """Slice of a number, in the order of the numbers; null comes first, infinity and NaN last."""
+    number = value.cast("double")
+    place = F.floor(F.signum(number) * F.log1p(F.abs(number)) * slices)
+    last = F.isnan(number) | (number == float("inf"))
+    return F.when(number.isNull(), -(1 << 63)).when(last, (1 << 63) - 1).otherwise(place)
+
 
 def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
@@ -27,7 +38,7 @@ def exact_quantiles(
     value: str,
     count: str,
     probs: Sequence[float],
-    slices: int | None = None,
+    slices: int = SLICES,
 ) -> DataFrame:
     """Quantiles with linear interpolation at position p(n-1) of each group's sorted values.
 
@@ -35,9 +46,7 @@ def exact_quantiles(
     ``count``. Returns group, n and one column ``q<i>`` per probability.
     A null group is a group of its own.
     """
-    spark = counted.sparkSession
-    parts = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counted.repartitionByRange(parts, F.col(group), F.col(value)).withColumn("slice", F.spark_partition_id())
+    ranged = counted.withColumn("slice", value_slice(F.col(value), slices))
     in_slice = Window.partitionBy("slice", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("upto", F.sum(count).over(in_slice))
 

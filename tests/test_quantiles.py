@@ -36,3 +36,16 @@ def test_matches_sorting_each_group(spark, slices):
         assert got[g].n == len(values)
         for i, p in enumerate(probs):
             assert got[g][f"q{i}"] == pytest.approx(_brute(values, p))
+
+
+def test_does_not_depend_on_shared_stages(spark):
+    """Many distinct values, with every branch of the plan computed on its own."""
+    df = spark.range(200_000).select((F.col("id") % 2).alias("g"), F.exp(F.col("id") / 20_000).alias("v"))
+    want = {r.g: r.q for r in df.groupBy("g").agg(F.percentile("v", F.array(F.lit(0.25), F.lit(0.9))).alias("q")).collect()}
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = exact_quantiles(df.withColumn("c", F.lit(1)), "g", "v", "c", (0.25, 0.9)).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert {r.g: [r.q0, r.q1] for r in got} == {g: pytest.approx(q) for g, q in want.items()}
