@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: "=" only pads an encoded string at its end, so in NAME=value the value is a candidate by itself.
+CANDIDATE = r"[A-Za-z0-9+/_-]{20,}=*"
 KINDS = ["assign", "access", "hex", "random"]
 
 #: Encodings by what all their strings match; the first that fits is inferred.
