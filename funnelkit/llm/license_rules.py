@@ -79,20 +79,27 @@ FULL_TEXTS: list[tuple[str, str]] = [
     ("copyright", "copyright (?:c |by )?(?:19|20)\\d\\d"),
 ]
 
+_GRANTED = ["licensed", "licenced", "released", "distributed", "published", "available", "provided", "covered", "offered"]
+_BY = ["under", "by", "with"]
+
 #: Form: (confidence, regular expression around a license's name).
 FORMS: dict[str, tuple[float, str]] = {
     "identifier": (1.0, "spdx license identifier {name}"),
-    "grant": (0.95, "(?:licen[sc]ed|released|distributed|published|available|provided|covered|offered) "
-                    "(?:under|by|with) (?:the |an? )?(?:terms of )?(?:the )?{name}(?: licen[sc]e)?"
+    "grant": (0.95, f"(?:{'|'.join(_GRANTED)}) (?:{'|'.join(_BY)}) "
+                    "(?:the |an? )?(?:terms of )?(?:the )?{name}(?: licen[sc]e)?"
                     "(?: (?:version |v)?\\d+(?: \\d)?)?"),
     "subject": (0.9, "(?:subject to|governed by|dual licensed with|see) (?:the )?(?:terms of )?(?:the )?{name}"
                      "(?: licen[sc]e)"),
     "title": (0.7, "{name} licen[sc]e"),
 }
 
-#: A text without any of these can hold no statement, so no rule is tried on it.
-GATES: list[bytes] = [b" licen", b"copyright", b" spdx ", b"permission", b"redistribut", b"public domain",
-                      b"reproduc", b" under the ", b" copied"]
+#: Every text in which a form matches holds one of these.
+CUES: dict[str, tuple[bytes, ...]] = {
+    "identifier": (b" spdx license identifier ",),
+    "grant": tuple(f" {granted} {by} ".encode() for granted in _GRANTED for by in _BY),
+    "subject": (b" licen",),
+    "title": (b" licen",),
+}
 
 
 @dataclass(frozen=True)
@@ -100,7 +107,8 @@ class Rule:
     priority: int
     label: str
     confidence: float
-    keyword: bytes  # the rule is tried only on texts that hold it
+    cues: tuple[bytes, ...]  # the rule is tried only on texts that hold one of these
+    keyword: bytes  # and this
     pattern: re.Pattern[bytes]
 
 
@@ -117,7 +125,7 @@ def build_rules() -> list[Rule]:
         for label, names in LICENSES.items():
             for name in names:
                 text = around.format(name=f"(?:{name})")
-                found.append((10 * order, -len(name), label, confidence, _keyword(name), text))
-    found += [(15, 0, label, 0.9, _keyword(text), f"(?:{text})") for label, text in FULL_TEXTS]
-    return [Rule(p, label, c, key, re.compile(f"(?<= ){text}(?= )".encode()))
-            for p, _, label, c, key, text in sorted(found)]
+                found.append((10 * order, -len(name), label, confidence, CUES[form], _keyword(name), text))
+    found += [(15, 0, label, 0.9, (b"",), _keyword(text), f"(?:{text})") for label, text in FULL_TEXTS]
+    return [Rule(p, label, c, cues, key, re.compile(f"(?<= ){text}(?= )".encode()))
+            for p, _, label, c, cues, key, text in sorted(found)]

@@ -8,7 +8,7 @@ from bisect import bisect_left, insort
 import numpy as np
 from pyspark.sql import DataFrame
 
-from funnelkit.llm.license_rules import GATES, Rule, build_rules
+from funnelkit.llm.license_rules import Rule, build_rules
 from funnelkit.llm.texts import per_text
 
 #: Phrases whose every place is counted, whatever the rules say: label and words.
@@ -29,9 +29,14 @@ SCHEMA = (
 
 def detect(text: bytes, rules: list[Rule]) -> list[tuple[int, int, str, float]]:
     """Matches (start, end, label, confidence) that no match of an earlier rule, or an equal longer one, contains."""
+    cues: dict[tuple[bytes, ...], bool] = {}
     keys: dict[bytes, bool] = {}
     found = []
     for order, rule in enumerate(rules):
+        if rule.cues not in cues:
+            cues[rule.cues] = any(cue in text for cue in rule.cues)
+        if not cues[rule.cues]:
+            continue
         if rule.keyword not in keys:
             keys[rule.keyword] = rule.keyword in text
         if keys[rule.keyword]:
@@ -53,7 +58,7 @@ def scan(text: str | None) -> tuple:
     words = (text or "").encode("utf-8", "surrogatepass").translate(_WORDS).split()
     flat = b" " + b" ".join(words) + b" "
     places = [(m.start(), label) for label, plain, pattern in _PHRASES if plain in flat for m in pattern.finditer(flat)]
-    found = detect(flat, _RULES) if any(g in flat for g in GATES) else []
+    found = detect(flat, _RULES)
     blanks = np.cumsum(np.frombuffer(flat, np.uint8) == 32) if places or found else []
     at = lambda byte: int(blanks[byte - 1]) - 1
     base = sorted({label for _, label in places})
