@@ -116,7 +116,8 @@ class Benchmark:
             covered = np.zeros(len(words), bool)
             for shift in range(SHORTEST):
                 covered[np.array(at) + shift] = True
-            if len(np.unique(words[covered])) < COVERAGE * len(np.unique(item)):
+            # Tiles hold no other words, so they cover no more of the item than this.
+            if np.isin(item, words[covered]).mean() < COVERAGE:
                 continue
             ends = covered & ~np.append(covered[1:], False)
             shown = np.where(covered, words, -1)[covered | np.append(False, ends[:-1])]
