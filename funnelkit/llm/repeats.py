@@ -21,7 +21,8 @@ from funnelkit.llm.suffixes import LENGTH, entries, repeated_strings, split_crow
 
 _LAST = (1 << 63) - 1
 CROWD = 1000  # entries of one key from which on its strings are dealt over several keys
-ENTRY = "key long, seal long, doc long, place long"
+ENTRY = "key long, sides int, whole long, doc long, place long"
+SAME = ["key", "sides", "whole"]  # entries that agree in these hold the same strings
 
 
 def order_of(doc_id: Column) -> Column:
@@ -71,7 +72,7 @@ class SuffixIndex:
         name = f"{a}_{b}"
         # Dealt by key before the grouping, which then keeps every row in its slice: one file for each slice.
         both = left.unionByName(right).repartition(self.slices, "key")
-        merged = both.groupBy("key", "seal").agg(F.min(F.struct("doc", "place")).alias("first")).select("key", "seal", "first.*")
+        merged = both.groupBy(*SAME).agg(F.min(F.struct("doc", "place")).alias("first")).select(*SAME, "first.*")
         merged = self.scratch.write_sliced(name, merged, "key", self.slices, dealt=True)
         self.levels[-2:] = [(2 * size, name, merged)]
         self.scratch.remove(a, b)
@@ -79,15 +80,15 @@ class SuffixIndex:
 
 def _ranges(shared: DataFrame, docs: DataFrame, scratch: Scratch, crowd: int) -> DataFrame:
     """Bytes (doc, tag, lo, hi) covered by strings that start earlier, from all entries with shared suffixes."""
-    firsts = scratch.write("firsts", shared.groupBy("key", "seal").agg(F.min(F.struct("doc", "place")).alias("first")))
-    later = shared.join(firsts, ["key", "seal"]).where(F.struct("doc", "place") > F.col("first"))
+    firsts = scratch.write("firsts", shared.groupBy(*SAME).agg(F.min(F.struct("doc", "place")).alias("first")))
+    later = shared.join(firsts, SAME).where(F.struct("doc", "place") > F.col("first"))
     lo, count = F.expr("shiftright(place, 27)"), F.expr("place & 4095")
     tag = F.expr("shiftright(place, 12) & 32767").alias("tag")
     whole = later.select("doc", tag, lo.alias("lo"), (lo + count + LENGTH - 1).alias("hi"))
 
     # Entries with one suffix but other bytes around it may share some of their strings.
     mixed_keys = firsts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    sides = firsts.join(mixed_keys, "key").select("key", (F.col("n") >= crowd).alias("crowded"), "first.*", F.shiftrightunsigned("seal", 48).alias("left"), F.shiftrightunsigned("seal", 32).bitwiseAND(0xFFFF).alias("right"))
+    sides = firsts.join(mixed_keys, "key").select("key", (F.col("n") >= crowd).alias("crowded"), "first.*", F.shiftrightunsigned("sides", 16).alias("left"), F.col("sides").bitwiseAND(0xFFFF).alias("right"))
     alike = lambda side: F.count("*").over(Window.partitionBy("key", side)) > 1
     partial = sides.withColumn("l", alike("left")).withColumn("r", alike("right")).where("l OR r").select("doc", tag, F.struct("key", "place", "crowded").alias("entry"))
     wanted = scratch.write("partial", partial.groupBy("doc", "tag").agg(F.collect_list("entry").alias("e")).select(

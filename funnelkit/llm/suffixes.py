@@ -60,10 +60,11 @@ def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
 
 
 def entries(doc: np.ndarray, tag: np.ndarray, texts: list[bytes]) -> Iterator[pd.DataFrame]:
-    """Suffix array entries, unsorted: key (the suffix's first four bytes, then a hash of the next), seal, doc, place.
+    """Suffix array entries, unsorted: key (the suffix's first four bytes, then a hash of the next), sides, whole,
+    doc, place.
 
-    ``seal`` tells apart entries of one key: 16 bits each for the bytes left and right of the suffix's start, and 32 for
-    all bytes that the entry's strings cover. An equal string in another entry reaches LEFT bytes back or RIGHT bytes
+    ``whole`` is a 64-bit hash of all bytes that the entry's strings cover; entries of one key that share it count as
+    equal. ``sides`` has 16 bits each for the bytes left and right of the suffix's start. An equal string in another entry reaches LEFT bytes back or RIGHT bytes
     on, so entries without an equal side share none.
     """
     for data, owner, offset, ends in segments(texts):
@@ -94,11 +95,12 @@ def entries(doc: np.ndarray, tag: np.ndarray, texts: list[bytes]) -> Iterator[pd
         low, high = begins[piece[first]], ends[piece[first]]
         left = _hashes(sums, factors, np.maximum(suffix - LEFT, low), suffix + SEED) >> np.uint64(48)
         right = _hashes(sums, factors, suffix, np.minimum(suffix + RIGHT, high)) >> np.uint64(48)
-        whole = _hashes(sums, factors, start, start + count + LENGTH - 1) >> np.uint64(32)
+        whole = _hashes(sums, factors, start, start + count + LENGTH - 1)
         own = owner[piece[first]]
         yield pd.DataFrame({
             "key": (lead << np.uint64(32) | smallest[first] >> np.uint64(32)).view(np.int64),
-            "seal": (left << np.uint64(48) | right << np.uint64(32) | whole).view(np.int64),
+            "sides": (left << np.uint64(16) | right).astype(np.uint32).view(np.int32),
+            "whole": whole.view(np.int64),
             "doc": doc[own],
             "place": packed(start - begins[piece[first]] + offset[piece[first]], tag[own], count),
         })
