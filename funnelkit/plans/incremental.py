@@ -2,7 +2,8 @@
 
 Web visits, deal versions and contact syncs arrive as files over time; the
 other inputs are whole loads. Each refresh processes only files not seen
-before and restates just what they change:
+before and restates just what they change; a changed whole load also
+starts a refresh:
 
 - web traffic is restated for the visit months that gained rows, plus
   every month holding rows of a visitor whose first visit moved earlier
@@ -17,7 +18,7 @@ before and restates just what they change:
   spend from its whole load.
 
 State - visitor first dates, deal and contact state, the processed-file
-list - is published in the same snapshot as the fact, so a run that stops
+list, fingerprints of the whole loads - is published in the same snapshot as the fact, so a run that stops
 early leaves the previous consistent set current and a restart repeats the
 work. Visitor-day keys are stored per batch (the batch id derives from the
 file names), so rewriting a batch after a stop adds nothing twice.
@@ -42,11 +43,12 @@ from funnelkit.operators.deals import DEAL_COLUMNS
 from funnelkit.schemas import FACT_COLUMNS, FACT_SCHEMA, INPUT_SCHEMAS
 from funnelkit.sources import snapshots
 from funnelkit.sources.keyed import bucket_of
-from funnelkit.sources.tables import check_schema, file_schema, read_table, table_path
+from funnelkit.sources.tables import check_schema, file_schema, read_table, table_files
 from funnelkit.sources.workspace import job_dir, key_for
 
 ARRIVING = ("web_visits", "deals", "contacts")
 PROCESSED_SCHEMA = T.StructType([T.StructField("table", T.StringType()), T.StructField("path", T.StringType())])
+FINGERPRINT_SCHEMA = T.StructType([T.StructField("table", T.StringType()), T.StructField("fingerprint", T.LongType())])
 COHORT_SCHEMA = T.StructType([T.StructField("visitor_id", T.StringType()), T.StructField("cohort_date", T.DateType())])
 
 
@@ -87,15 +89,19 @@ def refresh_fact(
     ``arrivals`` maps web_visits, deals and contacts to file paths (in any
     order); ``loads`` holds the whole-load tables geo, spend, meetings,
     engagement_contacts and engagements. Returns the snapshot current
-    after the run (the previous one when nothing new arrived).
+    after the run (the previous one when nothing new arrived and no whole
+    load changed).
     """
     previous = snapshots.current(spark, base)
     processed = _table(spark, previous, "processed", PROCESSED_SCHEMA)
     seen = {(r.table, r.path) for r in processed.collect()}  # one row per input file
     fresh = {t: sorted(p for p in arrivals.get(t, []) if (t, p) not in seen) for t in ARRIVING}
-    if previous is not None and not any(fresh.values()):
+    fingerprints = {t: _fingerprint(loads[t]) for t in WHOLE_LOADS}
+    old_prints = {r.table: r.fingerprint for r in _table(spark, previous, "fingerprints", FINGERPRINT_SCHEMA).collect()}
+    if previous is not None and not any(fresh.values()) and fingerprints == old_prints:
         return previous
     geo = loads["geo"]
+    geo_changed = previous is not None and old_prints.get("geo") != fingerprints["geo"]
 
     # Web visits: store this batch's visitor-day keys, move first dates, find months to restate.
     cohorts_old = _table(spark, previous, "cohorts", COHORT_SCHEMA)
@@ -123,9 +129,7 @@ def refresh_fact(
         cohorts, restate = cohorts_old, []
 
     # A changed location hierarchy moves every traffic row: restate all stored months.
-    fingerprint = _fingerprint(geo)
-    old_print = _table(spark, previous, "geo_fingerprint")
-    if previous is not None and (old_print is None or old_print.first()[0] != fingerprint):
+    if geo_changed:
         stored_months = spark.read.parquet(keys_path).select("visit_month").distinct().collect()
         restate = sorted(set(restate) | {r.visit_month for r in stored_months})
 
@@ -145,7 +149,6 @@ def refresh_fact(
     # Deals and contacts: state kept in hash-bucket slices. Only the buckets a batch touches are merged
     # again, and only their deal-derived and lead rows restated; a changed location hierarchy restates
     # every lead. Tours read the whole contact state (meetings are whole loads).
-    geo_changed = previous is not None and (old_print is None or old_print.first()[0] != fingerprint)
     deals_in = _read_files(spark, "deals", fresh["deals"]) if fresh["deals"] else None
     deal_state, deal_facts, _ = _bucketed_update(
         spark, previous, "deal_state", "deal_facts", "deal_id", deals_in,
@@ -165,7 +168,7 @@ def refresh_fact(
 
     done = spark.createDataFrame([(t, p) for t in ARRIVING for p in fresh[t]], PROCESSED_SCHEMA)
     tables = {
-        "geo_fingerprint": (spark.createDataFrame([(fingerprint,)], "fingerprint long"), ()),
+        "fingerprints": (spark.createDataFrame(list(fingerprints.items()), FINGERPRINT_SCHEMA), ()),
         "other": (other, ("measure",)),
         "cohorts": (cohorts, ()),
         "processed": (processed.unionByName(done), ()),
@@ -236,10 +239,10 @@ def _bucketed_update(spark, previous, state_name, facts_name, key, batch, empty,
     return (merged, "bucket", carried_state), (facts, "bucket", carried_facts), whole.drop("bucket")
 
 
-def _fingerprint(geo: DataFrame) -> int:
-    """Order-independent hash of the location hierarchy's rows."""
-    cols = [F.coalesce(F.col(c), F.lit("\u0000")) for c in geo.columns]
-    value = geo.agg(F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).cast("string")).first()[0]
+def _fingerprint(load: DataFrame) -> int:
+    """Order-independent hash of a table's rows."""
+    cols = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in load.columns]
+    value = load.agg(F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).cast("string")).first()[0]
     return int(value or 0) % (1 << 62)
 
 
@@ -248,7 +251,7 @@ WHOLE_LOADS = ("geo", "spend", "meetings", "engagement_contacts", "engagements")
 
 def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refreshes the incremental fact from the tables under ``root`` and returns the published fact."""
-    arrivals = {t: [table_path(root, t)] for t in ARRIVING}
+    arrivals = {t: table_files(spark, root, t) for t in ARRIVING}
     loads = {t: read_table(spark, root, t) for t in WHOLE_LOADS}
     published = refresh_fact(spark, job_dir(spark, "incremental_fact", key_for(root)), arrivals, loads)
     return published_fact(spark, published)

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from funnelkit.operators.facts import funnel_facts
-from funnelkit.plans.incremental import WHOLE_LOADS, published_fact, refresh_fact
+from funnelkit.plans.incremental import ARRIVING, WHOLE_LOADS, incremental_fact_refresh, published_fact, refresh_fact
 from funnelkit.sources.tables import FunnelInputs
 
 
@@ -68,3 +68,29 @@ def test_unchanged_traffic_months_are_carried_by_reference(spark, scratch_dir):
     assert rewritten and all(first.run_id in f for f in kept)
     everything = inputs.replace(web_visits=spark.read.parquet(*visits), deals=spark.read.parquet(*deals))
     assert _rows(published_fact(spark, more_visits)) == _rows(funnel_facts(everything))
+
+
+def test_later_part_files_and_changed_whole_loads_are_read(spark, scratch_dir):
+    inputs = FunnelInputs.load(spark, data_root("sf0.001"))
+    root = tempfile.mkdtemp(dir=scratch_dir)
+    halves = {t: getattr(inputs, t).randomSplit([0.5, 0.5], seed=1) for t in ARRIVING}
+
+    def append(name, rows):
+        rows.write.mode("append").parquet(f"{root}/{name}.parquet")
+
+    def check():
+        now = inputs.replace(**{t: spark.read.parquet(f"{root}/{t}.parquet") for t in (*ARRIVING, *WHOLE_LOADS)})
+        want = _rows(funnel_facts(now))
+        assert _rows(incremental_fact_refresh(spark, root)) == want
+        return want
+
+    for t in WHOLE_LOADS:
+        append(t, getattr(inputs, t))
+    for t in ARRIVING:
+        append(t, halves[t][0])
+    first = check()
+    for t in ARRIVING:
+        append(t, halves[t][1])
+    second = check()
+    append("spend", inputs.spend.limit(20))
+    assert len({frozenset(rows.items()) for rows in (first, second, check())}) == 3
