@@ -61,8 +61,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Eight shards of equally many documents."""
-    return shard(read(spark, root, "documents"), 8)
+    """Eight shards of equally many documents: where each goes, its text's UTF-8 length plus 1, and its checksum."""
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size")
+    docs = read(spark, root, "documents").select("doc_id", "text", size, F.crc32("text").alias("text_crc32"))
+    return shard(docs, 8).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                                 F.lit(None).cast("int").alias("grown_shard"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

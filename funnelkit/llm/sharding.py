@@ -13,6 +13,8 @@ from bisect import bisect_left
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelkit.llm.texts import unused_name
+
 VIRTUAL_NODES = 64
 CELL_BITS = 12  # the ring is cut into 4096 cells whose keys are counted
 _CELLS = 1 << CELL_BITS
@@ -48,23 +50,25 @@ def assign(counts: dict[int, int], shards: int, virtual_nodes: int = VIRTUAL_NOD
 
 
 def shard(docs: DataFrame, shards: int = 8, virtual_nodes: int = VIRTUAL_NODES) -> DataFrame:
-    """Shard and slot of every row: doc_id, size, text_crc32, law, shard, slot, grown_shard.
+    """The rows with all their columns, and the shard and slot of each.
 
-    Shards hold equal numbers of rows, give or take one (law ``rows``), with slots from 0 without gaps. ``size`` is the
-    text's UTF-8 length plus 1, so 1 for a null text, whose checksum is null. A key is the id and the checksum of the
-    text, so rows that repeat an id spread over the ring. The driver sees the counts of 4096 cells, never keys.
+    Shards hold equal numbers of rows, give or take one, with slots from 0 without gaps. A key is the id and the
+    checksum of the text, so rows that repeat an id spread over the ring. The driver sees the counts of 4096 cells,
+    never keys. If ``docs`` has a column shard or slot already, the new one's name ends in an underscore.
     """
-    rows = docs.select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"), F.crc32("text").alias("text_crc32"))
-    key = F.xxhash64("doc_id", "text_crc32")
-    rows = rows.withColumn("key", key).withColumn("cell", F.shiftrightunsigned("key", 64 - CELL_BITS).cast("int"))
-    counts = {r["cell"]: r["n"] for r in rows.groupBy("cell").agg(F.count("*").alias("n")).collect()}
+    at, rank, run = (unused_name(docs, name) for name in ("at", "rank", "run"))
+    crc = F.crc32("text")
+    key = F.xxhash64("doc_id", crc)
+    cell = F.shiftrightunsigned(key, 64 - CELL_BITS).cast("int")
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    rows = docs.withColumn(at, F.struct(cell.alias("cell"), key.alias("key"), "doc_id", crc.alias("crc"), size.alias("size")))
+    counts = {r["cell"]: r["n"] for r in rows.groupBy(F.col(f"{at}.cell").alias("cell")).agg(F.count("*").alias("n")).collect()}
     runs = docs.sparkSession.createDataFrame(
-        assign(counts, shards, virtual_nodes), "cell int, first long, end long, shard int, slot long")
-    # Rows that tie in all of these are equal, so their order does not show.
-    rank = F.row_number().over(Window.partitionBy("cell").orderBy("key", "doc_id", "text_crc32", "size")) - 1
-    ranked = rows.withColumn("rank", rank)
+        assign(counts, shards, virtual_nodes), "cell int, first long, end long, shard int, slot long").select(F.struct("*").alias(run))
+    # Rows that tie have the same id and text; any of them may come first.
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(f"{at}.cell").orderBy(at)) - 1)
     # At most one run for each cell and virtual node.
-    placed = ranked.join(F.broadcast(runs), (ranked["cell"] == runs["cell"]) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end")))
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
-                         (F.col("slot") + F.col("rank") - F.col("first")).alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+    inside = (F.col(rank) >= F.col(f"{run}.first")) & (F.col(rank) < F.col(f"{run}.end"))
+    placed = ranked.join(F.broadcast(runs), (F.col(f"{at}.cell") == F.col(f"{run}.cell")) & inside)
+    slot = F.col(f"{run}.slot") + F.col(rank) - F.col(f"{run}.first")
+    return placed.withColumns({unused_name(docs, "shard"): F.col(f"{run}.shard"), unused_name(docs, "slot"): slot}).drop(at, rank, run)
