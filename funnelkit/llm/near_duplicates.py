@@ -1,4 +1,4 @@
-"""Near-duplicate documents by a grouped prefix join on word n-grams.
+"""Near-duplicate documents by a prefix join on word n-grams, through representatives.
 
 Two documents link if the Jaccard similarity of their shingle sets reaches a threshold. Order all shingles from rare to
 frequent: sets that similar then share one of the first few, their prefix. Documents with equal sets fall together
