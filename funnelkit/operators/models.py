@@ -164,9 +164,9 @@ def weekly_history(contacts: DataFrame, spend: DataFrame, geo: DataFrame, config
     )
 
 
-def _fit_city(horizon: int, window: int):
+def _fit_city(horizon: int, half_life: float):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("week").tail(window)
+        pdf = pdf.sort_values("week")
         city = pdf["city"].iloc[0]
         n = len(pdf)
         t = np.arange(n, dtype=float)
@@ -175,9 +175,12 @@ def _fit_city(horizon: int, window: int):
         assumed = float(s[-4:].mean()) if n else 0.0
         if n >= 4:
             x = np.column_stack([np.ones(n), t, s])
-            coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+            weight = 0.5 ** ((n - 1 - t) / half_life)
+            root = np.sqrt(weight)
+            coef, *_ = np.linalg.lstsq(x * root[:, None], y * root, rcond=None)
             resid = y - x @ coef
-            sigma = float(np.sqrt((resid**2).sum() / max(n - 3, 1)))
+            effective = weight.sum() ** 2 / (weight**2).sum()  # so many equally weighted weeks say as much
+            sigma = float(np.sqrt((weight * resid**2).sum() / weight.sum() * effective / max(effective - 3, 1)))
         else:
             coef = np.array([y.mean() if n else 0.0, 0.0, 0.0])
             sigma = float(y.std()) if n else 0.0
@@ -193,14 +196,15 @@ def _fit_city(horizon: int, window: int):
     return fit
 
 
-def weekly_leads_forecast(history: DataFrame, horizon: int = 8, window: int = 52) -> DataFrame:
+def weekly_leads_forecast(history: DataFrame, horizon: int = 8, half_life: float = 26) -> DataFrame:
     """Leads per city for the ``horizon`` weeks after each city's last week.
 
     Per city, leads are regressed on a linear trend and the week's spend
-    over the last ``window`` weeks; future spend is assumed at the trailing
+    over its whole history, where a week counts half as much as one
+    ``half_life`` weeks later; future spend is assumed at the trailing
     four-week mean. ``lower``/``upper`` are a 95% band from the residuals.
     """
-    return history.groupBy("city").applyInPandas(_fit_city(horizon, window), FORECAST_SCHEMA)
+    return history.groupBy("city").applyInPandas(_fit_city(horizon, half_life), FORECAST_SCHEMA)
 
 
 def backtest_weeks(history: DataFrame, holdout: int) -> tuple[DataFrame, DataFrame]:

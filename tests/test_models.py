@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from conftest import data_root
@@ -30,6 +31,16 @@ def test_propensity_is_calibrated_on_held_out_contacts(spark):
     assert scored.count() == contacts.count()
 
 
+def test_forecast_uses_the_whole_history(spark):
+    start = dt.date(2020, 1, 6)
+    rows = [(city, start + dt.timedelta(weeks=k), float(early if k < 60 else 10 + k % 3), float(k % 5))
+            for city, early in (("low", 2), ("high", 30)) for k in range(120)]
+    history = spark.createDataFrame(rows, "city string, week date, leads double, spend double")
+    got = {r["city"]: r for r in models.weekly_leads_forecast(history, horizon=1).collect()}
+    assert {r["history_weeks"] for r in got.values()} == {120}
+    assert got["low"]["forecast_leads"] != got["high"]["forecast_leads"]
+
+
 def test_forecast_beats_the_history_mean_on_held_out_weeks(spark):
     root = data_root("sf0.01")
     history = models.weekly_history(read_table(spark, root, "contacts"), read_table(spark, root, "spend"),
