@@ -118,7 +118,9 @@ def traffic_groups_from(visits: DataFrame, cohorts: DataFrame, geo: DataFrame) -
     ).agg(F.count(F.lit(1)).alias("visits"))
 
 
-def traffic_facts_from_groups(groups: DataFrame, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+def traffic_facts_from_groups(
+    groups: DataFrame, config: FunnelConfig = DEFAULT_CONFIG, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Fact rows of traffic groups, credited by the strict exact policy."""
     pre = groups.select(
         F.col("visit_date").alias("event_date"),
@@ -129,8 +131,10 @@ def traffic_facts_from_groups(groups: DataFrame, config: FunnelConfig = DEFAULT_
         "region",
         _filled("product", config).alias("product_stated"),
         "visits",
+        *carry,
     )
-    return fact_rows(pre, "web_traffic", credit_sql("product_stated", "visits", "exact_strict", config), config)
+    credits = credit_sql("product_stated", "visits", "exact_strict", config)
+    return fact_rows(pre, "web_traffic", credits, config, carry)
 
 
 def traffic_facts(web_visits: DataFrame, geo: DataFrame, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -229,6 +233,9 @@ def revenue_facts(
     return fact_rows(pre, "deal_revenue", credits, config, carry)
 
 
+TOUR_CONTACT_COLUMNS = ("acquisition_channel", "digital_channel", "product", "location_id", "create_date")
+
+
 def tours(
     meetings: DataFrame,
     engagement_contacts: DataFrame,
@@ -237,22 +244,38 @@ def tours(
     config: FunnelConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Tours of marketing contacts: latest start per (contact, engagement creation time)."""
-    columns = ("acquisition_channel", "digital_channel", "product", "location_id", "create_date")
     return classify_meetings(
-        meetings, engagement_contacts, marketing_contacts(contacts, config), engagements, columns, config
+        meetings, engagement_contacts, marketing_contacts(contacts, config), engagements, TOUR_CONTACT_COLUMNS, config
     ).where(F.col("meeting_type") == "Tour")
 
 
-def _tour_rows(booked: DataFrame, geo: DataFrame, measure: str, at: str, config: FunnelConfig) -> DataFrame:
+def _tour_rows(
+    booked: DataFrame, geo: DataFrame, measure: str, at: str, config: FunnelConfig, carry: tuple[str, ...] = ()
+) -> DataFrame:
     base = booked.select(
         "location_id",
         utc_date(at).alias("event_date"),
         F.col("create_date").alias("cohort_date"),
         flag_equals("digital_channel", config.paid_channel).alias("is_paid"),
         _crm_label(config).alias("label"),
+        *carry,
     )
     pre = _located(base, geo).withColumn("product_stated", F.col("label"))
-    return fact_rows(pre, measure, credit_sql("label", "1", "exact_fallback", config), config)
+    return fact_rows(pre, measure, credit_sql("label", "1", "exact_fallback", config), config, carry)
+
+
+def tour_facts_from_tours(
+    booked: DataFrame, geo: DataFrame, config: FunnelConfig = DEFAULT_CONFIG, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """A created and a scheduled event per tour, credited per product.
+
+    The two events are two union branches over the same tour aggregation
+    (Spark reuses its shuffle), each with a literal measure, so a report
+    filtering on other measures prunes both branches at planning time.
+    """
+    scheduled = _tour_rows(booked, geo, "tour_scheduled", "tour_time", config, carry)
+    created = _tour_rows(booked, geo, "tour_created", "created_at", config, carry)
+    return scheduled.unionByName(created)
 
 
 def tour_facts(
@@ -263,16 +286,8 @@ def tour_facts(
     geo: DataFrame,
     config: FunnelConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Tours: per tour of a marketing contact, a created and a scheduled event, credited per product.
-
-    The two events are two union branches over the same tour aggregation
-    (Spark reuses its shuffle), each with a literal measure, so a report
-    filtering on other measures prunes both branches at planning time.
-    """
-    booked = tours(meetings, engagement_contacts, contacts, engagements, config)
-    scheduled = _tour_rows(booked, geo, "tour_scheduled", "tour_time", config)
-    created = _tour_rows(booked, geo, "tour_created", "created_at", config)
-    return scheduled.unionByName(created)
+    """Tours: per tour of a marketing contact, a created and a scheduled event, credited per product."""
+    return tour_facts_from_tours(tours(meetings, engagement_contacts, contacts, engagements, config), geo, config)
 
 
 def funnel_facts(inputs: FunnelInputs, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -149,3 +149,17 @@ def lead_source_funnel(spark: SparkSession, root: str) -> DataFrame:
     i = inputs(spark, root)
     booked = fact_ops.tours(i.meetings, i.engagement_contacts, i.contacts, i.engagements)
     return by_source(i.contacts, deal_ops.current_deals(i.deals), booked)
+
+
+def open_deals_month_end(spark: SparkSession, root: str) -> DataFrame:
+    """Deals open at each month end per stage, with their contract value."""
+    from funnelkit.operators.backlog import open_deals_month_end as month_ends
+
+    return month_ends(read_table(spark, root, "deals"))
+
+
+def contact_journey(spark: SparkSession, root: str) -> DataFrame:
+    """One row per marketing contact with its tasks, tours, deals and wins."""
+    from funnelkit.operators.journey import contact_journey as journey
+
+    return journey(inputs(spark, root))

@@ -17,13 +17,16 @@ from funnelkit.operators import geography, quality, upserts
 from funnelkit.operators.facts import funnel_facts
 from funnelkit.schemas import FACT_COLUMNS, INPUT_SCHEMAS, TOTAL
 from funnelkit.sources import keyed, snapshots
-from funnelkit.sources.tables import FunnelInputs, SchemaMismatch, check_schema, read_table, table_files
+from funnelkit.sources.tables import FunnelInputs, SchemaMismatch, check_schema, fingerprint, read_table, table_files
 from funnelkit.sources.workspace import job_dir, key_for, new_run_id
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT_MAX_AGE = dt.timedelta(hours=24)
 
+#: Tables that the fact is built from.
+FACT_INPUTS = ["geo", "spend", "web_visits", "contacts", "deals", "engagements", "meetings", "engagement_contacts"]
+
 
 def snapshot_base(spark: SparkSession, root: str) -> str:
     return job_dir(spark, "snapshots", key_for(root))
@@ -36,8 +39,10 @@ def build_and_publish(
 
     The fact is partitioned by measure and sorted by event date within its
     files; cities with more than one region are logged and published
-    beside the fact as ``geo_conflicts``.
+    beside the fact as ``geo_conflicts``. ``sources`` holds the fingerprint
+    of the input files, by which reports see whether the fact is up to date.
     """
+    sources = spark.createDataFrame([(fingerprint(spark, root, FACT_INPUTS),)], "fingerprint string")
     inputs = FunnelInputs.load(spark, root)
     conflicts = geography.geo_conflicts(inputs.geo)
     for row in conflicts.collect():  # the location hierarchy is a small dimension
@@ -48,11 +53,32 @@ def build_and_publish(
         "sales_summary": (inputs.sales_summary, ()),
         "sales_detail": (inputs.sales_detail, ()),
         "geo_conflicts": (conflicts, ()),
+        "sources": (sources, ()),
     }
     when = published_at or dt.datetime.now(dt.timezone.utc)
     return snapshots.publish(spark, base, tables, when, sort_within={"fact": ("event_date",)})
 
 
+def up_to_date(spark: SparkSession, root: str) -> snapshots.Published | None:
+    """The published fact, if it was built from the input files as they are now."""
+    published = snapshots.current(spark, snapshot_base(spark, root))
+    if published is None or "sources" not in published.tables:
+        return None
+    built_from = snapshots.read_published(spark, published, "sources").first().fingerprint
+    return published if built_from == fingerprint(spark, root, FACT_INPUTS) else None
+
+
+def report_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact that reports read: the published one while it is up to date, else a plan over the raw inputs.
+
+    Without a fresh publication a report still computes only the measures that it needs.
+    """
+    published = up_to_date(spark, root)
+    if published is None:
+        return funnel_facts(FunnelInputs.load(spark, root))
+    return snapshots.read_published(spark, published, "fact").select(*FACT_COLUMNS)
+
+
 def funnel_fact_build(spark: SparkSession, root: str) -> DataFrame:
     """Full rebuild of the fact from raw inputs; returns the published fact."""
     published = build_and_publish(spark, root, snapshot_base(spark, root))

@@ -56,3 +56,6 @@ def lookback_window(as_of: dt.date, days: int = LOOKBACK_DAYS) -> tuple[dt.date,
     anchor = yesterday - dt.timedelta(days=days)
     start = anchor + dt.timedelta(days=7 - anchor.weekday())  # next Monday, strictly after
     return start, yesterday
+
+# Figures reported before this instant are compared with today's.
+REPORTED_AT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)

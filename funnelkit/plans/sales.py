@@ -65,3 +65,10 @@ def enrich_sales_locations(spark: SparkSession, root: str) -> DataFrame:
     return summary.withColumn("source_table", F.lit("sales_summary")).unionByName(
         detail.withColumn("source_table", F.lit("sales_detail")), allowMissingColumns=True
     )
+
+
+def inside_sales_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Win rates of marketing contacts with and without an inside-sales assignment."""
+    from funnelkit.operators.journey import inside_sales_effect as effect
+
+    return effect(*(read_table(spark, root, t) for t in ("contacts", "sales_summary", "deals")))

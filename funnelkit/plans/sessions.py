@@ -18,3 +18,10 @@ def campaign_reallocation(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_traffic_facts(spark: SparkSession, root: str) -> DataFrame:
     return sessions.campaign_traffic_facts(campaign_reallocation(spark, root), read_table(spark, root, "geo"))
+
+
+def page_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Steps from page to page within a session."""
+    from funnelkit.operators.pages import page_flow as flow
+
+    return flow(read_table(spark, root, "sessions"), read_table(spark, root, "hits"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelkit.schemas import INPUT_SCHEMAS
@@ -55,6 +56,16 @@ def table_files(spark: SparkSession, root: str, name: str) -> list[str]:
     return sorted(spark.read.parquet(path).inputFiles()) if is_folder(spark, path) else [path]
 
 
+def fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:
+    """Tells whether the files of some tables are still the same: a hash of their paths, sizes and times of change.
+
+    Spark lists the files; their content is not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(root, n) for n in names])
+    row = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def file_schema(spark: SparkSession, path: str) -> T.StructType:
     """Schema stored in the Parquet footer at ``path``; read anew each time, as an export may change."""
     return spark.read.parquet(path).schema
