@@ -146,6 +146,17 @@ class ReportParams:
         if self.tours not in ("scheduled", "created"):
             raise ValueError("tours must be 'scheduled' or 'created'")
 
+    @classmethod
+    def for_past_year(cls, as_of: dt.date | None = None, **choices) -> "ReportParams":
+        """The dashboard's default range: the year that ended the day before ``as_of`` (today in UTC).
+
+        ``choices`` set any other control, and may set start or end alone.
+        """
+        today = as_of or dt.datetime.now(dt.timezone.utc).date()
+        day = 28 if (today.month, today.day) == (2, 29) else today.day
+        dates = {"start": dt.date(today.year - 1, today.month, day), "end": today - dt.timedelta(days=1)}
+        return cls(**{**dates, "as_of": as_of, **choices})
+
     def with_(self, **changes) -> "ReportParams":
         return replace(self, **changes)
 

@@ -50,8 +50,7 @@ def period_to_date(facts: DataFrame, params: ReportParams, axis: str | None = No
     if not params.to_date:
         return facts
     axis = axis or params.axis
-    as_of = params.cut_date()
-    cut = {"week": as_of.isoweekday(), "month": as_of.day, "quarter": _day_of_quarter(as_of)}[params.grain]
+    cut = cut_ordinal(params)
     if axis == "event":
         ordinal = F.col({"week": "day_of_week", "month": "day_of_month", "quarter": "day_of_quarter"}[params.grain])
     else:
@@ -59,6 +58,12 @@ def period_to_date(facts: DataFrame, params: ReportParams, axis: str | None = No
     return facts.where(ordinal <= F.lit(cut))
 
 
+def cut_ordinal(params: ReportParams) -> int:
+    """Day of the week, month or quarter that a period-to-date cut keeps last."""
+    as_of = params.cut_date()
+    return {"week": as_of.isoweekday(), "month": as_of.day, "quarter": _day_of_quarter(as_of)}[params.grain]
+
+
 def _day_of_quarter(d) -> int:
     import datetime as dt
 

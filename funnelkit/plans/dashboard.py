@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelkit.config import MEASURES, TREND_CONVERSIONS
+from funnelkit.config import MEASURES, TREND_CONVERSIONS, ReportParams
 from funnelkit.functions.formats import format_report
 from funnelkit.operators import analysis, reports
 from funnelkit.plans import presets
@@ -121,3 +121,12 @@ def traffic_cohort_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_trend_monthly(spark: SparkSession, root: str) -> DataFrame:
     return analysis.kpi_trend(report_fact(spark, root), presets.DASHBOARD)
+
+
+def dashboard_report(spark: SparkSession, root: str, params: ReportParams = presets.COHORT_YEAR) -> DataFrame:
+    """Every report of the dashboard for one choice of dates, products, cities, axis and the other controls."""
+    from funnelkit.operators.dashboard import dashboard_report as report
+    from funnelkit.sources.tables import read_table
+
+    tables = [read_table(spark, root, t) for t in ("sales_summary", "sales_detail")]
+    return report(report_fact(spark, root), *tables, params)

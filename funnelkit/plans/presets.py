@@ -45,6 +45,11 @@ TEAM_DALLAS_COHORT = ReportParams(
     tours="created",
 )
 
+# A year of Team and Share in two cities by lead cohort, tours counted when created.
+COHORT_YEAR = ReportParams.for_past_year(
+    as_of=dt.date(2024, 7, 1), products=("Team", "Share"), cities=("Dallas", "London"), axis="cohort", tours="created"
+)
+
 MONTH_TO_DATE_AS_OF = dt.date(2024, 6, 19)
 LOOKBACK_AS_OF = dt.date(2024, 7, 1)
 LOOKBACK_DAYS = 271
