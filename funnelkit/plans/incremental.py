@@ -3,7 +3,7 @@
 Web visits, deal versions and contact syncs arrive as files over time; the
 other inputs are whole loads. Each refresh processes only files not seen
 before and restates just what they change; a changed whole load also
-starts a refresh:
+starts a refresh, and a processed file that was written anew a full rebuild:
 
 - web traffic is restated for the visit months that gained rows, plus
   every month holding rows of a visitor whose first visit moved earlier
@@ -43,11 +43,13 @@ from funnelkit.operators.deals import DEAL_COLUMNS
 from funnelkit.schemas import FACT_COLUMNS, FACT_SCHEMA, INPUT_SCHEMAS
 from funnelkit.sources import snapshots
 from funnelkit.sources.keyed import bucket_of
-from funnelkit.sources.tables import check_schema, file_schema, read_table, table_files
+from funnelkit.sources.tables import check_schema, file_schema, file_versions, read_table, table_files
 from funnelkit.sources.workspace import job_dir, key_for
 
 ARRIVING = ("web_visits", "deals", "contacts")
-PROCESSED_SCHEMA = T.StructType([T.StructField("table", T.StringType()), T.StructField("path", T.StringType())])
+#: Entry among the fingerprints that counts how often all state was made anew.
+GENERATION = "generation"
+PROCESSED_SCHEMA = "table string, path string, version string"
 FINGERPRINT_SCHEMA = T.StructType([T.StructField("table", T.StringType()), T.StructField("fingerprint", T.LongType())])
 COHORT_SCHEMA = T.StructType([T.StructField("visitor_id", T.StringType()), T.StructField("cohort_date", T.DateType())])
 
@@ -94,10 +96,17 @@ def refresh_fact(
     """
     previous = snapshots.current(spark, base)
     processed = _table(spark, previous, "processed", PROCESSED_SCHEMA)
-    seen = {(r.table, r.path) for r in processed.collect()}  # one row per input file
-    fresh = {t: sorted(p for p in arrivals.get(t, []) if (t, p) not in seen) for t in ARRIVING}
+    seen = {(r.table, r.path): r.version for r in processed.collect()}  # one row per input file
+    versions = {(t, p): v for t in ARRIVING for p, v in file_versions(spark, arrivals.get(t, [])).items()}
     fingerprints = {t: _fingerprint(loads[t]) for t in WHOLE_LOADS}
     old_prints = {r.table: r.fingerprint for r in _table(spark, previous, "fingerprints", FINGERPRINT_SCHEMA).collect()}
+    fingerprints[GENERATION] = old_prints.get(GENERATION, 0)
+    if any(versions.get(file) != version for file, version in seen.items()):
+        # A processed file was written anew or removed; its rows cannot be taken out again, so all state is made anew.
+        previous, seen, old_prints = None, {}, {}
+        processed = spark.createDataFrame([], PROCESSED_SCHEMA)
+        fingerprints[GENERATION] += 1
+    fresh = {t: sorted(p for p in arrivals.get(t, []) if (t, p) not in seen) for t in ARRIVING}
     if previous is not None and not any(fresh.values()) and fingerprints == old_prints:
         return previous
     geo = loads["geo"]
@@ -105,7 +114,7 @@ def refresh_fact(
 
     # Web visits: store this batch's visitor-day keys, move first dates, find months to restate.
     cohorts_old = _table(spark, previous, "cohorts", COHORT_SCHEMA)
-    keys_path = f"{base}/visit_keys"
+    keys_path = f"{base}/visit_keys_{fingerprints[GENERATION]}"
     if fresh["web_visits"]:
         rows = _read_files(spark, "web_visits", fresh["web_visits"])
         keys = rows.select(*fact_ops.VISIT_KEY).distinct().withColumn("visit_month", period_start("visit_date", "month"))
@@ -124,21 +133,24 @@ def refresh_fact(
         stored = spark.read.parquet(keys_path)
         moved_months = stored.join(moved, stored.visitor_id.eqNullSafe(moved.visitor_id), "left_semi")
         months = keys.select("visit_month").union(moved_months.select("visit_month")).distinct()
-        restate = sorted(r.visit_month for r in months.collect())  # bounded by the calendar
+        restate = {r.visit_month for r in months.collect()}  # bounded by the calendar
     else:
-        cohorts, restate = cohorts_old, []
+        cohorts, restate = cohorts_old, set()
 
     # A changed location hierarchy moves every traffic row: restate all stored months.
     if geo_changed:
         stored_months = spark.read.parquet(keys_path).select("visit_month").distinct().collect()
-        restate = sorted(set(restate) | {r.visit_month for r in stored_months})
+        restate |= {r.visit_month for r in stored_months}
 
     # Traffic: restated months from all stored keys; other months are carried by reference.
     old_months = previous.slices.get("traffic", ()) if previous is not None else ()
-    restated_set = {m.isoformat() for m in restate}
+    restated_set = {snapshots.NO_VALUE if m is None else m.isoformat() for m in restate}
     carried = [f for f in old_months if snapshots.slice_value(f) not in restated_set]
     if restate:
-        stored = spark.read.parquet(keys_path).where(F.col("visit_month").isin(restate))
+        chosen = F.col("visit_month").isin([m for m in restate if m is not None])
+        if None in restate:
+            chosen = chosen | F.col("visit_month").isNull()
+        stored = spark.read.parquet(keys_path).where(chosen)
         groups = fact_ops.traffic_groups_from(stored.select(*fact_ops.VISIT_KEY), cohorts, geo)
         traffic = fact_ops.traffic_facts_from_groups(groups, config)
     elif previous is None:
@@ -166,7 +178,7 @@ def refresh_fact(
         fact_ops.tour_facts(loads["meetings"], loads["engagement_contacts"], people, loads["engagements"], geo, config)
     )
 
-    done = spark.createDataFrame([(t, p) for t in ARRIVING for p in fresh[t]], PROCESSED_SCHEMA)
+    done = spark.createDataFrame([(t, p, versions[t, p]) for t in ARRIVING for p in fresh[t]], PROCESSED_SCHEMA)
     tables = {
         "fingerprints": (spark.createDataFrame(list(fingerprints.items()), FINGERPRINT_SCHEMA), ()),
         "other": (other, ("measure",)),

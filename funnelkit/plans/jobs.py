@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from funnelkit.operators import geography, quality, upserts
 from funnelkit.operators.facts import funnel_facts
 from funnelkit.schemas import FACT_COLUMNS, INPUT_SCHEMAS, TOTAL
 from funnelkit.sources import keyed, snapshots
-from funnelkit.sources.tables import FunnelInputs, SchemaMismatch, check_schema, fingerprint, read_table, table_files
+from funnelkit.sources.tables import (
+    FunnelInputs, SchemaMismatch, check_schema, file_schema, file_versions, fingerprint, read_table, table_files,
+)
 from funnelkit.sources.workspace import job_dir, key_for, new_run_id
 
 log = logging.getLogger(__name__)
@@ -39,8 +42,8 @@ def build_and_publish(
 
     The fact is partitioned by measure and sorted by event date within its
     files; cities with more than one region are logged and published
-    beside the fact as ``geo_conflicts``. ``sources`` holds the fingerprint
-    of the input files, by which reports see whether the fact is up to date.
+    beside the fact as ``geo_conflicts``. The fingerprint of the input files is
+    kept with it, by which reports see whether the fact is up to date.
     """
     sources = spark.createDataFrame([(fingerprint(spark, root, FACT_INPUTS),)], "fingerprint string")
     inputs = FunnelInputs.load(spark, root)
@@ -53,18 +56,24 @@ def build_and_publish(
         "sales_summary": (inputs.sales_summary, ()),
         "sales_detail": (inputs.sales_detail, ()),
         "geo_conflicts": (conflicts, ()),
-        "sources": (sources, ()),
     }
     when = published_at or dt.datetime.now(dt.timezone.utc)
-    return snapshots.publish(spark, base, tables, when, sort_within={"fact": ("event_date",)})
+    published = snapshots.publish(spark, base, tables, when, sort_within={"fact": ("event_date",)})
+    snapshots.publish(spark, _sources_base(published), {"sources": (sources, ())}, when)
+    return published
+
+
+def _sources_base(published: snapshots.Published) -> str:
+    return f"{published.base}/sources/{published.run_id}"
 
 
 def up_to_date(spark: SparkSession, root: str) -> snapshots.Published | None:
     """The published fact, if it was built from the input files as they are now."""
     published = snapshots.current(spark, snapshot_base(spark, root))
-    if published is None or "sources" not in published.tables:
+    sources = snapshots.current(spark, _sources_base(published)) if published else None
+    if sources is None:
         return None
-    built_from = snapshots.read_published(spark, published, "sources").first().fingerprint
+    built_from = snapshots.read_published(spark, sources, "sources").first().fingerprint
     return published if built_from == fingerprint(spark, root, FACT_INPUTS) else None
 
 
@@ -111,66 +120,81 @@ def funnel_snapshot_refresh(spark: SparkSession, root: str, now: dt.datetime | N
     return measure_summary(snapshots.read_published(spark, published, "fact"))
 
 
-def ingest_web_visits(spark: SparkSession, files: list[str], target: str) -> dict:
+INGESTED_SCHEMA = "generation long, batch string, file string, version string"
+
+
+def ingest_web_visits(spark: SparkSession, files: list[str], target: str, whole: bool = False) -> dict:
     """Validates and loads web visit files into ``<target>/clean`` and ``<target>/quarantine``.
 
     Files whose schema differs are rejected whole. Passing rows are collapsed
     to distinct rows with a copy count and written partitioned by batch and
-    visit_date with dynamic partition overwrite. Each file is a batch of its
-    own, so a rerun after a stop, also with further files, rewrites the same
-    partitions and adds nothing twice. Files already logged as ingested are skipped.
+    visit_date. All files of a run are one batch, which counts only once it is
+    logged in ``<target>/ingested``: what a stopped run has written is never
+    read. Files logged before are skipped, unless one of them was written anew
+    since; then all files are loaded into a new generation that replaces the
+    earlier batches. ``whole`` says that ``files`` are all of the table, so a
+    logged file that is no longer among them does the same.
     """
-    done = _ingested_files(spark, target)
+    versions = file_versions(spark, files)
+    log_rows = _live_batches(spark, target).select("generation", "file", "version").collect()  # one row per input file
+    done = {r.file: r.version for r in log_rows}
+    generation = max((r.generation for r in log_rows), default=0)
+    if any(versions.get(f, None if whole else v) != v for f, v in done.items()):
+        done, generation = {}, generation + 1
     fresh = [f for f in files if f not in done]
     accepted, rejected = [], []
-    for f in fresh:
-        try:
-            check_schema(f, spark.read.parquet(f).schema, INPUT_SCHEMAS["web_visits"])
+    with ThreadPoolExecutor(16) as pool:  # schemas are read from many files at once
+        problems = pool.map(lambda f: _schema_problem(spark, f), fresh)
+    for f, problem in zip(fresh, problems):
+        if problem is None:
             accepted.append(f)
-        except SchemaMismatch as exc:
-            rejected.append((f, str(exc)))
-            log.error("rejected %s: %s", f, exc)
+        else:
+            rejected.append((f, problem))
+            log.error("rejected %s: %s", f, problem)
     if accepted:
-        batch = F.substring(F.sha1("_metadata.file_path"), 1, 16).alias("batch")
-        raw = spark.read.schema(INPUT_SCHEMAS["web_visits"]).parquet(*accepted).select(batch, *quality.WEB_VISIT_COLUMNS)
-        clean, quarantined = quality.validate_web_visits(raw, "batch")
+        batch = new_run_id()
+        raw = spark.read.schema(INPUT_SCHEMAS["web_visits"]).parquet(*accepted)
+        clean, quarantined = quality.validate_web_visits(raw)
         (
             clean.repartitionByRange("visit_date", "visitor_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch", "visit_date")
-            .parquet(f"{target}/clean")
+            .write.partitionBy("visit_date")
+            .parquet(f"{target}/clean/batch={batch}")
         )
-        (
-            quarantined.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{target}/quarantine")
-        )
-        spark.createDataFrame([(f,) for f in accepted], "file string").coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{target}/ingested")
+        quarantined.write.parquet(f"{target}/quarantine/batch={batch}")
+        entries = [(generation, batch, f, versions[f]) for f in accepted]
+        spark.createDataFrame(entries, INGESTED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/ingested")
     return {"accepted": accepted, "rejected": rejected, "skipped": sorted(set(files) - set(fresh))}
 
 
-def _ingested_files(spark: SparkSession, target: str) -> set[str]:
+def _schema_problem(spark: SparkSession, file: str) -> str | None:
+    try:
+        check_schema(file, file_schema(spark, file), INPUT_SCHEMAS["web_visits"])
+    except SchemaMismatch as exc:
+        return str(exc)
+    return None
+
+
+def _live_batches(spark: SparkSession, target: str) -> DataFrame:
+    """Log entries of the newest generation; batches of earlier ones have been replaced."""
     try:
-        return {r.file for r in spark.read.parquet(f"{target}/ingested").select("file").distinct().collect()}
+        entries = spark.read.schema(INGESTED_SCHEMA).parquet(f"{target}/ingested")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
+            return spark.createDataFrame([], INGESTED_SCHEMA)
         raise
+    return entries.where(F.col("generation") == entries.agg(F.max("generation")).scalar())
 
 
 def clean_visits(spark: SparkSession, target: str) -> DataFrame:
     """The clean visits table: one row per distinct passing row with its copies over all batches."""
-    rows = spark.read.parquet(f"{target}/clean")
+    live = _live_batches(spark, target).select("batch").distinct()
+    rows = spark.read.parquet(f"{target}/clean").join(live, "batch", "left_semi")
     return rows.groupBy(*quality.WEB_VISIT_COLUMNS).agg(F.sum("copies").cast("long").alias("copies"))
 
 
 def web_visits_ingest(spark: SparkSession, root: str) -> DataFrame:
     target = job_dir(spark, "web_visits_ingest", key_for(root))
-    ingest_web_visits(spark, table_files(spark, root, "web_visits"), target)
+    ingest_web_visits(spark, table_files(spark, root, "web_visits"), target, whole=True)
     return clean_visits(spark, target)
 
 

@@ -84,6 +84,10 @@ def current(spark: SparkSession, base: str) -> Published | None:
                      slices, dict(row.schemas or {}))
 
 
+#: Folder name of the slice of rows without a slice value, as Spark writes it.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 def slice_value(path: str) -> str:
     """The slice value a slice folder holds (the text after its last '=')."""
     return path.rstrip("/").rsplit("=", 1)[1]
@@ -125,9 +129,10 @@ def publish(
             schemas[name] = df.schema.json()
             target = f"{base}/runs/{run_id}/{name}"
             key = f"{column}_slice"
-            df.withColumn(key, F.col(column)).write.mode("errorifexists").partitionBy(key).parquet(target)
-            written = spark.read.parquet(target).select(key).distinct().collect()  # one row per slice value
-            folders += [f"{target}/{key}={r[0]}" for r in written]
+            keyed = df.withColumn(key, F.col(column))
+            keyed.write.mode("errorifexists").partitionBy(key).parquet(target)
+            written = spark.read.schema(keyed.schema).parquet(target).select(key).distinct().collect()  # one row per slice value
+            folders += [f"{target}/{key}={NO_VALUE if r[0] is None else r[0]}" for r in written]
         slices[name] = sorted(folders)
     previous = current(spark, base) if sliced and any(df is None for df, _, _ in sliced.values()) else None
     for name, (df, _, _) in (sliced or {}).items():

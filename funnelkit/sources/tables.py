@@ -8,7 +8,9 @@ declared order and are pruned by Catalyst to what a query uses.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +55,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def table_files(spark: SparkSession, root: str, name: str) -> list[str]:
     """The files that make up a table now."""
     path = table_path(root, name)
-    return sorted(spark.read.parquet(path).inputFiles()) if is_folder(spark, path) else [path]
+    return sorted(map(unquote, spark.read.parquet(path).inputFiles())) if is_folder(spark, path) else [path]
+
+
+def file_versions(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """Size and time of change of each file or folder; another value means that it was written anew."""
+    conf, found = spark.sparkContext._jsc.hadoopConfiguration(), {}
+    for path in paths:
+        location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = location.getFileSystem(conf)
+        found[path] = f"{files.getContentSummary(location).getLength()}:{files.getFileStatus(location).getModificationTime()}"
+    return found
 
 
 def fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:

@@ -35,7 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Version of the layout of job outputs and stream state; a change of layout
 # or of what a job stores starts from fresh folders instead of old state.
-LAYOUT_VERSION = "v6"
+LAYOUT_VERSION = "v7"
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:

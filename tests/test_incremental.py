@@ -94,3 +94,23 @@ def test_later_part_files_and_changed_whole_loads_are_read(spark, scratch_dir):
     second = check()
     append("spend", inputs.spend.limit(20))
     assert len({frozenset(rows.items()) for rows in (first, second, check())}) == 3
+
+
+def test_rewritten_files_and_visits_without_a_date(spark, scratch_dir):
+    inputs = FunnelInputs.load(spark, data_root("sf0.001"))
+    folder, base = tempfile.mkdtemp(dir=scratch_dir), tempfile.mkdtemp(dir=scratch_dir)
+    loads = {t: getattr(inputs, t) for t in WHOLE_LOADS}
+    some = inputs.web_visits.limit(300)
+    undated = some.withColumn("visit_date", F.when(F.hash("visitor_id") % 5 != 0, F.col("visit_date")))
+    paths = {t: [f"{folder}/{t}"] for t in ARRIVING}
+    for t in ARRIVING:
+        (undated if t == "web_visits" else getattr(inputs, t)).write.parquet(paths[t][0])
+
+    def check():
+        published = refresh_fact(spark, base, paths, loads)
+        now = inputs.replace(**{t: spark.read.parquet(*paths[t]) for t in ARRIVING})
+        assert _rows(published_fact(spark, published)) == _rows(funnel_facts(now))
+
+    check()
+    inputs.web_visits.limit(900).write.mode("overwrite").parquet(paths["web_visits"][0])
+    check()

@@ -180,3 +180,38 @@ def test_ingest_picks_up_files_added_to_a_table(spark, scratch_dir):
 def test_no_deals_give_no_current_deals(spark, scratch_dir):
     out = jobs.upsert_deals(spark, tempfile.mkdtemp(dir=scratch_dir), frame(spark, "deals", []))
     assert out.count() == 0 and "versions" in out.columns
+
+
+def test_ingest_replaces_files_written_anew(spark, scratch_dir):
+    root = tempfile.mkdtemp(dir=scratch_dir)
+    # Made-up visits, one per visitor.
+    visits = lambda names: [dict(visitor_id=v, visit_date=d("2024-01-02"), is_paid=1, loaded_at=ts("2024-01-03T00:00:00")) for v in names]
+    table = table_path(root, "web_visits")
+    found = lambda: sorted((r.visitor_id, r.copies) for r in jobs.web_visits_ingest(spark, root).collect())
+    write_batch(table, "web_visits", 0, visits("ab"))
+    write_batch(table, "web_visits", 1, visits("c"))
+    assert found() == [("a", 1), ("b", 1), ("c", 1)]
+    write_batch(table, "web_visits", 0, visits("bdd"))
+    assert found() == [("b", 1), ("c", 1), ("d", 2)]
+    assert found() == [("b", 1), ("c", 1), ("d", 2)]
+
+
+def test_reports_read_the_published_fact_only_while_inputs_are_unchanged(spark, scratch_dir):
+    import shutil
+
+    from test_plans import plan_of
+
+    from funnelkit.plans import dashboard
+
+    root = shutil.copytree(data_root("odd"), f"{tempfile.mkdtemp(dir=scratch_dir)}/tables")
+    reports = [dashboard.funnel_stages, dashboard.funnel_trend_monthly, dashboard.funnel_kpis, dashboard.filter_domains,
+               dashboard.dashboard_report]
+    assert all("web_visits" in plan_of(report(spark, root)) for report in reports)
+    before = [sorted(map(str, report(spark, root).collect())) for report in reports]
+    jobs.funnel_fact_build(spark, root)
+    assert not any("web_visits" in plan_of(report(spark, root)) for report in reports)
+    assert [sorted(map(str, report(spark, root).collect())) for report in reports] == before
+    os.chmod(table_path(root, "deals"), 0o644)
+    shutil.copy(table_path(data_root("sf0.001"), "deals"), table_path(root, "deals"))
+    assert jobs.up_to_date(spark, root) is None
+    assert "web_visits" in plan_of(dashboard.funnel_stages(spark, root))
