@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelkit.llm.clustering import cluster
 from funnelkit.llm.contamination import find_leaks
 from funnelkit.llm.languages import fit_languages, identify_languages
 from funnelkit.llm.licenses import license_scan
 from funnelkit.llm.mixing import mix
 from funnelkit.llm.near_duplicates import Similarity, near_duplicates
 from funnelkit.llm.nearest import top_k
+from funnelkit.llm.packing import pack_documents, tokenizer_file
 from funnelkit.llm.quality import fit_quality, score_quality
 from funnelkit.llm.repeats import remove_repeats
 from funnelkit.llm.secrets import scan_secrets
 from funnelkit.llm.sharding import shard
 from funnelkit.llm.texts import held_out, read
+from funnelkit.llm.whitening import whiten
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -81,3 +84,18 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     found = found.withColumn("n_removed", removed)
     return found.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document's pieces in training sequences of 4096 tokens."""
+    return pack_documents(read(spark, root, "documents"), tokenizer_file(), keep_ids=False)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's coordinates along the four main components of all distinct vectors."""
+    return whiten(read(spark, root, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of 16 centroids to every vector after three rounds."""
+    return cluster(read(spark, root, "embeddings"))

@@ -57,29 +57,45 @@ class ByteNet:
             "offset": np.zeros(1, np.float32),
         })
 
-    def pooled(self, texts: list[str | None]) -> Pooled:
-        """Slides the filters over every chunk of every text."""
+    def pooled(self, texts: list[str | None], keep: bool = False) -> Pooled:
+        """Slides the filters over every chunk of every text.
+
+        Each chunk's maxima are taken at once, so memory hardly grows with the texts; ``keep`` also keeps all values.
+        """
         # Padded to whole steps, all texts together have one filter place every STEP bytes; the padding is long enough
         # that a filter which begins in a text never sees the next one.
-        parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-        parts = [p + b"\0" * (WIDTH + -len(p) % STEP) for p in parts]
-        raw = np.frombuffer(b"".join(parts) + b"\0" * WIDTH, np.uint8)
-        places = np.array([len(p) for p in parts]) // STEP
+        joined, places = bytearray(), np.zeros(len(texts), np.int64)
+        for k, text in enumerate(texts):
+            before = len(joined)
+            joined += (text or "").encode("utf-8", "surrogatepass")
+            joined += bytes(WIDTH + (before - len(joined)) % STEP)
+            places[k] = (len(joined) - before) // STEP
+        joined += bytes(WIDTH)
+        raw = np.frombuffer(joined, np.uint8)
         first_place = np.append(0, np.cumsum(places))
         chunks = (places + CHUNK - 1) // CHUNK
         first_chunk = np.append(0, np.cumsum(chunks))
         of = np.repeat(np.arange(len(texts)), chunks)
         starts = first_place[of] + CHUNK * (np.arange(first_chunk[-1]) - first_chunk[of])
-        values = np.empty((first_place[-1], FILTERS), np.float32)
-        for lo in range(0, len(values), PART):  # bounds the memory of the embedded bytes
-            hi = min(lo + PART, len(values))
+        ends = np.append(starts[1:], first_place[-1])
+        # These few places begin in the padding's end and see the next text.
+        mixed = np.sort(np.concatenate([first_place[1:] - back for back in range(1, WIDTH // STEP)]))
+        values = np.empty((first_place[-1] if keep else 0, FILTERS), np.float32)
+        maxima = np.empty((len(starts), FILTERS), np.float32)
+        a = 0
+        while a < len(starts):  # whole chunks, about PART places at a time
+            b = max(a + 1, int(np.searchsorted(ends, starts[a] + PART, "right")))
+            lo, hi = starts[a], ends[b - 1]
             near = self.weights["embedding"][raw[lo * STEP : hi * STEP + WIDTH]]
             windows = np.lib.stride_tricks.as_strided(
                 near, (hi - lo, WIDTH * EMBEDDING), (STEP * near.strides[0], near.strides[1]), writeable=False)
-            np.matmul(windows, self.weights["filters"], out=values[lo:hi])
-        for back in range(1, WIDTH // STEP):  # these few places begin in the padding's end and see the next text
-            values[first_place[1:] - back] = -np.inf
-        return Pooled(np.maximum.reduceat(values, starts), starts, first_chunk, values, raw)
+            found = windows @ self.weights["filters"]
+            found[mixed[np.searchsorted(mixed, lo) : np.searchsorted(mixed, hi)] - lo] = -np.inf
+            maxima[a:b] = np.maximum.reduceat(found, starts[a:b] - lo)
+            if keep:
+                values[lo:hi] = found
+            a = b
+        return Pooled(maxima, starts, first_chunk, values, raw)
 
     def features(self, pooled: np.ndarray, first_chunk: np.ndarray) -> np.ndarray:
         active = np.maximum(pooled + self.weights["bias"], 0)
@@ -94,7 +110,7 @@ class ByteNet:
     def learn(self, texts: list[str], labels: np.ndarray, rate: float) -> None:
         """One step of Adam on the mean log loss of a batch."""
         w = self.weights
-        found = self.pooled(texts)
+        found = self.pooled(texts, keep=True)
         pooled, starts, first_chunk, values = found.maxima, found.starts, found.first_chunk, found.values
         feats = self.features(pooled, first_chunk)
         logit = feats @ w["out"] + w["offset"]
