@@ -1,14 +1,17 @@
 """Near-duplicate documents by a prefix join on word n-grams, through representatives.
 
 Two documents link if the Jaccard similarity of their shingle sets reaches a threshold. Order all shingles from rare to
-frequent: sets that similar then share one of the first few, their prefix. Documents with equal sets fall together
-first. Documents that share a prefix shingle form a group, and one chosen by a hash stands for it:
+frequent: sets that similar then share one of the first few, their prefix. Any order that all documents share loses no
+link; here frequent shingles come last, by their counts, and the others are ordered by their rarest word. Documents with
+equal sets fall together first. Documents that share a prefix shingle form a group:
 
-1. Every document is compared with the members that stand for its groups. Near copies share many groups, each with
-   another member, so this links most of them at a cost that grows with their number, not with its square.
-2. Groups whose members are all linked are done. In the others, pairs from different linked sets are compared.
+1. Every document is compared with its groups' leaders, the members with the least hash. Near copies share many groups
+   but few leaders, so this links most of them at a cost that grows with their number, not with its square.
+2. Where that linked a member with its group's leader, it needs no more. The others are compared with a member that
+   stands for this group alone, another one in each.
+3. Groups whose members are all linked are done. In the others, pairs from different linked sets are compared.
 
-Both comparisons first discard pairs by size and by a parity sketch, which never discards a similar pair, and then
+All comparisons first discard pairs by size and by a parity sketch, which never discards a similar pair, and then
 count common shingles exactly.
 """
 
@@ -25,13 +28,15 @@ from pyspark.sql import functions as F
 from funnelkit.llm.components import connected_components
 from funnelkit.llm.filters import among
 from funnelkit.llm.scratch import Scratch
-from funnelkit.llm.shingles import mixed, shingle_sets
+from funnelkit.llm.shingles import mixed, ranked_shingle_sets, shingle_sets, word_counts
 from funnelkit.llm.texts import by_size, per_text, unused_name
 
 #: A shingle in this share of the documents or more counts as frequent. There are at most 5000 times as many such
 #: shingles as a document has on average, whatever the size of the corpus.
 FREQUENT = 0.0002
 GROUP = 1_000_000  # characters hashed at once
+#: Words are counted in so many slots, whatever the size of the corpus, and passed on in so many parts.
+SLOTS, PARTS = 1 << 21, 32
 
 
 @dataclass(frozen=True)
@@ -50,23 +55,60 @@ class Similarity:
         return (100 - self.percent) * total // (100 + self.percent)
 
 
-def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent shingles in order of their hashes, and in how many documents they are."""
+@dataclass(frozen=True)
+class Frequencies:
+    """Frequent shingles in order of their hashes, in how many documents they are, and counts of words by slot."""
+
+    shingles: np.ndarray
+    documents: np.ndarray
+    words: np.ndarray
+
+    def rare_first(self, shingles: np.ndarray, rarest_word: np.ndarray) -> np.ndarray:
+        """The shingles of a set from rare to frequent, in an order that all sets share."""
+        often = 0
+        if len(self.shingles):
+            at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
+            often = np.where(self.shingles[at] == shingles, self.documents[at], 0)
+        return shingles[np.lexsort((shingles, rarest_word, np.broadcast_to(often, len(shingles))))]
+
+
+def count_frequencies(docs: DataFrame, words: int, scratch: Scratch) -> Frequencies:
+    """Counts shingles and words of all documents in one pass."""
     least = FREQUENT * docs.count()
+    size = SLOTS // PARTS
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        slots = np.zeros(SLOTS, np.int64)
         for batch in batches:
             for group in by_size(batch["text"], 8_000_000):
-                sets = [s for part in by_size(group, GROUP) for s in shingle_sets(part, words)]
+                sets = []
+                for part in by_size(group, GROUP):
+                    sets += shingle_sets(part, words)
+                    slots += word_counts(part, SLOTS)
                 found, n = np.unique(np.concatenate(sets), return_counts=True)
                 # What is frequent overall is frequent in some group, so nothing frequent is missed here.
                 often = n >= max(2, FREQUENT * len(group))
-                yield pd.DataFrame({"shingle": found[often].view(np.int64), "n": n[often]})
-
-    counts = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counts.where(F.col("n") >= max(2, least)).toPandas()
+                yield pd.DataFrame({"shingle": found[often].view(np.int64), "n": n[often], "slots": None})
+        if slots.any():
+            # A count of 255 tells that a word is common; more of it need not be known.
+            parts = np.minimum(slots, 255).astype(np.uint8).reshape(PARTS, size)
+            yield pd.DataFrame({"shingle": np.arange(PARTS), "n": 0, "slots": [p.tobytes() for p in parts]})
+
+    def add(part: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(size, np.int64)
+        for slots in part["slots"]:
+            total += np.frombuffer(slots, np.uint8)
+        return pd.DataFrame({"part": part["shingle"][:1], "slots": [np.minimum(total, 65535).astype(np.uint16).tobytes()]})
+
+    counts = scratch.write("counts", docs.select("text").mapInPandas(count, "shingle long, n long, slots binary"))
+    often = counts.where("slots IS NULL").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rows = often.where(F.col("n") >= max(2, least)).toPandas()
     order = np.argsort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
-    return rows["shingle"].to_numpy(np.int64).view(np.uint64)[order], rows["n"].to_numpy(np.int64)[order]
+    slots = np.zeros((PARTS, size), np.uint16)
+    for row in counts.where("slots IS NOT NULL").groupBy("shingle").applyInPandas(add, "part long, slots binary").collect():
+        slots[row["part"]] = np.frombuffer(row["slots"], np.uint16)
+    scratch.remove("counts")
+    return Frequencies(rows["shingle"].to_numpy(np.int64).view(np.uint64)[order], rows["n"].to_numpy(np.int64)[order], slots.ravel())
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
@@ -85,18 +127,18 @@ def sketches_differ(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def _nodes(docs: DataFrame, rule: Similarity) -> DataFrame:
+def _nodes(docs: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
     """Every row's set: node (a hash of the set, 0 if it is empty), n_shingles, sketch, and the prefix.
 
     Equal sets repeat in a batch without their prefix, so that many copies send few rows to the join. Node and text
     hashes have 64 bits: of ten billion different documents, a few could be taken for each other.
     """
-    frequent, count = frequent_shingles(docs, rule.words)
+    frequencies = count_frequencies(docs, rule.words, scratch)
 
     def describe(texts: list[str | None]) -> list[tuple]:
         rows, seen = [], set()
         for part in by_size(texts, GROUP):
-            for shingles in shingle_sets(part, rule.words):
+            for shingles, rarest_word in ranked_shingle_sets(part, rule.words, frequencies.words):
                 if not len(shingles):
                     rows.append((0, 0, None, None))
                     continue
@@ -105,12 +147,7 @@ def _nodes(docs: DataFrame, rule: Similarity) -> DataFrame:
                 prefix = None
                 if node not in seen:
                     seen.add(node)
-                    if len(frequent):
-                        at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-                        often = np.where(frequent[at] == shingles, count[at], 0)
-                        ordered = shingles[np.lexsort((shingles, often))]
-                    else:
-                        ordered = shingles
+                    ordered = frequencies.rare_first(shingles, rarest_word)
                     prefix = ordered[: rule.prefix(len(shingles))].view(np.int64)
                 rows.append((node, len(shingles), parity_sketch(shingles) if prefix is not None else None, prefix))
         return rows
@@ -148,7 +185,9 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, rule: Similari
 
     side = lambda end: sets.select(F.col("key").alias(f"key_{end}"), F.col("shingles").alias(f"set_{end}"))
     found = likely.join(side("a"), "key_a").join(side("b"), "key_b").where(match("set_a", "set_b")).select("a", "b")
-    return scratch.write(f"{name}_links", found)
+    links = scratch.write(f"{name}_links", found)
+    scratch.remove(f"{name}_likely", f"{name}_sets")
+    return links
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -160,11 +199,12 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     others; null ids count as larger than all.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
-    nodes = scratch.write("nodes", _nodes(docs, rule))
+    nodes = scratch.write("nodes", _nodes(docs, rule, scratch))
     postings = nodes.where("prefix IS NOT NULL").select(F.posexplode("prefix").alias("at", "shingle"), "node", F.col("n_shingles").alias("n"))
     postings = postings.repartition("shingle")  # one shuffle serves the sums and the join
     member = F.struct(F.xxhash64("shingle", "node").alias("draw"), "node", "n", "at")
-    groups = postings.groupBy("shingle").agg(F.min(member).alias("first"), F.min("node").alias("lo"), F.max("node").alias("hi"))
+    leader = F.struct(F.xxhash64("node").alias("draw"), "node", "n", "at")
+    groups = postings.groupBy("shingle").agg(F.min(leader).alias("leader"), F.min(member).alias("first"), F.min("node").alias("lo"), F.max("node").alias("hi"))
     shared = scratch.write("shared", postings.join(groups.where("lo <> hi").drop("lo", "hi"), "shingle").distinct())
 
     def fits(n_a: str, at_a: str, n_b: str, at_b: str) -> Column:
@@ -174,17 +214,29 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
         return room & (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * rule.percent)
 
     pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    to_first = shared.where((F.col("node") != F.col("first.node")) & fits("n", "at", "first.n", "first.at"))
-    links = _similar(to_first.select(*pair("node", "first.node")).distinct(), nodes, docs, rule, scratch, "first")
+    def compared(groups: DataFrame, other: str, name: str) -> DataFrame:
+        """Links between the members of groups and one of their own."""
+        pairs = groups.where((F.col("node") != F.col(f"{other}.node")) & fits("n", "at", f"{other}.n", f"{other}.at"))
+        return _similar(pairs.select(*pair("node", f"{other}.node")).distinct(), nodes, docs, rule, scratch, name)
+
+    def labelled(links: DataFrame, name: str) -> DataFrame:
+        """The groups' members but the first, with what each of them and the first is linked to so far."""
+        linked = connected_components(links, scratch, f"{name}_linked")
+        first = linked.select(F.col("node").alias("first_node"), F.col("root").alias("first_label"))
+        found = shared.withColumn("first_node", F.col("first.node")).where("node <> first_node")
+        found = found.join(linked, "node", "left").join(first, "first_node", "left")
+        return scratch.write(f"{name}_labelled", found.select(
+            "shingle", "node", "n", "at", "first", F.coalesce("root", "node").alias("label"), F.coalesce("first_label", "first_node").alias("first_label")))
+
+    links = compared(shared, "leader", "leader")
+    open_ = labelled(links, "leader").where("label <> first_label")
+    links = links.unionByName(compared(open_, "first", "first"))
 
     # Whoever is linked already needs no further comparison with each other. Of any two others in a group, one at least
     # is not linked to the group's first member; and that one has been compared with all.
-    linked = connected_components(links, scratch, "linked")
-    labels = linked.select(F.col("node").alias("first_node"), F.col("root").alias("first_label"))
-    labelled = shared.select("shingle", "node", "n", "at", F.col("first.node").alias("first_node")).join(linked, "node", "left").join(labels, "first_node", "left")
-    labelled = scratch.write("labelled", labelled.select("shingle", "node", "n", "at", F.coalesce("root", "node").alias("label"), "first_node", F.coalesce("first_label", "first_node").alias("first_label")).where("node <> first_node"))
-    left = labelled.where("label <> first_label").select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("label").alias("label_a"))
-    right = labelled.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), F.col("label").alias("label_b"), F.col("first_label").alias("first_b"))
+    members = labelled(links, "first")
+    left = members.where("label <> first_label").select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("label").alias("label_a"))
+    right = members.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), F.col("label").alias("label_b"), F.col("first_label").alias("first_b"))
     once = (F.col("label_b") == F.col("first_b")) | (F.col("a") < F.col("b"))
     others = left.join(right, "shingle").where((F.col("label_a") != F.col("label_b")) & once & fits("n_a", "at_a", "n_b", "at_b"))
     links = links.unionByName(_similar(others.select(*pair("a", "b")).distinct(), nodes, docs, rule, scratch, "other"))

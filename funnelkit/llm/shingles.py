@@ -41,18 +41,33 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 def shingle_sets(texts: list[str | None], length: int) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's runs of ``length`` words; a shorter text is one run, an empty one none."""
+    return [found for found, _ in ranked_shingle_sets(texts, length, np.zeros(1, np.uint16))]
+
+
+def ranked_shingle_sets(texts: list[str | None], length: int, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """``shingle_sets``, each with the count of every run's rarest word by ``counts`` (see ``word_counts``)."""
     words, first = word_hashes(texts)
+    seen = counts[(words & np.uint64(len(counts) - 1)).astype(np.int64)]
     runs = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    rarest = np.full(len(runs), np.iinfo(counts.dtype).max, counts.dtype)
     for k in range(length):
         runs = runs * _ODD + words[k : k + len(runs)]
+        rarest = np.minimum(rarest, seen[k : k + len(runs)])
     runs = mixed(runs)
     found = []
     for lo, hi in zip(first[:-1].tolist(), first[1:].tolist()):
         if hi - lo >= length:
-            found.append(np.unique(runs[lo : hi - length + 1]))
+            shingles, at = np.unique(runs[lo : hi - length + 1], return_index=True)
+            found.append((shingles, rarest[lo + at]))
         elif hi > lo:
             run = (words[lo:hi] * powers(hi - lo)).sum(keepdims=True)
-            found.append(mixed(run + np.uint64(hi - lo)))
+            found.append((mixed(run + np.uint64(hi - lo)), seen[lo:hi].min(keepdims=True)))
         else:
-            found.append(np.zeros(0, np.uint64))
+            found.append((np.zeros(0, np.uint64), seen[:0]))
     return found
+
+
+def word_counts(texts: list[str | None], slots: int) -> np.ndarray:
+    """How many words fall into each of ``slots`` (a power of two), by their hashes."""
+    words, _ = word_hashes(texts)
+    return np.bincount((words & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
