@@ -5,10 +5,10 @@ frequent: sets that similar then share one of the first few, their prefix. Any o
 link; here frequent shingles come last, by their counts, and the others are ordered by their rarest word. Documents with
 equal sets fall together first. Documents that share a prefix shingle form a group:
 
-1. Every document is compared with its groups' leaders, the members with the least hash. Near copies share many groups
-   but few leaders, so this links most of them at a cost that grows with their number, not with its square.
-2. Where that linked a member with its group's leader, it needs no more. The others are compared with a member that
-   stands for this group alone, another one in each.
+1. Each group has a leader, the member with the least hash. Every document is compared with one of its leaders, the
+   least of all, and then with the least of those that it is not linked to yet. This links most near copies at a cost
+   that grows with their number, not with its square.
+2. Members that are not linked to their group yet are compared with a member that stands for this group alone.
 3. Groups whose members are all linked are done. In the others, pairs from different linked sets are compared.
 
 All comparisons first discard pairs by size and by a parity sketch, which never discards a similar pair, and then
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.llm.components import connected_components
@@ -205,7 +205,10 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     member = F.struct(F.xxhash64("shingle", "node").alias("draw"), "node", "n", "at")
     leader = F.struct(F.xxhash64("node").alias("draw"), "node", "n", "at")
     groups = postings.groupBy("shingle").agg(F.min(leader).alias("leader"), F.min(member).alias("first"), F.min("node").alias("lo"), F.max("node").alias("hi"))
-    shared = scratch.write("shared", postings.join(groups.where("lo <> hi").drop("lo", "hi"), "shingle").distinct())
+    shared = postings.join(groups.where("lo <> hi").drop("lo", "hi"), "shingle").distinct()
+    # The shared shingle before this one: two members that have it in common, too, meet in its group already.
+    before = F.lag("shingle").over(Window.partitionBy("node").orderBy("at"))
+    shared = scratch.write("shared", shared.withColumn("before", before))
 
     def fits(n_a: str, at_a: str, n_b: str, at_b: str) -> Column:
         """Sizes are alike enough, and the places leave room for enough common shingles if this is the first one."""
@@ -214,31 +217,34 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
         return room & (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * rule.percent)
 
     pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    def compared(groups: DataFrame, other: str, name: str) -> DataFrame:
-        """Links between the members of groups and one of their own."""
-        pairs = groups.where((F.col("node") != F.col(f"{other}.node")) & fits("n", "at", f"{other}.n", f"{other}.at"))
-        return _similar(pairs.select(*pair("node", f"{other}.node")).distinct(), nodes, docs, rule, scratch, name)
-
-    def labelled(links: DataFrame, name: str) -> DataFrame:
-        """The groups' members but the first, with what each of them and the first is linked to so far."""
+    def open_groups(links: DataFrame, other: str, name: str) -> DataFrame:
+        """The groups' members but their leader or first, with what each of the two is linked to so far."""
         linked = connected_components(links, scratch, f"{name}_linked")
-        first = linked.select(F.col("node").alias("first_node"), F.col("root").alias("first_label"))
-        found = shared.withColumn("first_node", F.col("first.node")).where("node <> first_node")
-        found = found.join(linked, "node", "left").join(first, "first_node", "left")
-        return scratch.write(f"{name}_labelled", found.select(
-            "shingle", "node", "n", "at", "first", F.coalesce("root", "node").alias("label"), F.coalesce("first_label", "first_node").alias("first_label")))
-
-    links = compared(shared, "leader", "leader")
-    open_ = labelled(links, "leader").where("label <> first_label")
-    links = links.unionByName(compared(open_, "first", "first"))
+        one = linked.select(F.col("node").alias("one"), F.col("root").alias("one_label"))
+        found = shared.withColumn("one", F.col(f"{other}.node")).where("node <> one")
+        found = found.join(linked, "node", "left").join(one, "one", "left")
+        return scratch.write(f"{name}_groups", found.select(
+            "shingle", "before", "node", "n", "at", "leader", "first", F.coalesce("root", "node").alias("label"), F.coalesce("one_label", "one").alias("one_label")))
+
+    def to_leader(groups: DataFrame, name: str) -> DataFrame:
+        """Links of every member to the least of its leaders, among ``groups``."""
+        near = groups.where((F.col("node") != F.col("leader.node")) & fits("n", "at", "leader.n", "leader.at"))
+        least = near.groupBy("node").agg(F.min(F.struct("leader.draw", "leader.node")).alias("leader"))
+        return _similar(least.select(*pair("node", "leader.node")).distinct(), nodes, docs, rule, scratch, name)
+
+    links = to_leader(shared, "leader")
+    links = links.unionByName(to_leader(open_groups(links, "leader", "leader").where("label <> one_label"), "second"))
+    to_first = open_groups(links, "first", "second").where((F.col("label") != F.col("one_label")) & fits("n", "at", "first.n", "first.at"))
+    links = links.unionByName(_similar(to_first.select(*pair("node", "first.node")).distinct(), nodes, docs, rule, scratch, "first"))
 
     # Whoever is linked already needs no further comparison with each other. Of any two others in a group, one at least
     # is not linked to the group's first member; and that one has been compared with all.
-    members = labelled(links, "first")
-    left = members.where("label <> first_label").select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("label").alias("label_a"))
-    right = members.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), F.col("label").alias("label_b"), F.col("first_label").alias("first_b"))
+    members = open_groups(links, "first", "first")
+    left = members.where("label <> one_label").select("shingle", F.col("before").alias("before_a"), F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("label").alias("label_a"))
+    right = members.select("shingle", F.col("before").alias("before_b"), F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), F.col("label").alias("label_b"), F.col("one_label").alias("first_b"))
     once = (F.col("label_b") == F.col("first_b")) | (F.col("a") < F.col("b"))
-    others = left.join(right, "shingle").where((F.col("label_a") != F.col("label_b")) & once & fits("n_a", "at_a", "n_b", "at_b"))
+    new = ~F.coalesce(F.col("before_a") == F.col("before_b"), F.lit(False))
+    others = left.join(right, "shingle").where((F.col("label_a") != F.col("label_b")) & once & new & fits("n_a", "at_a", "n_b", "at_b"))
     links = links.unionByName(_similar(others.select(*pair("a", "b")).distinct(), nodes, docs, rule, scratch, "other"))
     roots = connected_components(links, scratch, "roots")
 
