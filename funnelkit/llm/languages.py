@@ -7,11 +7,10 @@ one for each passage.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.llm.texts import as_bytes, by_size, per_text
@@ -45,7 +44,6 @@ SCRIPT_NAMES = ["Latin", *dict.fromkeys(name for name, _, _ in SCRIPTS)]
 
 #: A-Z in lower case; every other ASCII character that is no letter becomes a blank.
 _LETTERS = np.array([c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256)], np.uint8)
-_LETTER = re.compile(r"[^\W\d_]")
 SCHEMA = "lang_pred string, score double, spans string"
 
 
@@ -150,7 +148,7 @@ class LanguageModel:
         found = []
         for k, text in enumerate(texts):
             lo, hi = first[k], first[k + 1]
-            if lo == hi or not _LETTER.search(text or ""):
+            if lo == hi or not any(map(str.isalpha, text or "")):
                 found.append((UNDETERMINED, 0.0, ""))
                 continue
             own = path[lo:hi]
@@ -193,21 +191,22 @@ def viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray
 
 
 def fit_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, seed: int = 7) -> LanguageModel:
-    """Fits a model on about ``texts_per_language`` whole texts of each language in ``docs`` (text, lang).
+    """Fits a model on ``texts_per_language`` whole texts of each language in ``docs`` (text, lang), or all if fewer.
 
-    Rows without a language or text are not used. Texts are chosen by a hash, so a rerun learns the same model. If no
-    row is labelled, every text is undetermined.
+    Rows without a language or text are not used, and equal texts of a language count once. Texts are chosen by a hash,
+    so a rerun learns the same model. If no row is labelled, every text is undetermined.
     """
-    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not counts:
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text", F.lit(seed)).alias("key"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = labelled.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= texts_per_language)
+    # A bounded number of keys for each language.
+    picked = labelled.join(F.broadcast(chosen.drop("place")), ["lang", "key"]).dropDuplicates(["lang", "key"])
+    texts: dict[str, list[str]] = {}
+    for row in sorted(picked.toLocalIterator(), key=lambda r: (r["lang"], r["key"])):
+        texts.setdefault(row["lang"], []).append(row["text"])
+    if not texts:
         return LanguageModel([UNDETERMINED], np.zeros((len(ORDERS), 1 << TABLE_BITS, 1), np.float32),
                              np.zeros((len(SCRIPT_NAMES), 1), np.float32))
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts_per_language / n))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
-    texts: dict[str, list[str]] = {lang: [] for lang in counts}
-    for row in chosen.toLocalIterator():
-        texts[row["lang"]].append(row["text"])
     return LanguageModel.fit(texts)
 
 
