@@ -77,6 +77,11 @@ class SuffixIndex:
         self.levels[-2:] = [(2 * size, name, merged)]
         self.scratch.remove(a, b)
 
+    def close(self) -> None:
+        """Frees the arrays; what batches share has been stored apart."""
+        self.scratch.remove(*[name for _, name, _ in self.levels])
+        self.levels = []
+
 
 def _ranges(shared: DataFrame, docs: DataFrame, scratch: Scratch, crowd: int) -> DataFrame:
     """Bytes (doc, tag, lo, hi) covered by strings that start earlier, from all entries with shared suffixes."""
@@ -134,7 +139,10 @@ def remove_repeats(docs: DataFrame, batches: int = 3, slices: int | None = None,
         inside = F.col("doc") >= lo
         part = index.add(rows.where(inside if hi is None else inside & (F.col("doc") < hi)), size)
         shared = part if shared is None else shared.unionByName(part)
-    found = scratch.write("ranges", _ranges(shared.distinct(), rows, scratch, crowd))
+    index.close()
+    # An entry may come more than once, which only repeats its range.
+    found = scratch.write("ranges", _ranges(shared, rows, scratch, crowd))
+    scratch.remove("firsts", "partial", *[f"shared_{k + 1}" for k in range(index.added)])
     by_doc = found.groupBy("doc", "tag").agg(F.collect_list("lo").alias("lo"), F.collect_list("hi").alias("hi"))
 
     @F.pandas_udf("kept binary, starts array<long>, ends array<long>")

@@ -17,6 +17,7 @@ class Scratch:
         self.spark = spark
         self.root = job_dir(spark, "llm", job, new_run_id())
         self.written: set[str] = set()
+        self.tables: dict[str, str] = {}  # names in the session's catalog
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Stores ``df`` and returns the stored table."""
@@ -36,6 +37,7 @@ class Scratch:
         (rows.sortWithinPartitions(key).write.bucketBy(slices, key).sortBy(key)
            .option("path", path).saveAsTable(f"`t{table}`"))
         self.written.add(name)
+        self.tables[name] = f"`t{table}`"
         return self.spark.table(f"`t{table}`")
 
     def remove(self, *names: str) -> None:
@@ -43,6 +45,8 @@ class Scratch:
         jvm = self.spark.sparkContext._jvm
         for name in names:
             if name in self.written:
+                if name in self.tables:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self.tables.pop(name)}")
                 path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
                 path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
                 self.written.remove(name)
