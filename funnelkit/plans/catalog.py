@@ -17,7 +17,7 @@ def _jobs() -> dict[str, Job]:
     skip = {"inputs", "funnel_fact", "format_trend", "snapshot_base", "build_and_publish", "measure_summary",
             "refresh_snapshot", "batch_id_for", "ingest_web_visits", "clean_visits", "upsert_deals",
             "upsert_contacts", "refresh_fact", "published_fact", "up_to_date", "report_fact",
-            "publish_fact_as_known", "changes_between",
+            "publish_fact_as_known", "changes_between", "merge_people",
             "refresh_visitor_summaries", "refresh_response_summaries"}
     found: dict[str, Job] = {}
     for module in modules:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.operators import dimensions, geography, meetings, visitors
 from funnelkit.operators import deals as deal_ops
 from funnelkit.operators import facts as fact_ops
+from funnelkit.plans.presets import OUTLOOK_MONTH
 from funnelkit.sources.tables import FunnelInputs, read_table
 
 
@@ -163,3 +166,18 @@ def contact_journey(spark: SparkSession, root: str) -> DataFrame:
     from funnelkit.operators.journey import contact_journey as journey
 
     return journey(inputs(spark, root))
+
+
+def engagement_credit(spark: SparkSession, root: str) -> DataFrame:
+    """Wins and revenue credited to the calls, emails, meetings and tasks that came before the close."""
+    from funnelkit.operators.credit import engagement_credit as credit
+
+    return credit(*[read_table(spark, root, t) for t in ("deals", "engagement_contacts", "engagements")])
+
+
+def cohort_outlook(spark: SparkSession, root: str, last_month: dt.date | None = OUTLOOK_MONTH) -> DataFrame:
+    """Wins of each monthly lead cohort and how many it will end up with; without a month, the last full one."""
+    from funnelkit.operators.outlook import cohort_outlook as outlook
+
+    this_month = dt.datetime.now(dt.timezone.utc).date().replace(day=1)
+    return outlook(read_table(spark, root, "deals"), last_month or (this_month - dt.timedelta(days=1)).replace(day=1))

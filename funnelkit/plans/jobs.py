@@ -14,8 +14,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.operators import geography, quality, upserts
+from funnelkit.operators import gaps, geography, people, quality, upserts
 from funnelkit.operators.facts import funnel_facts
+from funnelkit.plans.presets import GAPS_AS_OF
 from funnelkit.schemas import FACT_COLUMNS, INPUT_SCHEMAS, TOTAL
 from funnelkit.sources import keyed, snapshots
 from funnelkit.sources.tables import (
@@ -242,3 +243,26 @@ def input_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("run_id") == run_id).select(
         "table_name", "rule", "bad_rows", "total_rows"
     )
+
+
+def source_gaps(spark: SparkSession, root: str, as_of: dt.date | None = GAPS_AS_OF) -> DataFrame:
+    """Days on which a raw input fell silent or far below its usual level; without a date, up to yesterday."""
+    yesterday = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
+    return gaps.source_gaps({t: read_table(spark, root, t) for t in gaps.DATED_BY}, as_of or yesterday)
+
+
+def merge_people(spark: SparkSession, root: str, base: str) -> snapshots.Published:
+    """Publishes the person of every contact, and the contact tables with one row or id per person."""
+    persons = people.people(read_table(spark, root, "contacts")).checkpoint()
+    moved = {t: people.move_rows(read_table(spark, root, t), persons) for t in ("deals", "engagement_contacts", "sales_summary")}
+    # An engagement of two contacts that are one person is linked to it once.
+    moved["engagement_contacts"] = moved["engagement_contacts"].distinct()
+    tables = {"people": persons, "contacts": people.merge_contacts(read_table(spark, root, "contacts"), persons), **moved}
+    return snapshots.publish(spark, base, {t: (df, ()) for t, df in tables.items()}, dt.datetime.now(dt.timezone.utc))
+
+
+def contact_merge(spark: SparkSession, root: str) -> DataFrame:
+    """One row per person behind the CRM contacts, with all that the merge moves to it."""
+    merged = merge_people(spark, root, job_dir(spark, "contact_merge", key_for(root)))
+    names = ("people", "contacts", "deals", "engagement_contacts", "sales_summary")
+    return people.person_counts(*[snapshots.read_published(spark, merged, t) for t in names])

@@ -64,3 +64,9 @@ def lookback_window(as_of: dt.date, days: int = LOOKBACK_DAYS) -> tuple[dt.date,
 
 # Figures reported before this instant are compared with today's.
 REPORTED_AT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
+# The last month whose wins count as known when cohorts are projected.
+OUTLOOK_MONTH = dt.date(2024, 6, 1)
+
+# The last day on which the raw inputs are checked for gaps.
+GAPS_AS_OF = dt.date(2024, 12, 29)

@@ -38,6 +38,7 @@ _RAW_ONLY = {
     "contract_values", "visitor_cohorts", "visitor_retention_weekly", "tour_outcomes_monthly", "spend_by_market",
     "deal_cycle_times", "lead_source_funnel", "meeting_extract", "meeting_type_monthly", "scoped_lead_facts",
     "open_deals_month_end", "contact_journey", "inside_sales_effect", "page_flow",
+    "engagement_credit", "cohort_outlook", "source_gaps", "contact_merge",
     "sales_contacts", "sales_engagement_total", "sales_scorecard", "sales_scorecard_by_city",
     "sales_engagement_trend", "sales_resolution_counts", "sales_response_distribution", "session_locations",
     "web_visits_ingest", "deal_current_state", "crm_contact_upsert", "deal_state_stream",
