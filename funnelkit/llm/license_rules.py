@@ -65,9 +65,24 @@ LICENSES: dict[str, list[str]] = {
     "zope": ["zope public"],
 }
 
+#: Names that are also ordinary words, programs or organisations. "Provided by Apache" or "distributed with Vim" grants
+#: nothing, so these need the word "license" beside them, or a text that is "licensed" or "released under" them.
+ORDINARY_NAMES: set[str] = {
+    "apache", "bsd", "freebsd", "expat", "isc", "internet systems consortium", "mit", "openssl", "postgresql",
+    "proprietary", "commercial software", "python software foundation", "psf", "ruby", "vim", "x11", "zlib(?: libpng)?",
+}
+
 #: Sentences that open or mark the full text of a license, as normalised words.
 FULL_TEXTS: list[tuple[str, str]] = [
     ("apache-2", "you may not use this file except in compliance with the license"),
+    ("agpl", "gnu affero general public license as published by the free software foundation"),
+    ("boost", "free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("epl", "accompanying materials are made available under the terms of the eclipse public license"),
+    ("lgpl", "gnu (?:lesser|library) general public license as published by the free software foundation"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license"),
+    ("ofl", "this font software is licensed under the sil open font license"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee"),
+    ("wtfpl", "everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it"),
     ("bsd", "redistributions? (?:and use|of source code)(?: in source and binary forms)?"),
     ("bsd-3", "neither the name of .{1,80} nor the names of its contributors may be used"),
     ("gpl", "you can redistribute it and or modify it under the terms of"),
@@ -82,12 +97,16 @@ FULL_TEXTS: list[tuple[str, str]] = [
 _GRANTED = ["licensed", "licenced", "released", "distributed", "published", "available", "provided", "covered", "offered"]
 _BY = ["under", "by", "with"]
 
+_TERMS = "(?:the |an? )?(?:terms of )?(?:the )?"
+_VERSION = "(?: (?:version |v)?\\d+(?: \\d)?)?"
+_GRANT = f"(?:{'|'.join(_GRANTED)}) (?:{'|'.join(_BY)}) {_TERMS}{{name}}"
+#: The grant of a license whose name is ordinary.
+ORDINARY_GRANT = f"(?:{_GRANT} licen[sc]e|(?:licen[sc]ed|released) under {_TERMS}{{name}}){_VERSION}"
+
 #: Form: (confidence, regular expression around a license's name).
 FORMS: dict[str, tuple[float, str]] = {
     "identifier": (1.0, "spdx license identifier {name}"),
-    "grant": (0.95, f"(?:{'|'.join(_GRANTED)}) (?:{'|'.join(_BY)}) "
-                    "(?:the |an? )?(?:terms of )?(?:the )?{name}(?: licen[sc]e)?"
-                    "(?: (?:version |v)?\\d+(?: \\d)?)?"),
+    "grant": (0.95, f"{_GRANT}(?: licen[sc]e)?{_VERSION}"),
     "subject": (0.9, "(?:subject to|governed by|dual licensed with|see) (?:the )?(?:terms of )?(?:the )?{name}"
                      "(?: licen[sc]e)"),
     "title": (0.7, "{name} licen[sc]e"),
@@ -124,7 +143,8 @@ def build_rules() -> list[Rule]:
     for order, (form, (confidence, around)) in enumerate(FORMS.items()):
         for label, names in LICENSES.items():
             for name in names:
-                text = around.format(name=f"(?:{name})")
+                form_text = ORDINARY_GRANT if form == "grant" and name in ORDINARY_NAMES else around
+                text = form_text.format(name=f"(?:{name})")
                 found.append((10 * order, -len(name), label, confidence, CUES[form], _keyword(name), text))
     found += [(15, 0, label, 0.9, (b"",), _keyword(text), f"(?:{text})") for label, text in FULL_TEXTS]
     return [Rule(p, label, c, cues, key, re.compile(f"(?<= ){text}(?= )".encode()))
