@@ -2,7 +2,8 @@
 
 Runs of five words that a document shares with a benchmark item seed a comparison. The longest common runs that do not
 overlap are marked as tiles, again and again, until none of five words is left. The tiles' share of the item's words
-tells whether the document holds the item, also when its sentences stand in another order.
+tells whether the document holds the item, also when its sentences stand in another order. An item of under five words
+has no seed; it is compared whole, as ordinary prose may hold so short a phrase by chance.
 """
 
 from __future__ import annotations
@@ -82,10 +83,13 @@ class Benchmark:
     def __init__(self, items: list[tuple[str, str]]):
         self.vocabulary: dict[str, int] = {}
         self.items: list[tuple[str, np.ndarray]] = []
+        self.short: dict[tuple[int, ...], list[str]] = defaultdict(list)
         seeds: dict[int, set[int]] = defaultdict(set)
         for item_id, text in items:
             words = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in
                               _WORD.findall(text.lower())], np.int64)
+            if 0 < len(words) < SHORTEST:
+                self.short[tuple(words.tolist())].append(item_id)
             for value in rolling_hashes(words, SHORTEST).tolist():
                 seeds[value].add(len(self.items))
             self.items.append((item_id, words))
@@ -96,10 +100,13 @@ class Benchmark:
         return [(self.items_in(text or ""),) for text in texts]
 
     def items_in(self, text: str) -> list[dict]:
-        """The items whose words the text's tiles cover to ``COVERAGE`` or more."""
+        """The items whose words the text's tiles cover to ``COVERAGE`` or more, and short items that are the whole text."""
         number = self.vocabulary.get
         # Words unknown to the benchmark are 0 and match nothing.
         words = np.array([number(w, 0) for w in _WORD.findall(text.lower())], np.int64)
+        if len(words) < SHORTEST:
+            same = self.short.get(tuple(words.tolist()), [])
+            return [{"item_id": item_id, "coverage": 1.0, "n_tiles": 1} for item_id in same]
         hashes = rolling_hashes(words, SHORTEST)
         if not len(hashes) or not len(self.sorted_seeds):
             return []
@@ -144,7 +151,8 @@ def _scans(benchmark: DataFrame) -> list[Benchmark]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that it holds: doc_id, item_id, coverage, n_tiles.
 
-    Documents that hold no item are not listed. Null texts, and items of fewer than five words, match nothing.
+    Documents that hold no item are not listed. Null texts and items without words match nothing; an item of fewer than
+    five words matches documents that hold the same words and no others.
     """
     found = None
     for block in _scans(benchmark):
