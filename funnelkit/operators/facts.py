@@ -21,7 +21,7 @@ from funnelkit.operators.deals import contract_value_expr, current_deals
 from funnelkit.operators.geography import city_regions, locations, market_city_expr
 from funnelkit.operators.joins import small_side
 from funnelkit.operators.meetings import classify_meetings
-from funnelkit.operators.visitors import first_visits
+from funnelkit.operators.visitors import busy_visitors, first_visits
 from funnelkit.schemas import FACT_COLUMNS
 from funnelkit.sources.tables import FunnelInputs
 
@@ -94,28 +94,31 @@ VISIT_KEY = ("visitor_id", "visit_date", "unit", "city", "product", "is_paid")
 def traffic_groups(web_visits: DataFrame, geo: DataFrame) -> DataFrame:
     """Distinct visitors per visit day, unit, city, region, stated product, paid flag and cohort.
 
-    Plan, chosen for a crawler id holding a tenth of all rows:
-    1. broadcast-join the tiny city->region lookup (unknown cities drop);
-    2. de-duplicate (visitor, day, dimensions, region) - hashed on all of
-       them, so no single key dominates a task;
-    3. join the de-duplicated rows to each visitor's first date (computed
-       over all rows, before the city filter) - the hot visitor now has one
-       row per distinct day and dimension, not one per hit;
-    4. count rows per group, which counts distinct visitors, a null id as one.
+    First dates are taken over all rows, before visits to unknown cities drop.
     """
     visits = web_visits.select(*VISIT_KEY)
     return traffic_groups_from(visits, first_visits(web_visits), geo)
 
 
 def traffic_groups_from(visits: DataFrame, cohorts: DataFrame, geo: DataFrame) -> DataFrame:
-    """Traffic groups from visitor-day rows (``VISIT_KEY`` columns) and (visitor_id, cohort_date)."""
-    regions = small_side(city_regions(geo).select("city", "region"))
-    located = visits.join(regions, "city").distinct()
-    cohorts = cohorts.withColumnRenamed("visitor_id", "cohort_visitor")
-    joined = located.join(cohorts, located.visitor_id.eqNullSafe(cohorts.cohort_visitor))
-    return joined.groupBy(
-        "visit_date", "unit", "city", "region", "product", "is_paid", "cohort_date"
-    ).agg(F.count(F.lit(1)).alias("visits"))
+    """Traffic groups from visitor-day rows (``VISIT_KEY`` columns) and (visitor_id, cohort_date).
+
+    Visits are shuffled once, by visitor: there they are de-duplicated and meet
+    their first date. A crawler id can hold a tenth of all rows, so the rows of
+    such ids (and of the null id) are de-duplicated by all columns instead and
+    get their first date from a broadcast. Rows are then counted per group,
+    which counts distinct visitors, a null id as one. Regions are joined to the counts.
+    """
+    regions = small_side(city_regions(geo).select("city", "region").distinct())
+    cities = small_side(city_regions(geo).select("city").distinct())
+    busy = F.col("visitor_id").isNull() | F.array_contains(busy_visitors(visits), F.col("visitor_id"))
+    placed = visits.join(cities, "city", "left_semi").select(*VISIT_KEY)
+    usual = placed.where(~busy).repartition("visitor_id").distinct().join(cohorts.where(~busy), "visitor_id")
+    firsts = F.broadcast(cohorts.where(busy).withColumnRenamed("visitor_id", "busy_visitor"))
+    crowded = placed.where(busy).distinct().join(firsts, F.col("visitor_id").eqNullSafe(F.col("busy_visitor")))
+    keys = ("visit_date", "unit", "city", "product", "is_paid", "cohort_date")
+    counts = usual.select(*keys).unionAll(crowded.select(*keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("visits"))
+    return counts.join(regions, "city")
 
 
 def traffic_facts_from_groups(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions.calendar import period_start
@@ -17,6 +17,15 @@ def first_visits(web_visits: DataFrame) -> DataFrame:
     return web_visits.groupBy("visitor_id").agg(F.min("visit_date").alias("cohort_date"))
 
 
+def busy_visitors(visits: DataFrame) -> Column:
+    """Ids that hold over a thousandth of all rows, as an array that a query finds when it runs.
+
+    Counts are estimates: use it to spread work, not to choose rows.
+    """
+    top = visits.agg(F.expr("approx_top_k(visitor_id, 1000, 20000)").alias("top"), F.count(F.lit(1)).alias("rows"))
+    return top.select(F.expr("transform(filter(top, x -> x.item IS NOT NULL AND x.count * 1000 > rows), x -> x.item)")).scalar()
+
+
 def visitor_cohorts(web_visits: DataFrame) -> DataFrame:
     """First visit date of every visitor with its week, month and quarter, and its row count."""
     out = web_visits.groupBy("visitor_id").agg(
