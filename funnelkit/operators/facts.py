@@ -293,16 +293,23 @@ def tour_facts(
     return tour_facts_from_tours(tours(meetings, engagement_contacts, contacts, engagements, config), geo, config)
 
 
-def funnel_facts(inputs: FunnelInputs, config: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The whole fact: union by name of the seven row sets, over all input with no date limit."""
+def funnel_facts(inputs: FunnelInputs, config: FunnelConfig = DEFAULT_CONFIG, by_date: bool = False) -> DataFrame:
+    """The whole fact: union by name of the seven row sets, over all input with no date limit.
+
+    With ``by_date`` each partition's rows of a measure come in order of event
+    date. Source rows are sorted for it, before each becomes three wide rows.
+    """
+    dated = (lambda df, column: df.sortWithinPartitions(column)) if by_date else (lambda df, column: df)
     current = current_deals(inputs.deals)
+    booked = tours(inputs.meetings, inputs.engagement_contacts, inputs.contacts, inputs.engagements, config)
     parts = [
-        spend_facts(inputs.spend, inputs.geo, config),
-        traffic_facts(inputs.web_visits, inputs.geo, config),
-        lead_facts(inputs.contacts, inputs.geo, config),
-        opportunity_facts(inputs.deals, config, current),
-        tour_facts(inputs.meetings, inputs.engagement_contacts, inputs.contacts, inputs.engagements, inputs.geo, config),
-        won_facts(inputs.deals, config, current),
-        revenue_facts(inputs.deals, config, current),
+        spend_facts(dated(inputs.spend, "campaign_date"), inputs.geo, config),
+        traffic_facts_from_groups(dated(traffic_groups(inputs.web_visits, inputs.geo), "visit_date"), config),
+        lead_facts(dated(inputs.contacts, "create_date"), inputs.geo, config),
+        opportunity_facts(inputs.deals, config, dated(current, "create_date")),
+        _tour_rows(dated(booked, "tour_time"), inputs.geo, "tour_scheduled", "tour_time", config),
+        _tour_rows(dated(booked, "created_at"), inputs.geo, "tour_created", "created_at", config),
+        won_facts(inputs.deals, config, dated(current, "close_date")),
+        revenue_facts(inputs.deals, config, dated(current, "close_date")),
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelkit.config import MEASURES
 from funnelkit.operators import changes, reconciliation, restatement
 from funnelkit.operators.facts import funnel_facts
 from funnelkit.plans.jobs import build_and_publish, report_fact, up_to_date
@@ -27,8 +28,8 @@ def fact_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_fact_as_known(spark: SparkSession, root: str, base: str, at: dt.datetime) -> snapshots.Published:
     """Publishes the fact built on the rows known before ``at``, dated by that time."""
-    fact = funnel_facts(restatement.known_before(FunnelInputs.load(spark, root), at))
-    return snapshots.publish(spark, base, {"fact": (fact, ("measure",))}, at, sort_within={"fact": ("event_date",)})
+    fact = funnel_facts(restatement.known_before(FunnelInputs.load(spark, root), at), by_date=True)
+    return snapshots.publish(spark, base, {"fact": (fact, ("measure",))}, at, values={"fact": MEASURES})
 
 
 def _checksums(spark: SparkSession, published: snapshots.Published) -> DataFrame:

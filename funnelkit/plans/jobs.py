@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelkit.config import MEASURES
 from funnelkit.operators import gaps, geography, people, quality, upserts
 from funnelkit.operators.facts import funnel_facts
 from funnelkit.plans.presets import GAPS_AS_OF
@@ -53,13 +54,13 @@ def build_and_publish(
         log.warning("city %r is listed under %d regions (%s); its spend and traffic rows repeat per region",
                     row.city, row.pairs, row.regions)
     tables = {
-        "fact": (funnel_facts(inputs), ("measure",)),
+        "fact": (funnel_facts(inputs, by_date=True), ("measure",)),
         "sales_summary": (inputs.sales_summary, ()),
         "sales_detail": (inputs.sales_detail, ()),
         "geo_conflicts": (conflicts, ()),
     }
     when = published_at or dt.datetime.now(dt.timezone.utc)
-    published = snapshots.publish(spark, base, tables, when, sort_within={"fact": ("event_date",)})
+    published = snapshots.publish(spark, base, tables, when, values={"fact": MEASURES})
     snapshots.publish(spark, _sources_base(published), {"sources": (sources, ())}, when)
     return published
 

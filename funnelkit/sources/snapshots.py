@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,11 +99,14 @@ def publish(
     base: str,
     tables: dict[str, tuple[DataFrame, tuple[str, ...]]],
     published_at: dt.datetime,
-    sort_within: dict[str, tuple[str, ...]] | None = None,
+    values: dict[str, Sequence[str]] | None = None,
     sliced: dict[str, tuple[DataFrame | None, str, list[str]]] | None = None,
 ) -> Published:
     """Writes ``tables`` ({name: (frame, partition columns)}) and then records them as current.
 
+    ``values`` may list all values of a table's only partition column. Each is then
+    written on its own, in the order in which its rows come, so that no rows are sorted by it.
+
     ``sliced`` maps a table to (new rows or None, slice column, carried
     slice folders). New rows are written as one folder per slice value -
     the files keep every column - and the table becomes those folders plus
@@ -111,16 +115,16 @@ def publish(
     base = base.rstrip("/")
     run_id = new_run_id()
     for name, (df, partition_by) in tables.items():
-        out = df
-        order = list(partition_by) + list((sort_within or {}).get(name, ()))
-        if order:
-            # Local sort only: files come out grouped by partition and ordered by date,
-            # which tightens row-group statistics for date filters.
-            out = out.sortWithinPartitions(*order)
-        writer = out.write.mode("errorifexists")
+        path = f"{base}/runs/{run_id}/{name}"
+        if name in (values or {}):
+            (column,) = partition_by
+            for value in values[name]:
+                df.where(F.col(column) == value).drop(column).write.mode("errorifexists").parquet(f"{path}/{column}={value}")
+            continue
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{base}/runs/{run_id}/{name}")
+        writer.parquet(path)
     slices: dict[str, list[str]] = {}
     schemas: dict[str, str] = {}
     for name, (df, column, carried) in (sliced or {}).items():

@@ -44,6 +44,14 @@ def test_unfinished_publish_is_invisible(spark, scratch_dir):
     assert snapshots.read_published(spark, snapshots.current(spark, base), "t").count() == 3
 
 
+def test_listed_values_are_written_in_the_order_of_their_rows(spark, scratch_dir):
+    rows = spark.range(3000, numPartitions=1).select((F.col("id") % 2).cast("string").alias("part"), (-F.col("id")).alias("n"))
+    published = snapshots.publish(spark, tempfile.mkdtemp(dir=scratch_dir), {"t": (rows, ("part",))}, NOW, values={"t": ["0", "1"]})
+    stored = snapshots.read_published(spark, published, "t")
+    assert [r.n for r in stored.where("part = 1").collect()] == list(range(-1, -3000, -2))
+    assert stored.count() == 3000
+
+
 def test_fact_is_partitioned_by_measure(spark, scratch_dir):
     root, base = data_root("sf0.001"), tempfile.mkdtemp(dir=scratch_dir)
     published = jobs.build_and_publish(spark, root, base, NOW)
