@@ -10,18 +10,23 @@ NO_PAGE, ENTRY, EXIT = "(not set)", "(entry)", "(exit)"
 #: Hits of one visit are ordered in blocks of this many hit numbers, so that a huge visit is spread over many tasks.
 BLOCK = 10_000
 
+#: Hits that one task puts in order. Pages compress so well that shuffled bytes say little about the memory they need.
+TASK_HITS = 500_000
 
-def page_flow(sessions: DataFrame, hits: DataFrame, block: int = BLOCK) -> DataFrame:
+
+def page_flow(sessions: DataFrame, hits: DataFrame, block: int = BLOCK, task_hits: int = TASK_HITS) -> DataFrame:
     """Steps between successive pages of a visit, with entries and exits, their visits and share per page.
 
     Hits are ordered inside blocks of ``block`` hit numbers; only the first and
     last page of each block then meet to link the blocks of a visit. Steps are
     counted per visit before visits without a session are dropped, so a visit
-    with many hits joins as few rows. Pages are paths up to their first '?'.
+    with many hits joins as few rows. More hits are dealt to more tasks, about
+    ``task_hits`` to each, so a task's memory does not grow with them. Pages are paths up to their first '?'.
     """
     page = F.coalesce(F.substring_index("page_path", "?", 1), F.lit(NO_PAGE)).alias("page")
     placed = hits.select("visit_id", F.floor(F.col("hit_number") / block).alias("block"), "hit_number", page)
-    single = placed.repartition("visit_id", "block").dropDuplicates(["visit_id", "block", "hit_number"])
+    tasks = hits.count() // task_hits + 1
+    single = placed.repartition(tasks, "visit_id", "block").dropDuplicates(["visit_id", "block", "hit_number"])
     inside = Window.partitionBy("visit_id", "block").orderBy("hit_number")
     # Every hit leads to the next one of its block; each block's first hit is also kept as its way in.
     ordered = single.select(

@@ -7,6 +7,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from shuffles import shuffles
 from tables import d, frame, inputs, ts
 
 from funnelkit.__main__ import controls
@@ -67,6 +68,15 @@ def test_changes_turn_the_old_fact_into_the_new_one(tables):
     assert fact_changes(new, new).collect() == []
 
 
+def test_more_hits_are_ordered_by_more_tasks(spark):
+    hits = frame(spark, "hits", [dict(visit_id=v, hit_number=n, page_path=f"/{n % 3}") for v in range(100) for n in range(10)])
+    sessions = frame(spark, "sessions", [dict(visit_id=v) for v in range(100)])
+    whole, dealt = page_flow(sessions, hits), page_flow(sessions, hits, task_hits=50)
+    found = shuffles(dealt)
+    assert (1000, 21) in found, found
+    assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_raw_totals_explain_the_fact(tables):
     rows = {r.measure: r for r in fact_reconciliation(tables, funnel_facts(tables)).collect()}
     assert len(rows) == 8 and all(r.source - r.unplaced - r.uncredited + r.duplicated == r.fact for r in rows.values())
