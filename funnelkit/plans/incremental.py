@@ -126,13 +126,19 @@ def refresh_fact(
             .parquet(keys_path)
         )
         firsts = rows.groupBy("visitor_id").agg(F.min("visit_date").alias("cohort_date"))
-        cohorts = cohorts_old.unionByName(firsts).groupBy("visitor_id").agg(F.min("cohort_date").alias("cohort_date"))
-        moved = firsts.alias("n").join(
-            cohorts_old.alias("o"), F.col("n.visitor_id").eqNullSafe(F.col("o.visitor_id"))
-        ).where(F.col("n.cohort_date") < F.col("o.cohort_date")).select(F.col("n.visitor_id").alias("visitor_id"))
         stored = spark.read.parquet(keys_path)
-        moved_months = stored.join(moved, stored.visitor_id.eqNullSafe(moved.visitor_id), "left_semi")
-        months = keys.select("visit_month").union(moved_months.select("visit_month")).distinct()
+        # The months of the batch are the names of its folders; no visit is read for them.
+        months = stored.where(F.col("batch") == _batch_id(fresh["web_visits"])).select("visit_month")
+        if previous is None:
+            cohorts = firsts
+        else:
+            cohorts = cohorts_old.unionByName(firsts).groupBy("visitor_id").agg(F.min("cohort_date").alias("cohort_date"))
+            moved = firsts.alias("n").join(
+                cohorts_old.alias("o"), F.col("n.visitor_id").eqNullSafe(F.col("o.visitor_id"))
+            ).where(F.col("n.cohort_date") < F.col("o.cohort_date")).select(F.col("n.visitor_id").alias("visitor_id"))
+            moved_months = stored.join(moved, stored.visitor_id.eqNullSafe(moved.visitor_id), "left_semi")
+            months = months.union(moved_months.select("visit_month"))
+        months = months.distinct()
         restate = {r.visit_month for r in months.collect()}  # bounded by the calendar
     else:
         cohorts, restate = cohorts_old, set()
