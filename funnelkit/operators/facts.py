@@ -100,6 +100,26 @@ def traffic_groups(web_visits: DataFrame, geo: DataFrame) -> DataFrame:
     return traffic_groups_from(visits, first_visits(web_visits), geo)
 
 
+def _once(visits: DataFrame, busy: Column) -> tuple[DataFrame, DataFrame]:
+    """Distinct visits of usual visitors, each visitor's in one place, and those of ``busy`` ones, spread over all tasks."""
+    return visits.where(~busy).repartition("visitor_id").distinct(), visits.where(busy).distinct()
+
+
+def _busy(visits: DataFrame) -> Column:
+    return F.col("visitor_id").isNull() | F.array_contains(busy_visitors(visits), F.col("visitor_id"))
+
+
+def distinct_visits(web_visits: DataFrame, geo: DataFrame) -> DataFrame:
+    """All distinct visits (``VISIT_KEY`` columns), those to unknown cities included.
+
+    Visits to known cities are found as ``traffic_groups`` finds them, so a plan with both moves them once.
+    """
+    visits = web_visits.select(*VISIT_KEY)
+    cities, busy = small_side(city_regions(geo).select("city").distinct()), _busy(visits)
+    sides = [visits.join(cities, "city", how).select(*VISIT_KEY) for how in ("left_semi", "left_anti")]
+    return reduce(DataFrame.unionAll, [part for side in sides for part in _once(side, busy)])
+
+
 def traffic_groups_from(visits: DataFrame, cohorts: DataFrame, geo: DataFrame) -> DataFrame:
     """Traffic groups from visitor-day rows (``VISIT_KEY`` columns) and (visitor_id, cohort_date).
 
@@ -111,11 +131,12 @@ def traffic_groups_from(visits: DataFrame, cohorts: DataFrame, geo: DataFrame) -
     """
     regions = small_side(city_regions(geo).select("city", "region").distinct())
     cities = small_side(city_regions(geo).select("city").distinct())
-    busy = F.col("visitor_id").isNull() | F.array_contains(busy_visitors(visits), F.col("visitor_id"))
+    busy = _busy(visits)
     placed = visits.join(cities, "city", "left_semi").select(*VISIT_KEY)
-    usual = placed.where(~busy).repartition("visitor_id").distinct().join(cohorts.where(~busy), "visitor_id")
+    usual, crowded = _once(placed, busy)
+    usual = usual.join(cohorts.where(~busy), "visitor_id")
     firsts = F.broadcast(cohorts.where(busy).withColumnRenamed("visitor_id", "busy_visitor"))
-    crowded = placed.where(busy).distinct().join(firsts, F.col("visitor_id").eqNullSafe(F.col("busy_visitor")))
+    crowded = crowded.join(firsts, F.col("visitor_id").eqNullSafe(F.col("busy_visitor")))
     keys = ("visit_date", "unit", "city", "product", "is_paid", "cohort_date")
     counts = usual.select(*keys).unionAll(crowded.select(*keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("visits"))
     return counts.join(regions, "city")

@@ -44,7 +44,7 @@ def source_ledger(inputs: FunnelInputs, config: FunnelConfig = DEFAULT_CONFIG) -
     spend = inputs.spend.select(amount.alias("amount"), market_city_expr("market", config).alias("city"))
     spend = spend.join(lines, "city", "left")
 
-    visits = inputs.web_visits.select(*facts.VISIT_KEY).distinct().groupBy("city", "product").agg(
+    visits = facts.distinct_visits(inputs.web_visits, inputs.geo).groupBy("city", "product").agg(
         F.count(F.lit(1)).alias("visits")).join(areas, "city", "left")
     stated = F.coalesce("product", F.lit(config.unspecified))
 

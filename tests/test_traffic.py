@@ -6,9 +6,10 @@ import datetime as dt
 from collections import Counter
 
 from shuffles import shuffles
-from tables import d, frame
+from tables import d, frame, inputs
 
-from funnelkit.operators.facts import traffic_groups
+from funnelkit.operators.facts import funnel_facts, traffic_groups
+from funnelkit.operators.reconciliation import fact_reconciliation
 
 
 def test_visits_are_moved_to_their_visitor_once(spark):
@@ -35,3 +36,15 @@ def test_frequent_and_unknown_visitors_count_once_a_day(spark):
     want = [("2024-01-02", "2024-01-01", 1), ("2024-01-03", "2024-01-01", 1), ("2024-01-02", "2024-01-02", 1),
             ("2024-01-03", "2024-01-02", 1), ("2024-01-03", "2024-01-03", 1), ("2024-01-02", "2023-12-31", 1)]
     assert found == Counter((day, first, region, n) for day, first, n in want for region in ("EMEA", "Americas"))
+
+
+def test_reconciliation_shares_the_visits_that_the_fact_moves(spark):
+    days = [d("2024-01-01") + dt.timedelta(days=i) for i in range(4)]
+    visits = [dict(visitor_id=f"v{i}", visit_date=day, city="Dallas" if i % 5 else "Nowhere") for i in range(1500) for day in days]
+    tables = inputs(spark, geo=[dict(location_id="a", unit="U", city="Dallas", country="US", region="Americas")], web_visits=visits)
+    result = fact_reconciliation(tables, funnel_facts(tables))
+    found = shuffles(result)
+    # All visits once, and one row per visitor for the first dates.
+    assert 6000 < sum(rows for rows, _ in found) < 1.6 * 6000, found
+    traffic = {r.measure: r for r in result.collect()}["web_traffic"]
+    assert (traffic.source, traffic.unplaced, traffic.uncredited, traffic.fact) == (6000, 1200, 0, 4800)
