@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from funnelkit.llm.packing import Capacity, pack, pack_documents, plan, sequences, tokenizer_file
+from funnelkit.llm.tokens import WordTokenizer
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +47,26 @@ def test_sequences_hold_every_token_once_within_all_capacities(spark, texts, cap
             assert len(inside) <= 3 and sum(n * n for _, n in inside) <= 4000
 
 
+def test_accented_words_are_encoded_exactly_and_without_the_slow_steps():
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        encoder = WordTokenizer(file.read())
+    exact, slow = encoder.tokenizer, []
+
+    class Watched:
+        model = exact.model
+
+        def encode_batch_fast(self, words, **options):
+            slow.extend(words)
+            return exact.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = Watched()
+    # Made up for the test; the accent of J\u030c joins the small letter only.
+    texts = ["L'été, où À la carte. Straße! ÉTÉ", "J\u030c T\u0308 a\u0301.", "ª. º, × ÷. ñ:É", "", "x " * 1_500_000 + "fin"]
+    for text, ids in zip(texts, encoder.encode_all(texts)):
+        assert ids.tolist() == exact.encode(text, add_special_tokens=False).ids
+    assert not {"été", "où", "à", "straße", "fin"} & {w.strip(" .,!").lower() for w in slow}
+
+
 def test_packing_is_close_to_the_least_number_of_sequences():
     rng = np.random.default_rng(3)
     for lengths in (np.minimum(4096, rng.lognormal(5.8, 1.2, 50_000).astype(int) + 1), rng.integers(1, 4097, 20_000)):
