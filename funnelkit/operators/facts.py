@@ -142,6 +142,37 @@ def traffic_groups_from(visits: DataFrame, cohorts: DataFrame, geo: DataFrame) -
     return counts.join(regions, "city")
 
 
+def traffic_groups_then_and_now(web_visits: DataFrame, geo: DataFrame, known: Column) -> DataFrame:
+    """Traffic groups of all visits, and of those for which ``known`` holds, from moving each visit once.
+
+    ``visits`` counts as in ``traffic_groups``, ``known_visits`` as if only known visits were given; one of them may be 0.
+    ``counted_by`` gives the groups of either.
+    """
+    regions = small_side(city_regions(geo).select("city", "region").distinct())
+    cities = small_side(city_regions(geo).select("city").distinct())
+    visits = web_visits.select(*VISIT_KEY, known.alias("known"))
+    busy = _busy(visits)
+    placed = visits.join(cities, "city", "left_semi")
+    once = lambda rows: rows.groupBy(*VISIT_KEY).agg(F.max("known").alias("known"))
+    firsts = visits.groupBy("visitor_id").agg(F.min("visit_date").alias("now"), F.min(F.when(F.col("known"), F.col("visit_date"))).alias("then"))
+    usual = once(placed.where(~busy).repartition("visitor_id")).join(firsts.where(~busy), "visitor_id")
+    few = F.broadcast(firsts.where(busy).withColumnRenamed("visitor_id", "busy_visitor"))
+    crowded = once(placed.where(busy)).join(few, F.col("visitor_id").eqNullSafe(F.col("busy_visitor")))
+    # A first visit that became known late gives a visit two cohorts: one for each count.
+    counted = F.expr("""inline(if(known AND then <> now,
+        array(named_struct('cohort_date', now, 'one', 1, 'known_one', 0), named_struct('cohort_date', then, 'one', 0, 'known_one', 1)),
+        array(named_struct('cohort_date', now, 'one', 1, 'known_one', int(known)))))""")
+    keys = [k for k in VISIT_KEY if k != "visitor_id"]
+    rows = usual.select(*keys, "known", "now", "then").unionAll(crowded.select(*keys, "known", "now", "then")).select(*keys, counted)
+    counts = rows.groupBy(*keys, "cohort_date").agg(F.sum("one").alias("visits"), F.sum("known_one").alias("known_visits"))
+    return counts.join(regions, "city")
+
+
+def counted_by(groups: DataFrame, count: str) -> DataFrame:
+    """The groups that hold visits by the column ``count``, with that number of visits."""
+    return groups.where(F.col(count) > 0).withColumn("visits", F.col(count)).drop("known_visits")
+
+
 def traffic_facts_from_groups(
     groups: DataFrame, config: FunnelConfig = DEFAULT_CONFIG, carry: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -314,18 +345,22 @@ def tour_facts(
     return tour_facts_from_tours(tours(meetings, engagement_contacts, contacts, engagements, config), geo, config)
 
 
-def funnel_facts(inputs: FunnelInputs, config: FunnelConfig = DEFAULT_CONFIG, by_date: bool = False) -> DataFrame:
+def funnel_facts(
+    inputs: FunnelInputs, config: FunnelConfig = DEFAULT_CONFIG, by_date: bool = False, traffic: DataFrame | None = None
+) -> DataFrame:
     """The whole fact: union by name of the seven row sets, over all input with no date limit.
 
     With ``by_date`` each partition's rows of a measure come in order of event
     date. Source rows are sorted for it, before each becomes three wide rows.
+    ``traffic`` may pass the traffic groups when they are already computed.
     """
     dated = (lambda df, column: df.sortWithinPartitions(column)) if by_date else (lambda df, column: df)
     current = current_deals(inputs.deals)
     booked = tours(inputs.meetings, inputs.engagement_contacts, inputs.contacts, inputs.engagements, config)
+    traffic = traffic_groups(inputs.web_visits, inputs.geo) if traffic is None else traffic
     parts = [
         spend_facts(dated(inputs.spend, "campaign_date"), inputs.geo, config),
-        traffic_facts_from_groups(dated(traffic_groups(inputs.web_visits, inputs.geo), "visit_date"), config),
+        traffic_facts_from_groups(dated(traffic, "visit_date"), config),
         lead_facts(dated(inputs.contacts, "create_date"), inputs.geo, config),
         opportunity_facts(inputs.deals, config, dated(current, "create_date")),
         _tour_rows(dated(booked, "tour_time"), inputs.geo, "tour_scheduled", "tour_time", config),

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelkit.config import MEASURES
 from funnelkit.operators import changes, reconciliation, restatement
-from funnelkit.operators.facts import funnel_facts
+from funnelkit.operators.facts import counted_by, funnel_facts, traffic_groups_then_and_now
 from funnelkit.plans.jobs import build_and_publish, report_fact, up_to_date
 from funnelkit.plans.presets import REPORTED_AT
 from funnelkit.sources import snapshots
@@ -26,9 +28,14 @@ def fact_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reconciliation.fact_reconciliation(FunnelInputs.load(spark, root), report_fact(spark, root))
 
 
-def publish_fact_as_known(spark: SparkSession, root: str, base: str, at: dt.datetime) -> snapshots.Published:
-    """Publishes the fact built on the rows known before ``at``, dated by that time."""
-    fact = funnel_facts(restatement.known_before(FunnelInputs.load(spark, root), at), by_date=True)
+def publish_fact_as_known(
+    spark: SparkSession, root: str, base: str, at: dt.datetime, traffic: DataFrame | None = None
+) -> snapshots.Published:
+    """Publishes the fact built on the rows known before ``at``, dated by that time.
+
+    ``traffic`` may pass the traffic groups of the visits known then.
+    """
+    fact = funnel_facts(restatement.known_before(FunnelInputs.load(spark, root), at), by_date=True, traffic=traffic)
     return snapshots.publish(spark, base, {"fact": (fact, ("measure",))}, at, values={"fact": MEASURES})
 
 
@@ -49,7 +56,20 @@ def changes_between(spark: SparkSession, old: snapshots.Published, new: snapshot
 
 
 def fact_changes(spark: SparkSession, root: str, since: dt.datetime = REPORTED_AT) -> DataFrame:
-    """Changes of the current fact against the one built on what was known before ``since``."""
-    old = publish_fact_as_known(spark, root, job_dir(spark, "fact_as_known", key_for(root)), since)
-    new = up_to_date(spark, root) or build_and_publish(spark, root, job_dir(spark, "snapshots", key_for(root)))
+    """Changes of the current fact against the one built on what was known before ``since``.
+
+    If both facts are to be built, their traffic comes from one pass over the visits.
+    """
+    held = []
+
+    def traffic(inputs: FunnelInputs) -> DataFrame:
+        known = F.col(restatement.KNOWN_FROM["web_visits"]) < restatement.instant(since)
+        held.append(traffic_groups_then_and_now(inputs.web_visits, inputs.geo, known).persist(StorageLevel.DISK_ONLY))
+        return counted_by(held[0], "visits")
+
+    new = up_to_date(spark, root) or build_and_publish(spark, root, job_dir(spark, "snapshots", key_for(root)), traffic=traffic)
+    known = counted_by(held[0], "known_visits") if held else None
+    old = publish_fact_as_known(spark, root, job_dir(spark, "fact_as_known", key_for(root)), since, known)
+    for groups in held:
+        groups.unpersist()
     return changes_between(spark, old, new)

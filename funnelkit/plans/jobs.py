@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,8 @@ def snapshot_base(spark: SparkSession, root: str) -> str:
 
 
 def build_and_publish(
-    spark: SparkSession, root: str, base: str, published_at: dt.datetime | None = None
+    spark: SparkSession, root: str, base: str, published_at: dt.datetime | None = None,
+    traffic: Callable[[FunnelInputs], DataFrame] | None = None,
 ) -> snapshots.Published:
     """Validates the inputs, rebuilds the fact and publishes it with both sales tables.
 
@@ -46,6 +48,7 @@ def build_and_publish(
     files; cities with more than one region are logged and published
     beside the fact as ``geo_conflicts``. The fingerprint of the input files is
     kept with it, by which reports see whether the fact is up to date.
+    ``traffic`` may give the inputs' traffic groups, for a job that needs them too.
     """
     sources = spark.createDataFrame([(fingerprint(spark, root, FACT_INPUTS),)], "fingerprint string")
     inputs = FunnelInputs.load(spark, root)
@@ -54,7 +57,7 @@ def build_and_publish(
         log.warning("city %r is listed under %d regions (%s); its spend and traffic rows repeat per region",
                     row.city, row.pairs, row.regions)
     tables = {
-        "fact": (funnel_facts(inputs, by_date=True), ("measure",)),
+        "fact": (funnel_facts(inputs, by_date=True, traffic=traffic and traffic(inputs)), ("measure",)),
         "sales_summary": (inputs.sales_summary, ()),
         "sales_detail": (inputs.sales_detail, ()),
         "geo_conflicts": (conflicts, ()),

@@ -7,17 +7,18 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from shuffles import shuffles
 from tables import d, frame, inputs, ts
 
 from funnelkit.__main__ import controls
 from funnelkit.operators.backlog import open_deals_month_end
 from funnelkit.operators.changes import fact_changes
-from funnelkit.operators.facts import funnel_facts
+from funnelkit.operators.facts import counted_by, funnel_facts, traffic_groups, traffic_groups_then_and_now
 from funnelkit.operators.journey import contact_journey
 from funnelkit.operators.pages import page_flow
 from funnelkit.operators.reconciliation import fact_reconciliation
-from funnelkit.operators.restatement import funnel_restatement, known_before
+from funnelkit.operators.restatement import funnel_restatement, instant, known_before
 
 AT = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -68,6 +69,21 @@ def test_changes_turn_the_old_fact_into_the_new_one(tables):
     assert fact_changes(new, new).collect() == []
 
 
+def test_traffic_then_and_now_comes_from_moving_visits_once(spark, tables):
+    """Some first visits, also of the null visitor and of a very busy one, became known late."""
+    visits = [dict(visitor_id=v, visit_date=d(f"2024-02-{day:02}"), city=c, product="Team", loaded_at=ts("2024-03-02" if late else "2024-02-28"))
+              for k in range(2000) for v in (f"v{k}" if k % 4 else "busy" if k % 8 else None,)
+              for day, c, late in ((k % 9 + 1, "Dallas", k % 3 == 0), (k % 9 + 1, "Dallas", False), (k % 7 + 11, "Dallas", k % 5 == 0), (1, "Nowhere", True))[k % 3 % 2:]]
+    whole = tables.replace(web_visits=frame(spark, "web_visits", visits))
+    both = traffic_groups_then_and_now(whole.web_visits, whole.geo, F.col("loaded_at") < instant(AT))
+    apart = [traffic_groups(i.web_visits, i.geo) for i in (known_before(whole, AT), whole)]
+    for count, groups in zip(("known_visits", "visits"), apart):
+        got = counted_by(both, count).select(groups.columns)
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, groups.collect()))
+    moved = lambda df: sum(rows for rows, _ in shuffles(df))
+    assert moved(both) < 0.7 * sum(map(moved, apart))
+
+
 def test_more_hits_are_ordered_by_more_tasks(spark):
     hits = frame(spark, "hits", [dict(visit_id=v, hit_number=n, page_path=f"/{n % 3}") for v in range(100) for n in range(10)])
     sessions = frame(spark, "sessions", [dict(visit_id=v) for v in range(100)])
